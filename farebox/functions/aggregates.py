@@ -36,21 +36,3 @@ def sample_stddev(c: Column | str) -> Column:
     """Sample standard deviation (n - 1), null below two values, NaN when any value is NaN."""
     x = _col(c)
     return F.when(F.count(x) >= 2, F.stddev_samp(x))
-
-
-def pearson(x: Column | str, y: Column | str) -> Column:
-    """Pearson correlation over rows where both sides are present and not NaN.
-
-    Null (not an error) when fewer than two such rows remain or either side has
-    zero variance there. Built from co-moment aggregates, which are merged
-    pairwise across partitions and stay numerically stable.
-    """
-    a, b = _col(x), _col(y)
-    both = a.isNotNull() & b.isNotNull() & ~F.isnan(a) & ~F.isnan(b)
-    xa, yb = F.when(both, a), F.when(both, b)
-    sxy = F.regr_sxy(yb, xa)
-    sxx = F.regr_sxx(yb, xa)
-    syy = F.regr_syy(yb, xa)
-    r = F.try_divide(sxy, F.sqrt(sxx * syy))
-    # Rounding can leave |r| a hair above 1; clamp, keeping null as null.
-    return F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))

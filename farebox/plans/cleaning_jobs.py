@@ -18,7 +18,8 @@ from farebox.operators.quantiles import duration_fences
 from farebox.plans.silver import silver_trips
 from farebox.schemas import BRONZE_COLUMNS, SILVER_COLUMNS
 from farebox.session import table_path
-from farebox.sources.bronze import read_bronze
+from farebox.operators.sampling import sample_rows
+from farebox.sources.bronze import read_bronze, read_files_schema, schema_report
 
 # Raw trips with duration (whole seconds, floored, / 60, rounded to 2 places).
 TIMED_TRIPS_SQL = """
@@ -118,3 +119,15 @@ def negative_duration_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trip_time_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw trip, unfiltered, with duration and the calendar features."""
     return with_calendar_features(with_trip_duration(bronze(spark, tables_dir))).select(*SILVER_COLUMNS)
+
+
+def trip_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.1,
+                seed: int = 42) -> DataFrame:
+    """A Bernoulli sample of clean trips (each row kept with probability ``fraction``)."""
+    return sample_rows(silver_exact(spark, tables_dir), fraction, seed)
+
+
+def bronze_schema_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw trip files checked against the declared 20-column schema, column by column."""
+    found = read_files_schema(spark, table_path(tables_dir, "trip_records"))
+    return schema_report(found, spark=spark)

@@ -38,6 +38,22 @@ GROUP BY payment_type ORDER BY total_trips DESC, payment_type
 """
 
 
+TRIPS_BY_HOUR_SQL = f"""
+SELECT pickup_hour, count(*) AS "count" FROM ({SILVER_EXACT_SQL}) s
+GROUP BY pickup_hour ORDER BY pickup_hour
+"""
+
+TRIPS_BY_TIME_OF_DAY_SQL = f"""
+SELECT time_of_day, count(*) AS "count" FROM ({SILVER_EXACT_SQL}) s GROUP BY time_of_day
+"""
+
+HOUR_TRIP_COUNT_PER_TRIP_SQL = f"""
+SELECT pickup_hour, trip_duration, count(*) OVER (PARTITION BY pickup_hour) AS trip_count
+FROM ({SILVER_EXACT_SQL}) s
+WHERE trip_duration > 0 AND trip_duration < 120
+"""
+
+
 def hourly_duration_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean duration and trips per pickup hour of clean trips (0 < duration < 120)."""
     return reports.hourly_duration_report(silver_exact(spark, tables_dir))
