@@ -11,29 +11,32 @@ from farebox.schemas import LABEL
 HOURS_IN_DAY = 24
 
 
-def hourly_duration_report(silver: DataFrame, max_duration: float = 120.0) -> DataFrame:
+def hourly_duration_report(silver: DataFrame, max_duration: float = 120.0,
+                           ordered: bool = True) -> DataFrame:
     """Mean duration (exact, half up to 2 places) and trips per pickup hour, for 0 < duration < max.
 
     A plain grouped aggregate: partial counts and sums per partition, then a
-    shuffle of at most 24 keys per partition.
+    shuffle of at most 24 keys per partition. ``ordered=False`` leaves out the
+    final sort (for streaming aggregates).
     """
     d = F.col(LABEL)
-    return (silver.where((d > 0) & (d < max_duration))
-            .groupBy("pickup_hour")
-            .agg(half_up_mean(d).alias("avg_duration"),
-                 F.count(F.lit(1)).alias("total_trips"))
-            .orderBy("pickup_hour"))
+    report = (silver.where((d > 0) & (d < max_duration))
+              .groupBy("pickup_hour")
+              .agg(half_up_mean(d).alias("avg_duration"),
+                   F.count(F.lit(1)).alias("total_trips")))
+    return report.orderBy("pickup_hour") if ordered else report
 
 
-def payment_report(silver: DataFrame) -> DataFrame:
+def payment_report(silver: DataFrame, ordered: bool = True) -> DataFrame:
     """Trips, mean duration and mean fare per payment type for duration > 0, busiest first."""
     d = F.col(LABEL)
-    return (silver.where(d > 0)
-            .groupBy("payment_type")
-            .agg(F.count(F.lit(1)).alias("total_trips"),
-                 half_up_mean(d).alias("avg_duration"),
-                 half_up_mean("fare_amount").alias("avg_fare"))
-            .orderBy(F.desc("total_trips"), F.asc_nulls_last("payment_type")))
+    report = (silver.where(d > 0)
+              .groupBy("payment_type")
+              .agg(F.count(F.lit(1)).alias("total_trips"),
+                   half_up_mean(d).alias("avg_duration"),
+                   half_up_mean("fare_amount").alias("avg_fare")))
+    return (report.orderBy(F.desc("total_trips"), F.asc_nulls_last("payment_type"))
+            if ordered else report)
 
 
 def trips_by_hour(silver: DataFrame) -> DataFrame:
