@@ -25,51 +25,48 @@ MOMENT_SCHEMA = ("i int, j int, n double, mean_x double, mean_y double, "
                  "m2x double, m2y double, cxy double")
 
 
-def _batch_moments(x: np.ndarray):
-    valid = ~np.isnan(x)
-    k = x.shape[1]
-    shift = np.zeros(k)
-    for c in range(k):
-        idx = np.flatnonzero(valid[:, c])
-        if idx.size:
-            shift[c] = x[idx[0], c]
-    z = np.where(valid, x - shift, 0.0)
-    w = valid.astype(float)
-    n = w.T @ w
-    s = z.T @ w
-    q = (z * z).T @ w
-    p = z.T @ z
-    with np.errstate(invalid="ignore", divide="ignore"):
-        mean_z = np.where(n > 0, s / n, 0.0)
-        m2 = np.where(n > 0, q - s * mean_z, 0.0)
-        c = np.where(n > 0, p - s * mean_z.T, 0.0)
-    mean = mean_z + shift[:, None]
-    return n, mean, np.maximum(m2, 0.0), c
-
-
-def _merge(a, b):
-    na, ma, m2a, ca = a
-    nb, mb, m2b, cb = b
-    n = na + nb
-    with np.errstate(invalid="ignore", divide="ignore"):
-        frac = np.where(n > 0, nb / n, 0.0)
-        delta = mb - ma
-        mean = np.where(na == 0, mb, np.where(nb == 0, ma, ma + delta * frac))
-        weight = np.where(n > 0, na * nb / n, 0.0)
-    delta = np.where((na > 0) & (nb > 0), delta, 0.0)
-    m2 = m2a + m2b + delta * delta * weight
-    c = ca + cb + delta * delta.T * weight
-    return n, mean, m2, c
-
-
 def _moments_per_partition(k: int):
+    """The per-task fold. Its helpers are nested so the closure ships whole to
+    Python workers, which then need only numpy and pandas."""
+
+    def batch_moments(x: np.ndarray):
+        valid = ~np.isnan(x)
+        shift = np.zeros(k)
+        for c in range(k):
+            idx = np.flatnonzero(valid[:, c])
+            if idx.size:
+                shift[c] = x[idx[0], c]
+        z = np.where(valid, x - shift, 0.0)
+        w = valid.astype(float)
+        n = w.T @ w
+        s = z.T @ w
+        q = (z * z).T @ w
+        p = z.T @ z
+        with np.errstate(invalid="ignore", divide="ignore"):
+            mean_z = np.where(n > 0, s / n, 0.0)
+            m2 = np.where(n > 0, q - s * mean_z, 0.0)
+            c = np.where(n > 0, p - s * mean_z.T, 0.0)
+        return n, mean_z + shift[:, None], np.maximum(m2, 0.0), c
+
+    def merge(a, b):
+        na, ma, m2a, ca = a
+        nb, mb, m2b, cb = b
+        n = na + nb
+        with np.errstate(invalid="ignore", divide="ignore"):
+            frac = np.where(n > 0, nb / n, 0.0)
+            delta = mb - ma
+            mean = np.where(na == 0, mb, np.where(nb == 0, ma, ma + delta * frac))
+            weight = np.where(n > 0, na * nb / n, 0.0)
+        delta = np.where((na > 0) & (nb > 0), delta, 0.0)
+        return n, mean, m2a + m2b + delta * delta * weight, ca + cb + delta * delta.T * weight
+
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         state = None
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            part = _batch_moments(pdf.to_numpy(dtype=float, na_value=np.nan))
-            state = part if state is None else _merge(state, part)
+            part = batch_moments(pdf.to_numpy(dtype=float, na_value=np.nan))
+            state = part if state is None else merge(state, part)
         if state is None:
             return
         n, mean, m2, c = state
