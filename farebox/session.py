@@ -21,6 +21,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # MIN/MAX/COUNT over Parquet answered from file footers (e.g. the log's largest id).
+    "spark.sql.parquet.aggregatePushdown": "true",
 }
 
 
