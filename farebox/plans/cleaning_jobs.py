@@ -15,9 +15,9 @@ from farebox.functions.trip import with_calendar_features, with_trip_duration
 from farebox.operators.cleaning import (
     DAILY_RULES, complete_rows, lenient_trips, negative_trips, valid_trips)
 from farebox.operators.quantiles import duration_fences
-from farebox.plans.silver import silver_trips
+from farebox.plans.silver import overwrite_table, silver_trips, verify_table
 from farebox.schemas import BRONZE_COLUMNS, SILVER_COLUMNS
-from farebox.session import table_path
+from farebox.session import table_path, work_dir
 from farebox.operators.sampling import sample_rows
 from farebox.sources.bronze import read_bronze, read_files_schema, schema_report
 
@@ -83,11 +83,20 @@ def bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_bronze(spark, table_path(tables_dir, "trip_records"))
 
 
-def silver_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver trips with exact interquartile fences: the silver every report reads."""
+def exact_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver trips with exact interquartile fences, as a lazy plan: the silver every
+    report and model query builds on."""
     return silver_trips(bronze(spark, tables_dir), exact=True)
 
 
+def silver_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact silver written as a table (replacing the previous one), read back and
+    checked by count."""
+    path = work_dir(spark, tables_dir, "silver_exact")
+    written = overwrite_table(exact_silver(spark, tables_dir), path)
+    return verify_table(spark, path, written)
+
+
 def exact_duration_fences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact duration quartiles of rule-passing trips and the fences cleaning uses."""
     timed = valid_trips(with_trip_duration(bronze(spark, tables_dir)))
@@ -124,7 +133,7 @@ def trip_time_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trip_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.1,
                 seed: int = 42) -> DataFrame:
     """A Bernoulli sample of clean trips (each row kept with probability ``fraction``)."""
-    return sample_rows(silver_exact(spark, tables_dir), fraction, seed)
+    return sample_rows(exact_silver(spark, tables_dir), fraction, seed)
 
 
 def bronze_schema_report(spark: SparkSession, tables_dir: str) -> DataFrame:

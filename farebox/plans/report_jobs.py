@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.operators import reports
-from farebox.plans.cleaning_jobs import SILVER_EXACT_SQL, silver_exact
+from farebox.plans.cleaning_jobs import SILVER_EXACT_SQL, exact_silver
 
 def half_up_mean_sql(column: str) -> str:
     """Exact mean of a two-place column rounded half up, in DuckDB SQL."""
@@ -56,24 +56,24 @@ WHERE trip_duration > 0 AND trip_duration < 120
 
 def hourly_duration_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean duration and trips per pickup hour of clean trips (0 < duration < 120)."""
-    return reports.hourly_duration_report(silver_exact(spark, tables_dir))
+    return reports.hourly_duration_report(exact_silver(spark, tables_dir))
 
 
 def payment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips, mean duration and mean fare per payment type of clean trips, busiest first."""
-    return reports.payment_report(silver_exact(spark, tables_dir))
+    return reports.payment_report(exact_silver(spark, tables_dir))
 
 
 def trips_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean trips per pickup hour."""
-    return reports.trips_by_hour(silver_exact(spark, tables_dir))
+    return reports.trips_by_hour(exact_silver(spark, tables_dir))
 
 
 def trips_by_time_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean trips per day part."""
-    return reports.trips_by_time_of_day(silver_exact(spark, tables_dir))
+    return reports.trips_by_time_of_day(exact_silver(spark, tables_dir))
 
 
 def hour_trip_count_per_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each clean trip with the number of clean trips sharing its pickup hour."""
-    return reports.hour_trip_count_per_trip(silver_exact(spark, tables_dir))
+    return reports.hour_trip_count_per_trip(exact_silver(spark, tables_dir))

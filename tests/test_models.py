@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from farebox.ml import features as feat
 from farebox.ml import models
 from farebox.plans import daily_jobs, model_jobs
-from farebox.plans.cleaning_jobs import silver_exact
+from farebox.plans.cleaning_jobs import exact_silver
 
 from conftest import duck, rows
 
@@ -80,7 +80,7 @@ def test_elastic_net_learns_and_reloads(spark, small_dir):
 
 
 def test_train_select_save_and_score(spark, small_dir, tmp_path):
-    silver = silver_exact(spark, small_dir)
+    silver = exact_silver(spark, small_dir)
     small = {"RandomForest": models.random_forest(num_trees=10, max_depth=5),
              "LinearRegression": models.elastic_net()}
     board = daily_jobs.run_train_and_select(spark, silver, str(tmp_path), models=small)
@@ -97,11 +97,11 @@ def test_train_select_save_and_score(spark, small_dir, tmp_path):
 
 def test_split_is_complete_and_disjoint(spark, small_dir):
     from farebox.operators.sampling import assign_split
-    split = assign_split(feat.model_rows(silver_exact(spark, small_dir))).cache()
+    split = assign_split(feat.model_rows(exact_silver(spark, small_dir))).cache()
     sizes = dict(rows(split.groupBy("split").count()))
     total = sum(sizes.values())
-    assert total == feat.model_rows(silver_exact(spark, small_dir)).count()
+    assert total == feat.model_rows(exact_silver(spark, small_dir)).count()
     assert abs(sizes["train"] - 0.8 * total) <= 4 * (0.16 * total) ** 0.5
     got = rows(model_jobs.split_report(spark, small_dir))
-    assert sum(r[1] for r in got) == silver_exact(spark, small_dir).where("trip_duration IS NOT NULL").count()
+    assert sum(r[1] for r in got) == exact_silver(spark, small_dir).where("trip_duration IS NOT NULL").count()
     assert abs(sum(r[2] for r in got) - 100.0) < 1e-9

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from farebox.ml import models
 from farebox.operators.reports import hourly_duration_report, payment_report
 from farebox.plans import request_jobs
-from farebox.plans.cleaning_jobs import silver_exact
+from farebox.plans.cleaning_jobs import exact_silver
 from farebox.schemas import REQUEST_SCHEMA
 from farebox.sources.jdbc import overwrite_jdbc_table, read_jdbc_query, read_jdbc_table
 from farebox.streaming.reports import start_live_hourly_duration, start_live_payment_report
@@ -58,7 +58,7 @@ def test_validation_stream_equals_batch_across_restarts(spark, tmp_path):
 
 
 def test_scoring_stream_logs_each_request_once(spark, tmp_path, small_dir):
-    silver = silver_exact(spark, small_dir)
+    silver = exact_silver(spark, small_dir)
     model_path = str(tmp_path / "model")
     model, _ = models.fit_pipeline(silver, models.elastic_net())
     models.save_model(model, model_path)
@@ -75,7 +75,7 @@ def test_scoring_stream_logs_each_request_once(spark, tmp_path, small_dir):
 
 
 def test_live_reports_equal_batch_reports(spark, tmp_path, small_dir):
-    silver = silver_exact(spark, small_dir).cache()
+    silver = exact_silver(spark, small_dir).cache()
     parts = silver.randomSplit([0.3, 0.3, 0.4], seed=7)
     src = str(tmp_path / "silver")
     for part in parts:
