@@ -87,13 +87,20 @@ def negative_trips(df: DataFrame) -> DataFrame:
             .select(PICKUP, DROPOFF, LABEL, "trip_distance", "passenger_count"))
 
 
-def within_fences(df: DataFrame, fences: DataFrame, column: str = LABEL) -> DataFrame:
-    """Rows with ``lower_fence <= column <= upper_fence``.
+def fence_predicate(fences: DataFrame, column: str = LABEL) -> Column:
+    """``lower_fence <= column <= upper_fence`` with the bounds as literals.
 
-    ``fences`` is a one-row frame. Its bounds enter the plan as one scalar
-    subquery, evaluated once and inlined as literals: no join, no broadcast of
-    data, and the filtered side is never shuffled.
+    ``fences`` is a one-row frame; its two bounds are computed by one small
+    aggregate job, once, however often the predicate is later evaluated. With
+    no bounds (no rows to take quartiles of) the predicate is false.
     """
-    bounds = fences.select(F.struct("lower_fence", "upper_fence").alias("b")).scalar()
+    lower, upper = fences.select("lower_fence", "upper_fence").first()
+    if lower is None or upper is None:
+        return F.lit(False)
     c = F.col(column)
-    return df.where((c >= bounds["lower_fence"]) & (c <= bounds["upper_fence"]))
+    return (c >= F.lit(lower)) & (c <= F.lit(upper))
+
+
+def within_fences(df: DataFrame, fences: DataFrame, column: str = LABEL) -> DataFrame:
+    """Rows inside the fences: a plain filter, no join, the rows never shuffled."""
+    return df.where(fence_predicate(fences, column))

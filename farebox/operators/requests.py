@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.schemas import OPTIONAL_FIELDS, REQUEST_FIELDS, REQUIRED_FIELDS
+from farebox.schemas import OPTIONAL_FIELDS, REQUEST_FIELDS
 
 # Every body field read as its JSON text: numbers keep their digits, strings
 # their content, other values their JSON text.
@@ -23,12 +23,18 @@ REJECT_NOT_OBJECT = "not_object"
 KEYS = ["request_id", "user_id", "requested_at", "received_at"]
 
 
+def present_flag(field: str) -> str:
+    """Name of the column telling whether an optional field's key is in the body."""
+    return f"_has_{field}"
+
+
 def parse_requests(raw: DataFrame, payload: str = "payload") -> DataFrame:
     """Typed view of every delivery: keys, ``is_object``, one double per body field,
-    and the body's top-level key names (``_keys``) for telling absent from null.
+    and for each optional field whether its key is present (absent and null differ).
 
     A field is null when absent, null, not a number, or when the body is not a
-    JSON object.
+    JSON object. All output columns are fixed-width, so later grouping runs as
+    a hash aggregate.
     """
     keys = F.json_object_keys(payload)
     body = F.from_json(payload, BODY_SCHEMA)
@@ -36,8 +42,10 @@ def parse_requests(raw: DataFrame, payload: str = "payload") -> DataFrame:
     for f in REQUEST_FIELDS:
         text = body[f]
         fields[f] = F.when(keys.isNotNull() & text.rlike(NUMBER_TEXT), text.cast("double"))
+    present = [F.coalesce(F.array_contains(keys, f), F.lit(False)).alias(present_flag(f))
+               for f in OPTIONAL_FIELDS]
     return raw.select(*KEYS, keys.isNotNull().alias("is_object"),
-                      *[v.alias(f) for f, v in fields.items()], keys.alias("_keys"))
+                      *[v.alias(f) for f, v in fields.items()], *present)
 
 
 def _whole(x: Column) -> Column:
@@ -67,7 +75,7 @@ def rejection_reasons(parsed: DataFrame) -> Column:
     for f in REQUEST_FIELDS:
         ok = F.coalesce(_field_ok(f), F.lit(False))
         if f in OPTIONAL_FIELDS:
-            broken = F.array_contains(F.col("_keys"), f) & ~ok
+            broken = F.col(present_flag(f)) & ~ok
         else:
             broken = ~ok
         checks.append(F.when(broken, F.lit(f)))
@@ -94,19 +102,20 @@ def judge_requests(parsed: DataFrame) -> DataFrame:
                          *[F.when(accepted, v).alias(f) for f, v in typed.items()])
 
 
-def first_deliveries(df: DataFrame) -> DataFrame:
+def first_deliveries(parsed: DataFrame) -> DataFrame:
     """One row per ``request_id``: its earliest received delivery.
 
-    Retried copies carry equal bodies. A hash aggregate on the request id
-    (partial per partition, then one shuffle of narrow typed rows) keeps the
-    row with the smallest ``received_at`` (on a tie, one with a known
-    ``requested_at``, the earliest); request ids are spread evenly, so a busy
-    account does not make a hot key.
+    Retried copies carry equal bodies. Each column takes its value at the
+    smallest ordering key: receive time in microseconds, doubled, plus one when
+    ``requested_at`` is unknown, so on a tie a copy with a known send time wins.
+    Every column and the key are fixed-width, so this is a hash aggregate with
+    partial aggregation before one shuffle of narrow rows; request ids are
+    spread evenly, so a busy account does not make a hot key.
     """
-    others = [c for c in df.columns if c != "request_id"]
-    order = F.struct(F.col("received_at"), F.col("requested_at").isNull(), F.col("requested_at"))
-    earliest = F.min_by(F.struct(*others), order)
-    return df.groupBy("request_id").agg(earliest.alias("r")).select("request_id", "r.*")
+    key = F.coalesce(F.unix_micros("received_at") * 2 + F.col("requested_at").isNull().cast("long"),
+                     F.lit(2**62))
+    others = [c for c in parsed.columns if c != "request_id"]
+    return parsed.groupBy("request_id").agg(*[F.min_by(c, key).alias(c) for c in others])
 
 
 def accepted(judged: DataFrame) -> DataFrame:

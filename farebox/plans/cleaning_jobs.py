@@ -9,14 +9,13 @@ DuckDB numbers Sunday 0 and Spark 1, so its weekdays are shifted by one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from farebox.functions.trip import with_calendar_features, with_trip_duration
 from farebox.operators.cleaning import (
-    DAILY_RULES, complete_rows, lenient_trips, negative_trips, valid_trips)
+    complete_rows, lenient_trips, negative_trips, valid_trips)
 from farebox.operators.quantiles import duration_fences
 from farebox.plans.silver import overwrite_table, silver_trips, verify_table
-from farebox.schemas import BRONZE_COLUMNS, SILVER_COLUMNS
+from farebox.schemas import SILVER_COLUMNS
 from farebox.session import table_path, work_dir
 from farebox.operators.sampling import sample_rows
 from farebox.sources.bronze import read_bronze, read_files_schema, schema_report

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from farebox.functions.trip import with_trip_duration
 from farebox.operators import profiling
-from farebox.operators.cleaning import DAILY_RULES, has_value
+from farebox.operators.cleaning import DAILY_RULES, fence_predicate, has_value
 from farebox.operators.quantiles import duration_fences
 from farebox.plans.cleaning_jobs import (
-    RULE_PASSING_TRIPS_SQL, SILVER_EXACT_SQL, TIMED_TRIPS_SQL, bronze, exact_silver)
+    SILVER_EXACT_SQL, TIMED_TRIPS_SQL, bronze, exact_silver)
 from farebox.schemas import (
     BRONZE_COLUMNS, CALENDAR_COLUMNS, CATEGORICAL_COLUMNS, DERIVED_CATEGORIES, LABEL,
     MEASURE_COLUMNS, NUMERIC_COLUMNS, SILVER_COLUMNS)
@@ -138,10 +138,7 @@ def cleaning_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     rules = complete
     for p in DAILY_RULES.predicates().values():
         rules = rules & p
-    fences = duration_fences(timed.where(rules), exact=True)
-    bounds = fences.select(F.struct("lower_fence", "upper_fence").alias("b")).scalar()
-    d = F.col(LABEL)
-    fenced = rules & (d >= bounds["lower_fence"]) & (d <= bounds["upper_fence"])
+    fenced = rules & fence_predicate(duration_fences(timed.where(rules), exact=True))
     return profiling.retention_report(
         timed, [("complete", complete), ("rules", rules), ("fences", fenced)])
 

@@ -99,12 +99,13 @@ def requests_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def typed_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every delivery with its body parsed into typed fields, unjudged."""
-    return rq.parse_requests(requests_table(spark, tables_dir)).drop("_keys")
+    parsed = rq.parse_requests(requests_table(spark, tables_dir))
+    return parsed.drop(*[rq.present_flag(f) for f in OPTIONAL_FIELDS])
 
 
 def judged_requests(raw: DataFrame) -> DataFrame:
     """Each request's first delivery, validated: keys, reasons and typed inputs."""
-    return rq.first_deliveries(rq.judge_requests(rq.parse_requests(raw)))
+    return rq.judge_requests(rq.first_deliveries(rq.parse_requests(raw)))
 
 
 def accepted_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
