@@ -2,8 +2,10 @@
 
 Request files are read as they arrive. Bodies are parsed and validated in
 generated code; copies of a request (client retries, which arrive within
-seconds of the first delivery) are dropped with a watermark on the receive
-time, so the dedup state stays bounded. Each micro-batch is written to a
+seconds of the first delivery and carry the same body) are dropped with a
+watermark on the receive time, so the dedup state stays bounded: a request id
+is remembered for ``dedup_delay`` after its latest delivery. A copy arriving
+later than that is treated as a new request. Each micro-batch is written to a
 folder named by its batch id in overwrite mode: a batch replayed after a
 failure replaces its own output instead of adding to it, and the checkpoint
 records which files were consumed, so a restart neither loses nor repeats a
@@ -23,7 +25,7 @@ from farebox.operators import requests as rq
 from farebox.schemas import REQUEST_SCHEMA
 from farebox.sources.requests import read_prediction_log
 
-DEDUP_DELAY = "2 minutes"
+DEDUP_DELAY = "10 minutes"
 
 
 def judged_request_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1,
@@ -42,19 +44,21 @@ def _write_batch(df: DataFrame, target: str, batch_id: int) -> None:
 
 def start_request_validation(spark: SparkSession, source_dir: str, quarantine_dir: str,
                              checkpoint: str, files_per_batch: int = 1,
-                             available_now: bool = True) -> StreamingQuery:
+                             available_now: bool = True,
+                             dedup_delay: str = DEDUP_DELAY) -> StreamingQuery:
     """Quarantine invalid requests as they arrive, each rejected request once."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         _write_batch(rq.rejected(batch), quarantine_dir, batch_id)
 
-    return _start(judged_request_stream(spark, source_dir, files_per_batch), handle,
+    return _start(judged_request_stream(spark, source_dir, files_per_batch, dedup_delay), handle,
                   checkpoint, available_now, "request-validation")
 
 
 def start_request_scoring(spark: SparkSession, source_dir: str, model_path: str,
                           log_dir: str, quarantine_dir: str, checkpoint: str,
                           existing_logs: list[str] | None = None, version: str = "v1.0",
-                          files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                          files_per_batch: int = 1, available_now: bool = True,
+                          dedup_delay: str = DEDUP_DELAY) -> StreamingQuery:
     """Score requests as they arrive: rejects to quarantine, predictions to the log.
 
     The model is loaded once when the query starts. Log ids continue above the
@@ -82,7 +86,7 @@ def start_request_scoring(spark: SparkSession, source_dir: str, model_path: str,
         finally:
             batch.unpersist()
 
-    return _start(judged_request_stream(spark, source_dir, files_per_batch), handle,
+    return _start(judged_request_stream(spark, source_dir, files_per_batch, dedup_delay), handle,
                   checkpoint, available_now, "request-scoring")
 
 

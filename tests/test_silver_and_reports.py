@@ -48,3 +48,33 @@ def test_silver_schema(spark, small_dir):
 def test_hourly_report_has_no_window(spark, small_dir):
     plan = report_jobs.hourly_duration_report(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "Window" not in plan.split("Subquery")[0]
+
+
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_sketch_quartiles_within_rank_error(spark, medium_dir, partitions):
+    import math
+    from farebox.functions.trip import with_trip_duration
+    from farebox.operators.cleaning import valid_trips
+    from farebox.operators.quantiles import duration_fences
+    values = sorted(v for (v,) in duck(medium_dir).sql(
+        f"SELECT trip_duration FROM ({cleaning_jobs.RULE_PASSING_TRIPS_SQL})").fetchall())
+    n = len(values)
+    timed = valid_trips(with_trip_duration(cleaning_jobs.bronze(spark, medium_dir).repartition(partitions)))
+    got_n, q1, q3 = duration_fences(timed, exact=False).select("n", "q1", "q3").first()
+    assert got_n == n
+    for q, p in ((q1, 0.25), (q3, 0.75)):
+        target = math.ceil(p * n)
+        first = sum(1 for v in values if v < q) + 1
+        last = sum(1 for v in values if v <= q)
+        assert first - 0.01 * n <= target <= last + 0.01 * n
+
+
+def test_daily_silver_differs_only_near_the_fences(spark, medium_dir):
+    from farebox.plans import daily_jobs
+    exact = cleaning_jobs.exact_silver(spark, medium_dir)
+    daily = daily_jobs.bronze_to_silver(spark, medium_dir)
+    lo_e, hi_e = rows(cleaning_jobs.exact_duration_fences(spark, medium_dir).select("lower_fence", "upper_fence"))[0]
+    d_lo, d_hi = daily.agg({"trip_duration": "min"}).first()[0], daily.agg({"trip_duration": "max"}).first()[0]
+    inner = f"trip_duration >= {max(lo_e, d_lo)} AND trip_duration <= {min(hi_e, d_hi)}"
+    assert exact.where(inner).exceptAll(daily.where(inner)).count() == 0
+    assert daily.where(inner).exceptAll(exact.where(inner)).count() == 0
