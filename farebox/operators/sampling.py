@@ -30,3 +30,22 @@ def split_report(split: DataFrame, column: str = "split") -> DataFrame:
     total = F.sum("rows").over(Window.partitionBy())
     return counts.select(F.col(column).alias("split"), "rows",
                          (F.col("rows") * 100.0 / total).alias("pct")).orderBy(F.desc("split"))
+
+
+def training_split(df: DataFrame, train_fraction: float = 0.8, seed: int = 42,
+                   min_partitions: int | None = None) -> DataFrame:
+    """Rows with their 'train'/'test' label, spread and written once for model fitting.
+
+    Model fitting makes many passes over its rows, one task per partition per
+    pass. When the input has fewer partitions than the cluster has cores (a
+    small table, or one large file that cannot be split), the rows are first
+    spread round-robin over ``min_partitions`` (default: the default
+    parallelism); larger inputs keep their partitioning. The labelled rows are
+    then checkpointed to the shared checkpoint folder, so every pass reads the
+    same rows and a lost executor cannot redraw them.
+    """
+    labelled = assign_split(df, train_fraction, seed)
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if labelled.rdd.getNumPartitions() < target:
+        labelled = labelled.repartition(target)
+    return labelled.checkpoint()
