@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from farebox.schemas import PREDICTION_LOG_SCHEMA, REQUEST_SCHEMA
 
 
-def read_requests(spark: SparkSession, path: str) -> DataFrame:
-    """Raw request deliveries, read with the declared schema."""
-    return spark.read.schema(REQUEST_SCHEMA).parquet(path)
+def read_requests(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """Raw request deliveries, read with the declared schema (Parquet or JSON lines)."""
+    return spark.read.schema(REQUEST_SCHEMA).format(file_format).load(path)
 
 
 def read_prediction_log(spark: SparkSession, *paths: str) -> DataFrame:
