@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farebox.session import reliable_checkpoint
+
 
 def sample_rows(df: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """Keep each row independently with probability ``fraction`` (Bernoulli, no replacement)."""
@@ -48,4 +50,4 @@ def training_split(df: DataFrame, train_fraction: float = 0.8, seed: int = 42,
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if labelled.rdd.getNumPartitions() < target:
         labelled = labelled.repartition(target)
-    return labelled.checkpoint()
+    return reliable_checkpoint(labelled)

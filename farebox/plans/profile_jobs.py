@@ -169,6 +169,10 @@ FROM counts, b
 
 
 def _pair_corr_sql(x: str, y: str) -> str:
+    if x == y:
+        valid = f"CASE WHEN NOT isnan(CAST({x} AS DOUBLE)) THEN {x} END"
+        return (f"SELECT '{x}' AS x, '{y}' AS y, "
+                f"CASE WHEN var_samp({valid}) > 0 THEN 1.0 END AS r FROM s")
     both = f"NOT isnan(CAST({x} AS DOUBLE)) AND NOT isnan(CAST({y} AS DOUBLE))"
     r = f"corr(CASE WHEN {both} THEN {x} END, CASE WHEN {both} THEN {y} END)"
     return (f"SELECT '{x}' AS x, '{y}' AS y, "

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from farebox.operators import requests as rq
 from farebox.plans.daily_jobs import saved_model
 from farebox.schemas import OPTIONAL_FIELDS, REQUEST_FIELDS
-from farebox.session import table_path, work_dir
+from farebox.session import reliable_checkpoint, table_path, work_dir
 from farebox.sources.requests import append_predictions, read_prediction_log, read_requests
 
 MODEL_VERSION = "v1.0"
@@ -132,7 +132,7 @@ def run_score_requests(requests: DataFrame, model: PipelineModel, log_paths: lis
     """
     spark = requests.sparkSession
     at = scored_at or datetime.now(timezone.utc)
-    judged = judged_requests(requests).checkpoint()
+    judged = reliable_checkpoint(judged_requests(requests))
     rq.rejected(judged).write.mode("append").parquet(quarantine_target)
     scored = model.transform(rq.with_rate_code_type(rq.accepted(judged)))
     predictions = rq.prediction_rows(scored, version, F.lit(at).cast("timestamp"))

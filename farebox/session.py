@@ -12,7 +12,7 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -69,3 +69,13 @@ def work_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
 def table_path(tables_dir: str, name: str) -> str:
     """Path of one Parquet table inside a folder of tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Later passes read the written rows, so recomputation after a lost executor
+    cannot change them.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
