@@ -62,3 +62,36 @@ def hour_trip_count_per_trip(silver: DataFrame, max_duration: float = 120.0) ->
     counts = trips.groupBy("pickup_hour").agg(F.count(F.lit(1)).alias("trip_count"))
     return (trips.join(F.broadcast(counts), "pickup_hour", "inner")
             .select("pickup_hour", LABEL, "trip_count"))
+
+
+def zone_duration_report(silver: DataFrame, zone: str = "PULocationID") -> DataFrame:
+    """Trips, mean duration and mean distance (exact, half up to 2 places) per pickup
+    zone, busiest first.
+
+    One zone can hold a large share of all trips; the partial aggregate in each
+    task folds its rows into one running total before the shuffle, so the hot
+    zone costs one row per task, not one per trip.
+    """
+    return (silver.groupBy(F.col(zone).alias("pickup_zone"))
+            .agg(F.count(F.lit(1)).alias("total_trips"),
+                 half_up_mean(LABEL).alias("avg_duration"),
+                 half_up_mean("trip_distance").alias("avg_distance"))
+            .orderBy(F.desc("total_trips"), F.asc_nulls_last("pickup_zone")))
+
+
+def prediction_drift(log: DataFrame, silver: DataFrame) -> DataFrame:
+    """Mean logged prediction against mean clean-trip duration, per model version and hour.
+
+    Both sides are aggregated first (versions x 24 hours, and 24 hours), so the
+    join only meets those summaries; the hourly side has at most 24 rows and is
+    broadcast.
+    """
+    predicted = log.groupBy("model_version", "pickup_hour").agg(
+        F.count(F.lit(1)).alias("predictions"),
+        F.avg("predicted_duration").alias("avg_predicted"))
+    observed = silver.groupBy("pickup_hour").agg(
+        F.count(F.lit(1)).alias("trips"), F.avg(LABEL).alias("avg_observed"))
+    joined = predicted.join(F.broadcast(observed), "pickup_hour", "left")
+    return joined.select(
+        "model_version", "pickup_hour", "predictions", "avg_predicted", "trips", "avg_observed",
+        (F.col("avg_predicted") - F.col("avg_observed")).alias("difference"))

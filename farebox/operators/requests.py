@@ -152,3 +152,17 @@ def caller_response(predictions: DataFrame) -> DataFrame:
         "request_id", F.col("trip_duration").alias("estimated_duration"),
         F.date_format("created_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("timestamp"),
         "model_version")
+
+
+def delivery_delay(first: DataFrame, late_after_seconds: int = 600) -> DataFrame:
+    """Per hour of receipt: requests, how many carried a send time, how many arrived
+    more than ``late_after_seconds`` after it, and the mean and largest delay (seconds).
+    """
+    delay = (F.unix_micros("received_at") - F.unix_micros("requested_at")) / 1e6
+    return (first.groupBy(F.date_trunc("hour", "received_at").alias("received_hour"))
+            .agg(F.count(F.lit(1)).alias("requests"),
+                 F.count("requested_at").alias("with_send_time"),
+                 F.count_if(delay > late_after_seconds).alias("late"),
+                 F.avg(delay).alias("avg_delay_seconds"),
+                 F.max(delay).alias("max_delay_seconds"))
+            .orderBy("received_hour"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farebox.operators import reports
 from farebox.plans.cleaning_jobs import SILVER_EXACT_SQL, exact_silver
+from farebox.session import table_path
 
 def half_up_mean_sql(column: str) -> str:
     """Exact mean of a two-place column rounded half up, in DuckDB SQL."""
@@ -77,3 +78,34 @@ def trips_by_time_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hour_trip_count_per_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each clean trip with the number of clean trips sharing its pickup hour."""
     return reports.hour_trip_count_per_trip(exact_silver(spark, tables_dir))
+
+
+ZONE_DURATION_REPORT_SQL = f"""
+SELECT PULocationID AS pickup_zone, count(*) AS total_trips,
+       {half_up_mean_sql('trip_duration')} AS avg_duration,
+       {half_up_mean_sql('trip_distance')} AS avg_distance
+FROM ({SILVER_EXACT_SQL}) s
+GROUP BY PULocationID ORDER BY total_trips DESC, pickup_zone NULLS LAST
+"""
+
+PREDICTION_DRIFT_SQL = f"""
+WITH p AS (SELECT model_version, pickup_hour, count(*) AS predictions,
+                  avg(predicted_duration) AS avg_predicted
+           FROM eta_predictions GROUP BY model_version, pickup_hour),
+o AS (SELECT pickup_hour, count(*) AS trips, avg(trip_duration) AS avg_observed
+      FROM ({SILVER_EXACT_SQL}) s GROUP BY pickup_hour)
+SELECT p.model_version, p.pickup_hour, p.predictions, p.avg_predicted, o.trips, o.avg_observed,
+       p.avg_predicted - o.avg_observed AS difference
+FROM p LEFT JOIN o ON p.pickup_hour = o.pickup_hour
+"""
+
+
+def zone_duration_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, mean duration and mean distance per pickup zone of clean trips, busiest first."""
+    return reports.zone_duration_report(exact_silver(spark, tables_dir))
+
+
+def prediction_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged predictions against observed clean-trip durations, per model version and hour."""
+    log = spark.read.parquet(table_path(tables_dir, "eta_predictions"))
+    return reports.prediction_drift(log, exact_silver(spark, tables_dir))

@@ -166,3 +166,22 @@ def prediction_log_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("predictions"),
                  F.avg("predicted_duration").alias("avg_predicted"),
                  F.count_distinct("username").alias("users")))
+
+
+REQUEST_DELIVERY_DELAY_SQL = """
+WITH first AS (
+  SELECT * FROM trip_requests
+  QUALIFY row_number() OVER (PARTITION BY request_id
+                             ORDER BY received_at, requested_at NULLS LAST) = 1),
+d AS (SELECT *, (epoch_us(received_at) - epoch_us(requested_at)) / 1e6 AS delay FROM first)
+SELECT date_trunc('hour', received_at) AS received_hour, count(*) AS requests,
+       count(requested_at) AS with_send_time, count_if(delay > 600) AS late,
+       avg(delay) AS avg_delay_seconds, max(delay) AS max_delay_seconds
+FROM d GROUP BY 1 ORDER BY 1
+"""
+
+
+def request_delivery_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late requests arrive after being sent, per hour of receipt (first deliveries)."""
+    first = rq.first_deliveries(requests_table(spark, tables_dir).drop("payload"))
+    return rq.delivery_delay(first)
