@@ -175,7 +175,7 @@ WITH first AS (
                              ORDER BY received_at, requested_at NULLS LAST) = 1),
 d AS (SELECT *, (epoch_us(received_at) - epoch_us(requested_at)) / 1e6 AS delay FROM first)
 SELECT date_trunc('hour', received_at) AS received_hour, count(*) AS requests,
-       count(requested_at) AS with_send_time, count_if(delay > 600) AS late,
+       count(requested_at) AS with_send_time, count_if(coalesce(delay > 600, false)) AS late,
        avg(delay) AS avg_delay_seconds, max(delay) AS max_delay_seconds
 FROM d GROUP BY 1 ORDER BY 1
 """
