@@ -81,8 +81,8 @@ class FittedModel:
 
 
 def save_model(model: PipelineModel, path: str) -> None:
-    """Write a fitted pipeline (preprocessing included), replacing what is there."""
-    model.write().overwrite().save(path)
+    """Write a fitted pipeline (preprocessing included) to a new folder."""
+    model.write().save(path)
 
 
 def load_model(path: str) -> PipelineModel:

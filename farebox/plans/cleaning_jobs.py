@@ -14,7 +14,7 @@ from farebox.functions.trip import with_calendar_features, with_trip_duration
 from farebox.operators.cleaning import (
     complete_rows, lenient_trips, negative_trips, valid_trips)
 from farebox.operators.quantiles import duration_fences
-from farebox.plans.silver import overwrite_table, silver_trips, verify_table
+from farebox.plans.silver import replace_table, silver_trips
 from farebox.schemas import SILVER_COLUMNS
 from farebox.session import table_path, work_dir
 from farebox.operators.sampling import sample_rows
@@ -91,9 +91,8 @@ def exact_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 def silver_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact silver written as a table (replacing the previous one), read back and
     checked by count."""
-    path = work_dir(spark, tables_dir, "silver_exact")
-    written = overwrite_table(exact_silver(spark, tables_dir), path)
-    return verify_table(spark, path, written)
+    return replace_table(spark, exact_silver(spark, tables_dir),
+                         work_dir(spark, tables_dir, "silver_exact"))
 
 
 def exact_duration_fences(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from farebox.plans.daily_jobs import saved_model
 from farebox.schemas import OPTIONAL_FIELDS, REQUEST_FIELDS
 from farebox.session import reliable_checkpoint, table_path, work_dir
 from farebox.sources.requests import append_predictions, read_prediction_log, read_requests
+from farebox.sources.tables import write_once
 
 MODEL_VERSION = "v1.0"
 
@@ -120,23 +121,26 @@ def request_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_score_requests(requests: DataFrame, model: PipelineModel, log_paths: list[str],
                        log_target: str, quarantine_target: str, version: str = MODEL_VERSION,
-                       scored_at: datetime | None = None) -> DataFrame:
+                       scored_at: datetime | None = None, run_id: str | None = None) -> DataFrame:
     """Score a table of requests and log every accepted prediction.
 
     Each request's first delivery is validated; rejects go to the quarantine
     table with their reasons; accepted requests get defaults, are scored by
     ``model`` (loaded once by the caller) and are appended to the prediction
-    log with ids above its largest. Returns the logged predictions with their
-    request ids. The judged requests are checkpointed once, so quarantine,
-    log and result read the same rows without parsing again.
+    log with ids above its largest. Both outputs of a run go to ``run=<run_id>``
+    folders and are written once, so rerunning a finished run adds nothing.
+    Returns the predictions with their request ids. The judged requests are
+    checkpointed once, so quarantine, log and result read the same rows
+    without parsing again.
     """
     spark = requests.sparkSession
     at = scored_at or datetime.now(timezone.utc)
+    run = run_id or at.strftime("%Y%m%dT%H%M%S%fZ")
     judged = reliable_checkpoint(judged_requests(requests))
-    rq.rejected(judged).write.mode("append").parquet(quarantine_target)
+    write_once(rq.rejected(judged), f"{quarantine_target}/run={run}")
     scored = model.transform(rq.with_rate_code_type(rq.accepted(judged)))
     predictions = rq.prediction_rows(scored, version, F.lit(at).cast("timestamp"))
-    append_predictions(predictions, read_prediction_log(spark, *log_paths), log_target)
+    append_predictions(predictions, read_prediction_log(spark, *log_paths), f"{log_target}/run={run}")
     return predictions
 
 

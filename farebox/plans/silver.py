@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from farebox.functions.trip import with_calendar_features, with_trip_duration
 from farebox.operators.cleaning import (
     DAILY_RULES, TripRules, complete_rows, valid_trips, within_fences)
 from farebox.operators.quantiles import duration_fences
 from farebox.schemas import BRONZE_COLUMNS, DROPOFF, FEATURE_COLUMNS, PICKUP, SILVER_COLUMNS
+from farebox.sources.tables import latest_version, write_table_version
 
 
 def silver_trips(bronze: DataFrame, rules: TripRules = DAILY_RULES, exact: bool = True,
@@ -39,26 +39,6 @@ def complete_silver_trips(bronze: DataFrame, rules: TripRules = DAILY_RULES,
     return silver.select(*kept)
 
 
-def overwrite_table(df: DataFrame, path: str, partitions: int | None = None,
-                    partition_by: list[str] | None = None) -> int:
-    """Replace the Parquet table at ``path`` in one overwrite; returns rows written.
-
-    The row count is observed while the rows are written, so verifying the
-    write needs no second computation of ``df``. ``partitions`` spreads the
-    rows over that many files with a round-robin shuffle; leave it unset to
-    write each upstream partition as it is.
-    """
-    observation = Observation("written")
-    observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-    if partitions:
-        observed = observed.repartition(partitions)
-    writer = observed.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return int(observation.get["rows"])
-
-
 def verify_table(spark: SparkSession, path: str, expected_rows: int) -> DataFrame:
     """Read a written table back, failing unless its row count is the one written."""
     table = spark.read.parquet(path)
@@ -66,3 +46,17 @@ def verify_table(spark: SparkSession, path: str, expected_rows: int) -> DataFram
     if found != expected_rows:
         raise RuntimeError(f"table at {path} holds {found} rows, {expected_rows} were written")
     return table
+
+
+def replace_table(spark: SparkSession, df: DataFrame, root: str,
+                  partitions: int | None = None) -> DataFrame:
+    """Replace the table at ``root`` with ``df`` (as a new version) and return it as read
+    back, verified by the row count observed during the write."""
+    path, written = write_table_version(df, root, partitions=partitions)
+    return verify_table(spark, path, written)
+
+
+def read_table(spark: SparkSession, root: str) -> DataFrame | None:
+    """The current (newest) version of the table at ``root``, or None."""
+    path = latest_version(spark, root)
+    return spark.read.parquet(path) if path else None

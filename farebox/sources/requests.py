@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.schemas import PREDICTION_LOG_SCHEMA, REQUEST_SCHEMA
+from farebox.sources.tables import is_committed, write_once
 
 
 def read_requests(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
@@ -30,13 +31,16 @@ def read_prediction_log(spark: SparkSession, *paths: str) -> DataFrame:
     return log
 
 
-def append_predictions(predictions: DataFrame, log: DataFrame, target: str) -> None:
-    """Append predictions to the log at ``target`` with ids above the log's largest id.
+def append_predictions(predictions: DataFrame, log: DataFrame, target: str) -> bool:
+    """Add predictions to the log as the folder ``target``, with ids above the log's largest.
 
     Ids are the largest existing id plus a per-row increasing id: unique and
-    assigned inside each task, with no global ordering step.
+    assigned inside each task, with no global ordering step. The folder is
+    written once; returns False when an earlier attempt already committed it.
     """
+    if is_committed(predictions.sparkSession, target):
+        return False
     top = log.agg(F.coalesce(F.max("id"), F.lit(0)).alias("top")).first()["top"]
     rows = predictions.withColumn("id", F.lit(top) + 1 + F.monotonically_increasing_id())
     columns = [f.name for f in PREDICTION_LOG_SCHEMA.fields]
-    rows.select(*columns, "request_id").write.mode("append").parquet(target)
+    return write_once(rows.select(*columns, "request_id"), target)

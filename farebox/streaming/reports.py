@@ -2,8 +2,9 @@
 
 Each report is a streaming aggregate in complete mode: running counts and
 integer sums per key live in the checkpointed state store, the file source
-remembers which files it has read, and every trigger rewrites the small
-report table, so a restart neither counts a file twice nor loses one.
+remembers which files it has read, and every trigger writes the whole (small)
+report once into a folder named by its batch id; the newest batch folder is
+the current report. A restart neither counts a file twice nor loses one.
 """
 
 from __future__ import annotations
@@ -13,6 +14,15 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from farebox.operators import reports
+from farebox.sources.tables import latest_version, write_once
+
+REPORT_KEY = "batch"
+
+
+def current_report(spark: SparkSession, report_dir: str) -> DataFrame | None:
+    """The newest complete report written by a live-report stream, or None."""
+    path = latest_version(spark, report_dir, key=REPORT_KEY)
+    return spark.read.parquet(path) if path else None
 
 
 def silver_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
@@ -25,7 +35,7 @@ def silver_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
 def _start(aggregate: DataFrame, report_dir: str, checkpoint: str, available_now: bool,
            name: str) -> StreamingQuery:
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(report_dir)
+        write_once(batch, f"{report_dir}/{REPORT_KEY}={batch_id:012d}")
 
     writer = (aggregate.writeStream.outputMode("complete").foreachBatch(publish)
               .queryName(name).option("checkpointLocation", checkpoint))

@@ -5,11 +5,10 @@ generated code; copies of a request (client retries, which arrive within
 seconds of the first delivery and carry the same body) are dropped with a
 watermark on the receive time, so the dedup state stays bounded: a request id
 is remembered for ``dedup_delay`` after its latest delivery. A copy arriving
-later than that is treated as a new request. Each micro-batch is written to a
-folder named by its batch id in overwrite mode: a batch replayed after a
-failure replaces its own output instead of adding to it, and the checkpoint
-records which files were consumed, so a restart neither loses nor repeats a
-request.
+later than that is treated as a new request. Each micro-batch is written once to a
+folder named by its batch id: a batch replayed after a failure finds its
+output committed and adds nothing, and the checkpoint records which files
+were consumed, so a restart neither loses nor repeats a request.
 """
 
 from __future__ import annotations
@@ -24,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from farebox.operators import requests as rq
 from farebox.schemas import REQUEST_SCHEMA
 from farebox.sources.requests import read_prediction_log
+from farebox.sources.tables import is_committed, write_once
 
 DEDUP_DELAY = "10 minutes"
 
@@ -39,7 +39,7 @@ def judged_request_stream(spark: SparkSession, source_dir: str, files_per_batch:
 
 
 def _write_batch(df: DataFrame, target: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+    write_once(df, f"{target}/batch={batch_id}")
 
 
 def start_request_validation(spark: SparkSession, source_dir: str, quarantine_dir: str,
@@ -70,6 +70,8 @@ def start_request_scoring(spark: SparkSession, source_dir: str, model_path: str,
     top = {"id": None}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if is_committed(spark, f"{log_dir}/batch={batch_id}"):
+            return  # an earlier attempt of this batch finished
         batch = batch.persist()
         try:
             _write_batch(rq.rejected(batch), quarantine_dir, batch_id)

@@ -16,7 +16,8 @@ from farebox.plans import request_jobs
 from farebox.plans.cleaning_jobs import exact_silver
 from farebox.schemas import REQUEST_SCHEMA
 from farebox.sources.jdbc import overwrite_jdbc_table, read_jdbc_query, read_jdbc_table
-from farebox.streaming.reports import start_live_hourly_duration, start_live_payment_report
+from farebox.streaming.reports import (
+    current_report, start_live_hourly_duration, start_live_payment_report)
 from farebox.streaming.requests import start_request_scoring, start_request_validation
 
 from conftest import rows
@@ -84,9 +85,9 @@ def test_live_reports_equal_batch_reports(spark, tmp_path, small_dir):
                                    str(tmp_path / "hc")).awaitTermination()
         start_live_payment_report(spark, src, silver.schema, str(tmp_path / "p"),
                                   str(tmp_path / "pc")).awaitTermination()
-    assert sorted(rows(spark.read.parquet(str(tmp_path / "h")))) == \
+    assert sorted(rows(current_report(spark, str(tmp_path / "h")))) == \
         sorted(rows(hourly_duration_report(silver)))
-    assert sorted(rows(spark.read.parquet(str(tmp_path / "p"))), key=str) == \
+    assert sorted(rows(current_report(spark, str(tmp_path / "p"))), key=str) == \
         sorted(rows(payment_report(silver)), key=str)
 
 
