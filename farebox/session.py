@@ -72,10 +72,16 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+    """Materialise ``df`` as a Parquet table in a fresh folder under the shared
+    checkpoint folder and return it read back, cutting its lineage.
 
-    Later passes read the written rows, so recomputation after a lost executor
-    cannot change them.
+    The rows are computed once (an RDD checkpoint would compute them a second
+    time to write them) and stored columnar and compressed. Later passes read
+    the written rows, so recomputation after a lost executor cannot change them.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    from farebox.sources.tables import new_version_path
+
+    spark = df.sparkSession
+    path = new_version_path(f"{checkpoint_dir(spark)}/farebox-frames")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
