@@ -21,7 +21,10 @@ def half_up_mean(c: Column | str, scale: int = 2) -> Column:
     """
     x = _col(c)
     unit = 10 ** scale
-    units = F.when(~F.isnan(x), F.round(x * F.lit(float(unit))).cast("long"))
+    # x * unit lies within a rounding error of a whole number, so adding one half
+    # and flooring finds it with plain double arithmetic (round() on a double
+    # goes through BigDecimal for every row).
+    units = F.when(~F.isnan(x), F.floor(x * F.lit(float(unit)) + F.lit(0.5)))
     total = F.sum(units)
     n = F.count(units)
     # Integral division of non-negative longs is an exact floor.
