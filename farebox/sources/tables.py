@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 VERSION_KEY = "version"
 
 
-def new_version_path(root: str) -> str:
-    """A fresh, sortable version folder under ``root``."""
+def new_version_path(root: str, key: str = VERSION_KEY) -> str:
+    """A fresh, sortable ``key=<UTC time>-<random>`` folder under ``root``."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-    return f"{root.rstrip('/')}/{VERSION_KEY}={stamp}-{uuid.uuid4().hex[:8]}"
+    return f"{root.rstrip('/')}/{key}={stamp}-{uuid.uuid4().hex[:8]}"
 
 
 def write_table_version(df: DataFrame, root: str, partitions: int | None = None,
