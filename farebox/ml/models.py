@@ -18,7 +18,11 @@ PREDICTION = "prediction"
 
 def random_forest(label: str = LABEL, seed: int = 42, num_trees: int = 100,
                   max_depth: int = 10) -> RandomForestRegressor:
-    """Forest of regression trees: depth 10, 5 rows per node, 80% rows, sqrt features."""
+    """Forest of regression trees: depth 10, 5 rows per node, 80% rows, sqrt features.
+
+    Node ids are cached per row: shipping 100 trees of depth 10 to executors at
+    every level costs more than the cache.
+    """
     return RandomForestRegressor(
         featuresCol=FEATURES, labelCol=label, predictionCol=PREDICTION, numTrees=num_trees,
         maxDepth=max_depth, minInstancesPerNode=5, subsamplingRate=0.8,
@@ -27,11 +31,16 @@ def random_forest(label: str = LABEL, seed: int = 42, num_trees: int = 100,
 
 def boosted_trees(label: str = LABEL, seed: int = 42, rounds: int = 100,
                   max_depth: int = 8) -> GBTRegressor:
-    """Gradient-boosted trees on squared error: step 0.1, 80% rows, sqrt features."""
+    """Gradient-boosted trees on squared error: step 0.1, 80% rows, sqrt features.
+
+    Trees of depth 8 are small enough to ship to executors each round, which
+    is cheaper than caching node ids per row; the running predictions are
+    checkpointed every 10 rounds so the lineage of 100 rounds stays short.
+    """
     return GBTRegressor(
         featuresCol=FEATURES, labelCol=label, predictionCol=PREDICTION, maxIter=rounds,
         maxDepth=max_depth, stepSize=0.1, subsamplingRate=0.8, featureSubsetStrategy="sqrt",
-        seed=seed, cacheNodeIds=True, checkpointInterval=10)
+        seed=seed, cacheNodeIds=False, checkpointInterval=10)
 
 
 def elastic_net(label: str = LABEL) -> LinearRegression:
