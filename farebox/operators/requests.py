@@ -155,11 +155,15 @@ def caller_response(predictions: DataFrame) -> DataFrame:
 
 
 def delivery_delay(first: DataFrame, late_after_seconds: int = 600) -> DataFrame:
-    """Per hour of receipt: requests, how many carried a send time, how many arrived
+    """Per UTC hour of receipt: requests, how many carried a send time, how many arrived
     more than ``late_after_seconds`` after it, and the mean and largest delay (seconds).
     """
     delay = (F.unix_micros("received_at") - F.unix_micros("requested_at")) / 1e6
-    return (first.groupBy(F.date_trunc("hour", "received_at").alias("received_hour"))
+    # Whole UTC hours by instant arithmetic, whatever the session time zone.
+    hour_micros = 3_600_000_000
+    received = F.unix_micros("received_at")
+    hour = F.timestamp_micros(received - F.pmod(received, F.lit(hour_micros)))
+    return (first.groupBy(hour.alias("received_hour"))
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.count("requested_at").alias("with_send_time"),
                  F.count_if(delay > late_after_seconds).alias("late"),
