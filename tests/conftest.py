@@ -24,7 +24,9 @@ def data_dir(scale: str) -> str:
 def spark():
     session = build_session(
         "farebox-tests", master="local[4]",
-        conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+        conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g",
+              # Short test runs gain nothing from compiling large generated methods.
+              "spark.driver.extraJavaOptions": ""})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="farebox-ckpt-"))
