@@ -5,7 +5,10 @@ rows by value, only distinct values cross the shuffle, and the running count
 over the sorted histogram finds the ranks. The histogram is as large as the
 number of distinct values, which for trip durations inside the validity rules
 is at most 11,899 (hundredths of a minute between 1 and 120), whatever the row
-count. Approximate quartiles use Spark's mergeable quantile sketch.
+count. (Spark's ``percentile_disc`` keeps a similar value map, but merges the
+map of every input partition in a single final task; here the merging is
+spread over all shuffle partitions and only the small histogram is ranked.)
+Approximate quartiles use Spark's mergeable quantile sketch.
 """
 
 from __future__ import annotations
