@@ -77,6 +77,46 @@ FROM cal
 """
 
 
+# Calendar features of every raw trip, nulls kept (a null time gives 'Night', 0, 0).
+TRIP_TIME_FEATURES_SQL = f"""
+WITH cal AS (
+  SELECT *, CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pickup_hour,
+         CAST(dayofweek(tpep_pickup_datetime) + 1 AS INTEGER) AS pickup_day_of_week,
+         CAST(day(tpep_pickup_datetime) AS INTEGER) AS pickup_day,
+         CAST(month(tpep_pickup_datetime) AS INTEGER) AS pickup_month
+  FROM ({TIMED_TRIPS_SQL}) t
+)
+SELECT *,
+       CASE WHEN pickup_hour BETWEEN 6 AND 11 THEN 'Morning'
+            WHEN pickup_hour BETWEEN 12 AND 16 THEN 'Afternoon'
+            WHEN pickup_hour BETWEEN 17 AND 20 THEN 'Evening' ELSE 'Night' END AS time_of_day,
+       CASE WHEN pickup_day_of_week IN (1, 7) THEN 1 ELSE 0 END AS is_weekend,
+       CASE WHEN pickup_hour BETWEEN 7 AND 9 OR pickup_hour BETWEEN 17 AND 19 THEN 1 ELSE 0 END
+         AS is_rush_hour
+FROM cal
+"""
+
+LENIENT_CLEAN_TRIPS_SQL = f"""
+SELECT * FROM ({TIMED_TRIPS_SQL}) t
+WHERE trip_distance > 0 AND trip_distance <= 200 AND trip_duration > 0 AND passenger_count > 0
+"""
+
+NEGATIVE_DURATION_TRIPS_SQL = f"""
+SELECT tpep_pickup_datetime, tpep_dropoff_datetime, trip_duration, trip_distance, passenger_count
+FROM ({TIMED_TRIPS_SQL}) t WHERE trip_duration < 0
+"""
+
+_DOUBLE_COLUMNS = ["trip_distance", "fare_amount", "extra", "mta_tax", "tip_amount",
+                   "tolls_amount", "improvement_surcharge", "total_amount",
+                   "congestion_surcharge", "Airport_fee", "cbd_congestion_fee"]
+_OTHER_COLUMNS = ["VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count",
+                  "RatecodeID", "store_and_fwd_flag", "PULocationID", "DOLocationID",
+                  "payment_type"]
+COMPLETE_TRIPS_SQL = "SELECT * FROM trip_records WHERE " + " AND ".join(
+    [f"{c} IS NOT NULL" for c in _OTHER_COLUMNS]
+    + [f"{c} IS NOT NULL AND NOT isnan({c})" for c in _DOUBLE_COLUMNS])
+
+
 def bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw trip table of a folder, read with the declared schema."""
     return read_bronze(spark, table_path(tables_dir, "trip_records"))

@@ -78,3 +78,20 @@ def test_daily_silver_differs_only_near_the_fences(spark, medium_dir):
     inner = f"trip_duration >= {max(lo_e, d_lo)} AND trip_duration <= {min(hi_e, d_hi)}"
     assert exact.where(inner).exceptAll(daily.where(inner)).count() == 0
     assert daily.where(inner).exceptAll(exact.where(inner)).count() == 0
+
+
+@pytest.mark.parametrize("job,sql", [
+    (cleaning_jobs.trip_time_features, cleaning_jobs.TRIP_TIME_FEATURES_SQL),
+    (cleaning_jobs.lenient_clean_trips, cleaning_jobs.LENIENT_CLEAN_TRIPS_SQL),
+    (cleaning_jobs.negative_duration_trips, cleaning_jobs.NEGATIVE_DURATION_TRIPS_SQL),
+    (cleaning_jobs.complete_trips, cleaning_jobs.COMPLETE_TRIPS_SQL),
+], ids=["time_features", "lenient", "negative", "complete"])
+def test_row_level_cleaning_matches_sql(spark, small_dir, job, sql):
+    import math
+    from collections import Counter
+
+    def norm(row):
+        return tuple(None if isinstance(v, float) and math.isnan(v) else v for v in row)
+    got = Counter(norm(r) for r in rows(job(spark, small_dir)))
+    want = Counter(norm(r) for r in duck(small_dir).sql(sql).fetchall())
+    assert got == want
