@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.schemas import PREDICTION_LOG_SCHEMA, REQUEST_SCHEMA
-from farebox.sources.tables import is_committed, write_once
+from farebox.sources.tables import is_committed, path_exists, write_once
 
 
 def read_requests(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
@@ -18,10 +19,12 @@ def read_prediction_log(spark: SparkSession, *paths: str) -> DataFrame:
     """The prediction log, possibly spread over several folders (columns by name)."""
     frames = []
     for path in paths:
+        if not path_exists(spark, path):
+            continue
         try:
             frames.append(spark.read.parquet(path))
-        except Exception as err:  # an empty log folder
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+        except AnalysisException as err:  # a log folder without data files yet
+            if "UNABLE_TO_INFER_SCHEMA" not in str(err):
                 raise
     if not frames:
         return spark.createDataFrame([], PREDICTION_LOG_SCHEMA)

@@ -11,6 +11,7 @@ batch or run and is skipped when an earlier attempt already committed it.
 
 from __future__ import annotations
 
+import glob
 import os
 import re
 import uuid
@@ -59,6 +60,8 @@ def latest_version(spark: SparkSession, root: str, key: str = VERSION_KEY,
     writes stay in hidden temporary folders), and no data is read.
     """
     pattern_path = f"{root.rstrip('/')}/{key}=*" + (f"/{inside}" if inside else "")
+    if not path_exists(spark, pattern_path):
+        return None
     try:
         files = spark.read.format(file_format).load(pattern_path).inputFiles()
     except AnalysisException:
@@ -70,6 +73,22 @@ def latest_version(spark: SparkSession, root: str, key: str = VERSION_KEY,
     return f"{root.rstrip('/')}/{key}={max(found)}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` (a file, folder or glob) names something that exists.
+
+    Local paths are checked on the file system; others by asking Spark to
+    resolve them, which lists but reads nothing.
+    """
+    local = _local_path(path)
+    if local is not None:
+        return bool(glob.glob(local))
+    try:
+        spark.read.format("binaryFile").load(path).inputFiles()
+        return True
+    except AnalysisException:
+        return False
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
     marker = f"{path.rstrip('/')}/_SUCCESS"
