@@ -71,9 +71,14 @@ def has_value(df: DataFrame, column: str) -> Column:
     return c.isNotNull() & ~F.isnan(c) if _is_float(df.schema[column].dataType) else c.isNotNull()
 
 
+def is_complete(df: DataFrame, columns: list[str] | None = None) -> Column:
+    """True when every column holds a value (no null, no NaN); blank text counts as a value."""
+    return _all([has_value(df, c) for c in (columns or df.columns)])
+
+
 def complete_rows(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Rows with a value in every column (no null, no NaN); blank text counts as a value."""
-    return df.where(_all([has_value(df, c) for c in (columns or df.columns)]))
+    return df.where(is_complete(df, columns))
 
 
 def labelled_rows(df: DataFrame, label: str = LABEL) -> DataFrame:

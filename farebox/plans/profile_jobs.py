@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.trip import with_trip_duration
 from farebox.operators import profiling
-from farebox.operators.cleaning import DAILY_RULES, fence_predicate, has_value
+from farebox.operators.cleaning import DAILY_RULES, complete_rows, fence_predicate, is_complete
 from farebox.operators.quantiles import duration_fences
 from farebox.plans.cleaning_jobs import (
     SILVER_EXACT_SQL, TIMED_TRIPS_SQL, bronze, exact_silver)
@@ -34,7 +34,7 @@ def raw_column_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def complete_column_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The numeric profile over raw rows with a value in every column."""
     raw = bronze(spark, tables_dir)
-    return profiling.column_summary(raw.where(_complete(raw)), NUMERIC_COLUMNS)
+    return profiling.column_summary(complete_rows(raw, BRONZE_COLUMNS), NUMERIC_COLUMNS)
 
 
 def silver_column_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,13 +47,6 @@ def raw_duration_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.column_summary(with_trip_duration(bronze(spark, tables_dir)), [LABEL])
 
 
-def _complete(raw: DataFrame):
-    cond = F.lit(True)
-    for c in BRONZE_COLUMNS:
-        cond = cond & has_value(raw, c)
-    return cond
-
-
 NULL_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS \"column\", count_if({c} IS NULL) AS null_count FROM trip_records"
     for c in BRONZE_COLUMNS)
@@ -134,7 +127,7 @@ def rule_violation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cleaning_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows kept and dropped by the cumulative stages complete, rules and fences."""
     timed = with_trip_duration(bronze(spark, tables_dir))
-    complete = _complete(timed)
+    complete = is_complete(timed, BRONZE_COLUMNS)
     rules = complete
     for p in DAILY_RULES.predicates().values():
         rules = rules & p
