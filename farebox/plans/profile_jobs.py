@@ -8,7 +8,6 @@ approximate quartiles or floating-point correlations have none.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from farebox.functions.trip import with_trip_duration
 from farebox.operators import profiling
