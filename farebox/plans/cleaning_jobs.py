@@ -15,7 +15,7 @@ from farebox.operators.cleaning import (
     complete_rows, lenient_trips, negative_trips, valid_trips)
 from farebox.operators.quantiles import duration_fences
 from farebox.plans.silver import replace_table, silver_trips
-from farebox.schemas import SILVER_COLUMNS
+from farebox.schemas import BRONZE_SCHEMA, SILVER_COLUMNS
 from farebox.session import table_path, work_dir
 from farebox.operators.sampling import sample_rows
 from farebox.sources.bronze import read_bronze, read_files_schema, schema_report
@@ -117,6 +117,30 @@ COMPLETE_TRIPS_SQL = "SELECT * FROM trip_records WHERE " + " AND ".join(
     + [f"{c} IS NOT NULL AND NOT isnan({c})" for c in _DOUBLE_COLUMNS])
 
 
+def _declared_types_sql() -> str:
+    values = ", ".join(f"('{f.name}', '{f.dataType.simpleString()}', {i})"
+                       for i, f in enumerate(BRONZE_SCHEMA.fields))
+    return f"SELECT * FROM (VALUES {values}) AS d(name, expected_type, position)"
+
+
+# The declared schema against the file's own column types (DuckDB type names
+# mapped to Spark's), one row per column name in either.
+BRONZE_SCHEMA_REPORT_SQL = f"""
+WITH declared AS ({_declared_types_sql()}),
+found AS (
+  SELECT column_name AS name,
+         CASE column_type WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint'
+              WHEN 'DOUBLE' THEN 'double' WHEN 'VARCHAR' THEN 'string'
+              WHEN 'TIMESTAMP' THEN 'timestamp_ntz' WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp'
+              ELSE lower(column_type) END AS found_type
+  FROM (DESCRIBE SELECT * FROM trip_records))
+SELECT coalesce(d.name, f.name) AS "column", d.expected_type, f.found_type,
+       CASE WHEN f.name IS NULL THEN 'missing' WHEN d.name IS NULL THEN 'extra'
+            WHEN d.expected_type = f.found_type THEN 'ok' ELSE 'type' END AS status
+FROM declared d FULL OUTER JOIN found f ON d.name = f.name
+"""
+
+
 def bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw trip table of a folder, read with the declared schema."""
     return read_bronze(spark, table_path(tables_dir, "trip_records"))

@@ -103,3 +103,17 @@ def test_complete_silver_through_the_database(spark, small_dir):
     assert back.columns == lazily.columns
     assert back.count() == lazily.count()
     assert back.where(F.col("Airport_fee").isNull()).count() == 0
+
+
+def test_schema_report_matches_sql(spark, small_dir):
+    got = sorted(rows(cleaning_jobs.bronze_schema_report(spark, small_dir)))
+    want = sorted(duck(small_dir).sql(cleaning_jobs.BRONZE_SCHEMA_REPORT_SQL).fetchall())
+    assert got == want
+
+
+def test_command_line_runner_writes_a_version(spark, small_dir, tmp_path):
+    from farebox.__main__ import find_job, main
+    from farebox.plans.silver import read_table
+    assert find_job("trips_by_hour").__name__ == "trips_by_hour"
+    main(["trips_by_hour", small_dir, "--write", str(tmp_path / "out")])
+    assert read_table(spark, str(tmp_path / "out")).count() == 24
