@@ -34,6 +34,15 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """A small copy of the tables with nulls, repeated rows and repeated keys, when present."""
+    path = data_dir("odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables next to the scale folders")
+    return path
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return data_dir("sf0.001")
