@@ -12,12 +12,10 @@ batch or run and is skipped when an earlier attempt already committed it.
 from __future__ import annotations
 
 import glob
-import os
 import re
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,54 +50,42 @@ def write_table_version(df: DataFrame, root: str, partitions: int | None = None,
 
 
 def latest_version(spark: SparkSession, root: str, key: str = VERSION_KEY,
-                   file_format: str = "parquet", inside: str | None = None) -> str | None:
-    """Folder of the newest ``key=...`` version under ``root`` (by name), or None.
+                   inside: str | None = None) -> str | None:
+    """Folder of the newest committed ``key=...`` version under ``root``, or None.
 
     ``inside`` names a sub-folder every version holds (for versions that hold
-    several outputs). Only committed data files are listed (files of unfinished
-    writes stay in hidden temporary folders), and no data is read.
+    several outputs). Only the ``_SUCCESS`` markers of finished writes are
+    listed, one per version, so the lookup costs the same however large the
+    versions are; unfinished writes have no marker and are never chosen.
     """
-    pattern_path = f"{root.rstrip('/')}/{key}=*" + (f"/{inside}" if inside else "")
-    if not path_exists(spark, pattern_path):
-        return None
-    try:
-        files = spark.read.format(file_format).load(pattern_path).inputFiles()
-    except AnalysisException:
-        return None
-    pattern = re.compile(re.escape(key) + r"=([^/]+)/")
-    found = [m.group(1) for m in (pattern.search(f) for f in files) if m]
-    if not found:
-        return None
-    return f"{root.rstrip('/')}/{key}={max(found)}"
+    suffix = f"/{inside}" if inside else ""
+    markers = list_paths(spark, f"{root.rstrip('/')}/{key}=*{suffix}/_SUCCESS")
+    pattern = re.compile(re.escape(key) + r"=([^/]+)" + re.escape(suffix) + r"/_SUCCESS$")
+    found = [m.group(1) for m in (pattern.search(p) for p in markers) if m]
+    return f"{root.rstrip('/')}/{key}={max(found)}" if found else None
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` (a file, folder or glob) names something that exists.
-
-    Local paths are checked on the file system; others by asking Spark to
-    resolve them, which lists but reads nothing.
-    """
-    local = _local_path(path)
+def list_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a glob: the local file system directly, other stores through
+    the Hadoop file system API of the session (a listing, nothing is read)."""
+    local = _local_path(pattern)
     if local is not None:
-        return bool(glob.glob(local))
-    try:
-        spark.read.format("binaryFile").load(path).inputFiles()
-        return True
-    except AnalysisException:
-        return False
+        return glob.glob(local)
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    statuses = fs.globStatus(path)
+    return [str(st.getPath().toString()) for st in statuses] if statuses else []
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` (a file, folder or glob) names something that exists."""
+    return bool(list_paths(spark, path))
 
 
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
-    marker = f"{path.rstrip('/')}/_SUCCESS"
-    local = _local_path(marker)
-    if local is not None:
-        return os.path.exists(local)
-    try:
-        spark.read.text(marker)
-        return True
-    except AnalysisException:
-        return False
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
 def _local_path(path: str) -> str | None:
