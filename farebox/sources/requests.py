@@ -44,6 +44,11 @@ def append_predictions(predictions: DataFrame, log: DataFrame, target: str) -> b
     if is_committed(predictions.sparkSession, target):
         return False
     top = log.agg(F.coalesce(F.max("id"), F.lit(0)).alias("top")).first()["top"]
-    rows = predictions.withColumn("id", F.lit(top) + 1 + F.monotonically_increasing_id())
-    columns = [f.name for f in PREDICTION_LOG_SCHEMA.fields]
-    return write_once(rows.select(*columns, "request_id"), target)
+    return write_once(log_rows(predictions, top), target)
+
+
+def log_rows(predictions: DataFrame, largest_id: int) -> DataFrame:
+    """Predictions in the log's column order, ids numbered above ``largest_id``, then
+    ``request_id``. Ids are unique and assigned inside each task."""
+    rows = predictions.withColumn("id", F.lit(largest_id) + 1 + F.monotonically_increasing_id())
+    return rows.select(*[f.name for f in PREDICTION_LOG_SCHEMA.fields], "request_id")

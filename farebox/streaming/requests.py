@@ -5,8 +5,8 @@ generated code; copies of a request (client retries, which arrive within
 seconds of the first delivery and carry the same body) are dropped with a
 watermark on the receive time, so the dedup state stays bounded: a request id
 is remembered for ``dedup_delay`` after its latest delivery. A copy arriving
-later than that is treated as a new request. Each micro-batch is written once to a
-folder named by its batch id: a batch replayed after a failure finds its
+later than that is treated as a new request. Each micro-batch is written once
+to a folder named by its batch id: a batch replayed after a failure finds its
 output committed and adds nothing, and the checkpoint records which files
 were consumed, so a restart neither loses nor repeats a request.
 """
@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farebox.operators import requests as rq
 from farebox.schemas import REQUEST_SCHEMA
-from farebox.sources.requests import read_prediction_log
+from farebox.sources.requests import log_rows, read_prediction_log
 from farebox.sources.tables import is_committed, write_once
 
 DEDUP_DELAY = "10 minutes"
@@ -80,9 +80,8 @@ def start_request_scoring(spark: SparkSession, source_dir: str, model_path: str,
                 top["id"] = found or 0
             at = datetime.now(timezone.utc)
             scored = model.transform(rq.with_rate_code_type(rq.accepted(batch)))
-            rows = rq.prediction_rows(scored, version, F.lit(at).cast("timestamp"))
-            rows = rows.withColumn("id", F.lit(top["id"]) + 1 + F.monotonically_increasing_id())
-            _write_batch(rows, log_dir, batch_id)
+            predictions = rq.prediction_rows(scored, version, F.lit(at).cast("timestamp"))
+            _write_batch(log_rows(predictions, top["id"]), log_dir, batch_id)
             written = spark.read.parquet(f"{log_dir}/batch={batch_id}").agg(F.max("id")).first()[0]
             top["id"] = max(top["id"], written or 0)
         finally:
