@@ -17,10 +17,6 @@ from farebox.functions.aggregates import sample_stddev
 from farebox.operators.comoments import pairwise_correlations
 from farebox.schemas import LABEL
 
-SUMMARY_SCHEMA = ("column string, count bigint, mean double, stddev double, min double, "
-                  "p25 double, p50 double, p75 double, max double")
-
-
 def _long(df: DataFrame, entries: list[Column]) -> DataFrame:
     """Turn one wide row into rows: ``entries`` are same-shaped structs."""
     return df.select(F.inline(F.array(*entries)))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from farebox.functions.aggregates import half_up_mean
 from farebox.schemas import LABEL
 
-HOURS_IN_DAY = 24
 
 
 def hourly_duration_report(silver: DataFrame, max_duration: float = 120.0,
