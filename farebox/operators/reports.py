@@ -1,4 +1,4 @@
-"""The duration and payment reports, and per-hour trip counts."""
+"""The duration, payment and zone reports, per-hour trip counts and prediction drift."""
 
 from __future__ import annotations
 
@@ -9,7 +9,6 @@ from farebox.functions.aggregates import half_up_mean
 from farebox.schemas import LABEL
 
 
-
 def hourly_duration_report(silver: DataFrame, max_duration: float = 120.0,
                            ordered: bool = True) -> DataFrame:
     """Mean duration (exact, half up to 2 places) and trips per pickup hour, for 0 < duration < max.
