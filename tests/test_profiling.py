@@ -113,3 +113,32 @@ def test_blank_counts_do_not_trim(spark):
     df = spark.createDataFrame([(None,), ("",), (" ",), ("N",)], "f string")
     assert rows(profiling.blank_counts(df, "f")) == [(1, 1)]
     assert {r[0]: r[1] for r in rows(profiling.null_counts(df.withColumn("g", F.lit(1))))} == {"f": 1, "g": 0}
+
+
+def test_correlations_merge_across_partitions(spark):
+    import numpy as np
+    rng = np.random.default_rng(7)
+    n = 4000
+    a = rng.normal(50.0, 10.0, n)
+    b = 0.5 * a + rng.normal(0.0, 3.0, n)
+    c = np.full(n, 2.35)  # constant, not a binary fraction
+    d = rng.normal(1e6, 1.0, n)  # large offset, small spread
+    rows_in = []
+    for i in range(n):
+        row = [a[i], b[i], c[i], d[i] + 0.1 * a[i]]
+        if i % 13 == 0:
+            row[1] = None
+        if i % 17 == 0:
+            row[3] = float("nan")
+        rows_in.append(tuple(float(v) if v is not None else None for v in row))
+    df = spark.createDataFrame(rows_in, "a double, b double, c double, d double").repartition(7)
+    got = {(x, y): r for x, y, r in rows(profiling.correlation_matrix(df, ["a", "b", "c", "d"]))}
+    arr = np.array([[np.nan if v is None else v for v in r] for r in rows_in])
+    for i, x in enumerate("abcd"):
+        for j, y in enumerate("abcd"):
+            ok = ~np.isnan(arr[:, i]) & ~np.isnan(arr[:, j])
+            if x == "c" or y == "c":
+                assert got[(x, y)] is None
+                continue
+            want = 1.0 if i == j else np.corrcoef(arr[ok, i], arr[ok, j])[0, 1]
+            assert abs(got[(x, y)] - want) < 1e-9, (x, y)
