@@ -2,11 +2,13 @@
 
     python -m farebox hourly_duration_report /data/trips --show 24
     python -m farebox score_requests /data/trips --write /data/out/scored
+    python -m farebox payment_report /data/trips --explain
 
 JOB is the name of a function taking ``(spark, tables_dir)`` in one of the
 job modules (cleaning, reports, profiles, models, requests, daily tasks,
-database hand-over). The result is shown, or written as a new Parquet
-version under ``--write``.
+database hand-over). The result is shown, written as a new Parquet version
+under ``--write``, or its physical plan printed with ``--explain`` (jobs that
+write tables or fit models still do so while building the plan).
 """
 
 from __future__ import annotations
@@ -37,6 +39,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("tables_dir")
     parser.add_argument("--show", type=int, default=20, help="rows to print (default 20)")
     parser.add_argument("--write", help="folder to write the result to, as a new version")
+    parser.add_argument("--explain", action="store_true",
+                        help="print the formatted physical plan instead of running the job")
     args = parser.parse_args(argv)
 
     from farebox.session import build_session
@@ -44,7 +48,9 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session(f"farebox-{args.job}")
     result = find_job(args.job)(spark, args.tables_dir)
-    if args.write:
+    if args.explain:
+        result.explain("formatted")
+    elif args.write:
         replace_table(spark, result, args.write)
     else:
         result.show(args.show, truncate=False)
