@@ -33,12 +33,16 @@ def _field_sql(f: str) -> str:
             f"'-?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN CAST({text} AS DOUBLE) END AS {f}")
 
 
+# Deliveries with their body kept only when it is a JSON object.
+_OBJECT_BODIES_SQL = """
+SELECT *, body IS NOT NULL AS is_object FROM (
+  SELECT *, CASE WHEN CASE WHEN json_valid(payload) THEN json_type(payload) END = 'OBJECT'
+                 THEN payload END AS body
+  FROM trip_requests) v
+"""
+
 TYPED_REQUESTS_SQL = f"""
-WITH o AS (
-  SELECT *, body IS NOT NULL AS is_object FROM (
-    SELECT *, CASE WHEN CASE WHEN json_valid(payload) THEN json_type(payload) END = 'OBJECT'
-                   THEN payload END AS body
-    FROM trip_requests) v)
+WITH o AS ({_OBJECT_BODIES_SQL})
 SELECT request_id, user_id, requested_at, received_at, is_object,
        {", ".join(_field_sql(f) for f in REQUEST_FIELDS)}
 FROM o
@@ -61,13 +65,12 @@ def _reason_sql(f: str) -> str:
 
 
 JUDGED_REQUESTS_SQL = f"""
-WITH o AS (
-  SELECT *, body IS NOT NULL AS is_object FROM (
-    SELECT *, CASE WHEN CASE WHEN json_valid(payload) THEN json_type(payload) END = 'OBJECT'
-                   THEN payload END AS body
-    FROM trip_requests) v),
+WITH o AS ({_OBJECT_BODIES_SQL}),
 t AS (SELECT o.*, {", ".join(_field_sql(f) for f in REQUEST_FIELDS)} FROM o),
-first AS (SELECT * FROM t QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY received_at, requested_at NULLS LAST) = 1)
+first AS (
+  SELECT * FROM t
+  QUALIFY row_number() OVER (PARTITION BY request_id
+                             ORDER BY received_at, requested_at NULLS LAST) = 1)
 SELECT *, CASE WHEN NOT is_object THEN ['not_object']
           ELSE list_filter([{", ".join(_reason_sql(f) for f in REQUEST_FIELDS)}], lambda x: x IS NOT NULL)
           END AS reasons
@@ -95,6 +98,7 @@ FROM eta_predictions GROUP BY model_version, pickup_hour
 
 
 def requests_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw request deliveries of a folder, read with the declared schema."""
     return read_requests(spark, table_path(tables_dir, "trip_requests"))
 
 
