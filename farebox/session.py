@@ -21,8 +21,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
-    # MIN/MAX/COUNT over Parquet answered from file footers (e.g. the log's largest id).
-    "spark.sql.parquet.aggregatePushdown": "true",
     # The cleaning filters inline the duration expression into every predicate,
     # so a stage's generated method can pass the JVM's 8,000-byte JIT limit and
     # would then run interpreted (about three times slower). Takes effect only
