@@ -170,3 +170,26 @@ def delivery_delay(first: DataFrame, late_after_seconds: int = 600) -> DataFrame
                  F.avg(delay).alias("avg_delay_seconds"),
                  F.max(delay).alias("max_delay_seconds"))
             .orderBy("received_hour"))
+
+
+def retry_report(raw: DataFrame) -> DataFrame:
+    """Per account: requests, deliveries, requests delivered more than once, and the
+    largest gap in seconds between a request's first and last delivery.
+
+    Two aggregates: by request id (ids spread evenly), then by account, where
+    each task folds a busy account's requests into one partial row before the
+    shuffle. A request belongs to the account of its first delivery.
+    """
+    key = F.unix_micros("received_at") * 2 + F.col("requested_at").isNull().cast("long")
+    per_request = raw.groupBy("request_id").agg(
+        F.min_by("user_id", key).alias("user_id"),
+        F.count(F.lit(1)).alias("deliveries"),
+        ((F.max(F.unix_micros("received_at")) - F.min(F.unix_micros("received_at"))) / 1e6)
+        .alias("gap"))
+    retried = F.col("deliveries") > 1
+    return (per_request.groupBy("user_id")
+            .agg(F.count(F.lit(1)).alias("requests"),
+                 F.sum("deliveries").alias("deliveries"),
+                 F.count_if(retried).alias("retried_requests"),
+                 F.max(F.when(retried, F.col("gap"))).alias("max_retry_gap_seconds"))
+            .orderBy(F.desc("deliveries"), "user_id"))

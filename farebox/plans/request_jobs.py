@@ -193,3 +193,22 @@ def request_delivery_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How late requests arrive after being sent, per hour of receipt (first deliveries)."""
     first = rq.first_deliveries(requests_table(spark, tables_dir).drop("payload"))
     return rq.delivery_delay(first)
+
+
+REQUEST_RETRY_REPORT_SQL = """
+WITH r AS (
+  SELECT request_id,
+         arg_min(user_id, epoch_us(received_at) * 2 + CAST(requested_at IS NULL AS BIGINT)) AS user_id,
+         count(*) AS deliveries,
+         (max(epoch_us(received_at)) - min(epoch_us(received_at))) / 1e6 AS gap
+  FROM trip_requests GROUP BY request_id)
+SELECT user_id, count(*) AS requests, sum(deliveries) AS deliveries,
+       count_if(deliveries > 1) AS retried_requests,
+       max(CASE WHEN deliveries > 1 THEN gap END) AS max_retry_gap_seconds
+FROM r GROUP BY user_id ORDER BY deliveries DESC, user_id
+"""
+
+
+def request_retry_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account: requests, deliveries, retried requests and the largest retry gap."""
+    return rq.retry_report(requests_table(spark, tables_dir).drop("payload"))

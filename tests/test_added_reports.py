@@ -26,7 +26,8 @@ def _close(a, b):
     (report_jobs.zone_duration_report, report_jobs.ZONE_DURATION_REPORT_SQL, (0,)),
     (report_jobs.prediction_drift, report_jobs.PREDICTION_DRIFT_SQL, (0, 1)),
     (request_jobs.request_delivery_delay, request_jobs.REQUEST_DELIVERY_DELAY_SQL, (0,)),
-], ids=["zone", "drift", "delay"])
+    (request_jobs.request_retry_report, request_jobs.REQUEST_RETRY_REPORT_SQL, (0,)),
+], ids=["zone", "drift", "delay", "retries"])
 def test_matches_sql(spark, medium_dir, job, sql, key):
     got = {tuple(r[i] for i in key): r for r in rows(job(spark, medium_dir))}
     want = {}
