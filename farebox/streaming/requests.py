@@ -29,10 +29,11 @@ DEDUP_DELAY = "10 minutes"
 
 
 def judged_request_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1,
-                          dedup_delay: str = DEDUP_DELAY) -> DataFrame:
-    """Validated requests from arriving files, one row per request id."""
-    raw = (spark.readStream.schema(REQUEST_SCHEMA)
-           .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
+                          dedup_delay: str = DEDUP_DELAY,
+                          file_format: str = "parquet") -> DataFrame:
+    """Validated requests from arriving files (Parquet or JSON lines), one row per request id."""
+    raw = (spark.readStream.schema(REQUEST_SCHEMA).format(file_format)
+           .option("maxFilesPerTrigger", files_per_batch).load(source_dir))
     judged = rq.judge_requests(rq.parse_requests(raw))
     return (judged.withWatermark("received_at", dedup_delay)
             .dropDuplicatesWithinWatermark(["request_id"]))
@@ -44,21 +45,22 @@ def _write_batch(df: DataFrame, target: str, batch_id: int) -> None:
 
 def start_request_validation(spark: SparkSession, source_dir: str, quarantine_dir: str,
                              checkpoint: str, files_per_batch: int = 1,
-                             available_now: bool = True,
-                             dedup_delay: str = DEDUP_DELAY) -> StreamingQuery:
+                             available_now: bool = True, dedup_delay: str = DEDUP_DELAY,
+                             file_format: str = "parquet") -> StreamingQuery:
     """Quarantine invalid requests as they arrive, each rejected request once."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         _write_batch(rq.rejected(batch), quarantine_dir, batch_id)
 
-    return _start(judged_request_stream(spark, source_dir, files_per_batch, dedup_delay), handle,
-                  checkpoint, available_now, "request-validation")
+    stream = judged_request_stream(spark, source_dir, files_per_batch, dedup_delay, file_format)
+    return _start(stream, handle, checkpoint, available_now, "request-validation")
 
 
 def start_request_scoring(spark: SparkSession, source_dir: str, model_path: str,
                           log_dir: str, quarantine_dir: str, checkpoint: str,
                           existing_logs: list[str] | None = None, version: str = "v1.0",
                           files_per_batch: int = 1, available_now: bool = True,
-                          dedup_delay: str = DEDUP_DELAY) -> StreamingQuery:
+                          dedup_delay: str = DEDUP_DELAY,
+                          file_format: str = "parquet") -> StreamingQuery:
     """Score requests as they arrive: rejects to quarantine, predictions to the log.
 
     The model is loaded once when the query starts. Log ids continue above the
@@ -87,8 +89,8 @@ def start_request_scoring(spark: SparkSession, source_dir: str, model_path: str,
         finally:
             batch.unpersist()
 
-    return _start(judged_request_stream(spark, source_dir, files_per_batch, dedup_delay), handle,
-                  checkpoint, available_now, "request-scoring")
+    stream = judged_request_stream(spark, source_dir, files_per_batch, dedup_delay, file_format)
+    return _start(stream, handle, checkpoint, available_now, "request-scoring")
 
 
 def _start(stream: DataFrame, handle, checkpoint: str, available_now: bool,

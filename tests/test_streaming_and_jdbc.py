@@ -103,3 +103,13 @@ def test_jdbc_round_trip_keeps_nulls_times_and_text(spark):
     assert Counter(rows(back)) == Counter(rows(df))
     top = read_jdbc_query(spark, url, 'SELECT MAX("amount") AS "top" FROM round_trip')
     assert rows(top) == [(2.5,)]
+
+
+def test_validation_stream_reads_json_lines(spark, tmp_path):
+    waves = _requests(spark)
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "q"), str(tmp_path / "ck")
+    for wave in waves:
+        wave.coalesce(1).write.mode("append").json(src)
+    start_request_validation(spark, src, out, ckpt, file_format="json").awaitTermination()
+    got = {r[0] for r in rows(spark.read.parquet(out).select("request_id"))}
+    assert len(got) == 15
