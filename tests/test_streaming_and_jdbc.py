@@ -113,3 +113,17 @@ def test_validation_stream_reads_json_lines(spark, tmp_path):
     start_request_validation(spark, src, out, ckpt, file_format="json").awaitTermination()
     got = {r[0] for r in rows(spark.read.parquet(out).select("request_id"))}
     assert len(got) == 15
+
+
+def test_jdbc_round_trip_keeps_nan_and_infinities(spark):
+    url = "jdbc:derby:memory:farebox_specials;create=true"
+    df = spark.createDataFrame(
+        [(1, float("nan"), 2.5), (2, float("inf"), None), (3, float("-inf"), -0.0), (4, 1.25, 3.0)],
+        "day int, a double, b double")
+    overwrite_jdbc_table(df, url, "specials", partitions=2)
+    back = read_jdbc_table(spark, url, "specials", partition_column="day", num_partitions=2)
+    assert back.columns == df.columns
+
+    def key(row):
+        return tuple("nan" if isinstance(v, float) and v != v else v for v in row)
+    assert Counter(key(r) for r in rows(back)) == Counter(key(r) for r in rows(df))
