@@ -17,21 +17,25 @@ def half_up_mean(c: Column | str, scale: int = 2) -> Column:
     money, hundredths of a minute for durations), summed as 64-bit integers and
     divided with integer arithmetic, so no floating-point sum can push a mean
     across a rounding tie: the mean of 1.00 and 1.01 is 1.01. Nulls are skipped;
-    any NaN makes the result NaN; no values gives null.
+    a NaN or an infinity gives the IEEE mean (NaN, or the infinity); no values
+    gives null. Should the integer sum overflow (absurdly large values), the
+    mean of the doubles is rounded instead of failing the job.
     """
     x = _col(c)
     unit = 10 ** scale
+    special = F.isnan(x) | x.isin(float("inf"), float("-inf"))
     # x * unit lies within a rounding error of a whole number, so adding one half
     # and flooring finds it with plain double arithmetic (round() on a double
     # goes through BigDecimal for every row).
-    units = F.when(~F.isnan(x), F.floor(x * F.lit(float(unit)) + F.lit(0.5)))
-    total = F.sum(units)
+    units = F.when(~special, F.floor(x * F.lit(float(unit)) + F.lit(0.5)))
+    total = F.try_sum(units)
     n = F.count(units)
     # Integral division of non-negative longs is an exact floor.
     magnitude = F.call_function("div", F.abs(total) * 2 + n, n * 2)
     rounded = (F.signum(total) * magnitude) / F.lit(float(unit))
-    return (F.when(F.count_if(F.isnan(x)) > 0, F.lit(float("nan")))
+    return (F.when(F.count_if(special) > 0, F.avg(x))
             .when(n == 0, F.lit(None).cast("double"))
+            .when(total.isNull(), F.round(F.avg(x), scale))
             .otherwise(rounded))
 
 

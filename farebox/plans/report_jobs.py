@@ -14,11 +14,13 @@ from farebox.plans.cleaning_jobs import SILVER_EXACT_SQL, exact_silver
 from farebox.session import table_path
 
 def half_up_mean_sql(column: str) -> str:
-    """Exact mean of a two-place column rounded half up, in DuckDB SQL."""
-    units = f"CAST(round({column} * 100) AS BIGINT)"
-    return (f"CASE WHEN count_if(isnan({column})) > 0 THEN CAST('NaN' AS DOUBLE) "
-            f"ELSE sign(sum({units})) * floor((2 * abs(sum({units})) + count({column})) "
-            f"/ (2 * count({column}))) / 1e2 END")
+    """Exact mean of a two-place column rounded half up, in DuckDB SQL (NaN or an
+    infinity gives the IEEE mean)."""
+    finite = f"CASE WHEN isfinite({column}) THEN {column} END"
+    units = f"CAST(round({finite} * 100) AS BIGINT)"
+    return (f"CASE WHEN count_if(NOT isfinite({column})) > 0 THEN avg({column}) "
+            f"ELSE sign(sum({units})) * floor((2 * abs(sum({units})) + count({finite})) "
+            f"/ (2 * count({finite}))) / 1e2 END")
 
 
 HOURLY_DURATION_REPORT_SQL = f"""

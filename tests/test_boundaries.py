@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
 import pytest
@@ -128,3 +129,13 @@ def test_results_survive_repartitioning(spark, small_dir):
     one = rows(hourly_duration_report(silver_trips(raw.coalesce(1))))
     many = rows(hourly_duration_report(silver_trips(raw.repartition(7))))
     assert one == many
+
+
+def test_half_up_mean_with_infinities_and_huge_values(spark):
+    inf = float("inf")
+    got = spark.createDataFrame([(1.0,), (inf,)], "x double").agg(half_up_mean("x")).first()[0]
+    assert got == inf
+    both = spark.createDataFrame([(inf,), (-inf,)], "x double").agg(half_up_mean("x")).first()[0]
+    assert math.isnan(both)
+    huge = spark.createDataFrame([(9e16,), (9e16,), (1.0,)], "x double").agg(half_up_mean("x")).first()[0]
+    assert abs(huge - 6e16) / 6e16 < 1e-12
