@@ -54,13 +54,17 @@ def medium_dir() -> str:
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB with the raw tables of a folder registered as views."""
+    """DuckDB with the raw tables of a folder loaded as tables.
+
+    Loaded rather than viewed: over a Parquet view DuckDB folds ``isnan`` to
+    false from the file statistics and misses NaN values.
+    """
     con = duckdb.connect()
     con.sql("SET TimeZone = 'UTC'")
     for name in TABLES:
         path = os.path.join(tables_dir, f"{name}.parquet")
         if os.path.exists(path):
-            con.sql(f"CREATE VIEW {name} AS SELECT * FROM '{path}'")
+            con.sql(f"CREATE TABLE {name} AS SELECT * FROM '{path}'")
     return con
 
 
