@@ -117,3 +117,10 @@ def test_command_line_runner_writes_a_version(spark, small_dir, tmp_path):
     assert find_job("trips_by_hour").__name__ == "trips_by_hour"
     main(["trips_by_hour", small_dir, "--write", str(tmp_path / "out")])
     assert read_table(spark, str(tmp_path / "out")).count() == 24
+
+
+def test_command_line_runner_explains_a_plan(spark, small_dir, capsys):
+    from farebox.__main__ import main
+    main(["payment_report", small_dir, "--explain"])
+    out = capsys.readouterr().out
+    assert "Physical Plan" in out and "PushedFilters" in out
