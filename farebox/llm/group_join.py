@@ -14,8 +14,8 @@ occurs (sets of up to 48 tokens are compared exactly); each text looks up only
 the tokens of its sketch that the fewest texts hold, as many as are needed so
 that one shared token is among them. Passages that many texts quote are the
 most frequent tokens and are therefore rarely looked up. A large family of
-copies is one group: its texts are compared with the family's most typical
-text, not with each other.
+copies is one group: its texts are compared with a few of the family's most
+typical texts, and with each other only where their rare tokens agree.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ from farebox.session import reliable_checkpoint
 
 SKETCH = 64
 MIN_SHARED = 21
+LEADERS = 8
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,7 +53,8 @@ def _token_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [tokens.view(np.int64) for tokens in shingle_sets(batch.column("text"))]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), list_array(sets, pa.int64())], ["id", "tokens"])
+            [batch.column("id"), batch.column("family"), list_array(sets, pa.int64())],
+            ["id", "family", "tokens"])
 
 
 def _min_shared(size: Column) -> Column:
@@ -60,14 +62,10 @@ def _min_shared(size: Column) -> Column:
     return F.when(size * 4 <= 3 * SKETCH, F.ceil(size * 0.75)).otherwise(F.lit(MIN_SHARED))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` whose whole token sets have a similarity of at least 0.75."""
-    left = sets.select(F.col("id").alias("a"), F.col("tokens").alias("tokens_a"))
-    right = sets.select(F.col("id").alias("b"), F.col("tokens").alias("tokens_b"))
-    shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    return (pairs.join(left, "a").join(right, "b")
-            .select("a", "b", shared.alias("shared"),
-                    (F.size("tokens_a") + F.size("tokens_b")).alias("total"))
+def _linked(rows: DataFrame) -> DataFrame:
+    """The ``a``, ``b`` of rows whose whole sets ``tokens``, ``tokens_b`` have a similarity of at least 0.75."""
+    return (rows.select("a", "b", F.size(F.array_intersect("tokens", "tokens_b")).alias("shared"),
+                        (F.size("tokens") + F.size("tokens_b")).alias("total"))
             .where("100 * shared >= 75 * (total - shared)").select("a", "b"))
 
 
@@ -112,43 +110,75 @@ def _links_between(docs: DataFrame, signed: DataFrame, classes: DataFrame) -> Da
         "id", "size", F.expr("transform(common, c -> c.token)").alias("sketch"),
         F.expr("transform(slice(common, 1, int(looked_up)), c -> c.token)").alias("keys"),
         F.expr("aggregate(common, 0D, (s, c) -> s + ln(c.texts)) / least(size, %d)" % SKETCH).alias("typical")))
+
+    # Families: a text goes with the typical text that leads most of its tokens.
+    keys = ranked.select("id", "typical", F.explode("keys").alias("token"))
+    leads = keys.groupBy("token").agg(F.max(F.struct("typical", "id")).alias("lead"))
+    family = (keys.join(leads, "token").groupBy("id", "typical", F.col("lead.id").alias("lead"))
+              .agg(F.count(F.lit(1)).alias("led")).groupBy("id", "typical")
+              .agg(F.max(F.struct("led", "lead")).alias("best"))
+              .select("id", "typical", F.col("best.lead").alias("family")))
+    family = reliable_checkpoint(family)
     sets = reliable_checkpoint(
-        docs.join(ranked.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
-        .mapInArrow(_token_sets, "id long, tokens array<long>").dropDuplicates(["id"]))
-
-    # Groups: each text joins the most typical text that shares a token with it.
-    keys = ranked.select("id", "size", "typical", F.explode("keys").alias("token"))
-    leaders = keys.groupBy("token").agg(F.max(F.struct("typical", "id", "size")).alias("leader"))
-    to_leader = (keys.join(leaders, "token").where("id <> leader.id")
-                 .where("4 * least(size, leader.size) >= 3 * greatest(size, leader.size)")
-                 .select(F.col("id").alias("a"), F.col("leader.id").alias("b")).distinct())
-    led = reliable_checkpoint(_verified(to_leader, sets))
+        docs.join(family, F.col("doc_id") == F.col("id")).select("id", "family", "text")
+        .mapInArrow(_token_sets, "id long, family long, tokens array<long>").dropDuplicates(["id"]))
+    # Groups: members linked to one of their family's most typical texts, or through it.
+    heads = (family.groupBy("family", F.pmod(F.xxhash64("id"), F.lit(LEADERS)))
+             .agg(F.max(F.struct("typical", "id")).alias("head")).select(F.col("head.id").alias("id")))
+    heads = (sets.join(heads, "id", "left_semi").groupBy("family")
+             .agg(F.collect_list(F.struct("id", "tokens")).alias("heads")))
+    compared = (sets.join(heads, "family").select(F.col("id").alias("a"), "tokens", F.explode("heads").alias("head"))
+                .select("a", "tokens", F.col("head.id").alias("b"), F.col("head.tokens").alias("tokens_b"))
+                .where("a <> b AND 4 * least(size(tokens), size(tokens_b)) >= 3 * greatest(size(tokens), size(tokens_b))"))
+    led = reliable_checkpoint(_linked(compared))
     groups = connected_components(led)
-
-    # The matrix: which looked-up tokens occur in which group. Only tokens of several groups matter.
     texts = reliable_checkpoint(
         ranked.join(groups, F.col("id") == F.col("node"), "left")
         .select("id", "size", "sketch", "keys", F.coalesce("component", "id").alias("group")))
-    rows = texts.select("id", "size", "group", F.explode("keys").alias("token"))
-    matrix = rows.select("group", "token").distinct()
-    shared = matrix.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("token")
-    members = texts.groupBy("group").agg(F.count(F.lit(1)).alias("members"))
-    matrix = matrix.join(shared, "token").join(members, "group")
-    own = rows.join(shared, "token").join(members, "group")
-    # Of two groups, the texts of the larger one ask the smaller one, whose union is tighter.
-    asked = (own.join(matrix.select("token", F.col("group").alias("other"), F.col("members").alias("others")),
-                      "token")
-             .where("struct(members, group) > struct(others, other)").select("id", "other").distinct())
-    union = texts.select(F.col("group").alias("other"), F.explode("sketch").alias("token")).distinct()
-    covered = (asked.join(texts.select("id", "size", F.explode("sketch").alias("token")), "id")
+    opened = reliable_checkpoint(_opened(texts, sets))
+    mine = sets.select(F.col("id").alias("a"), "tokens")
+    theirs = sets.select(F.col("id").alias("b"), F.col("tokens").alias("tokens_b"))
+    return led.unionAll(_linked(opened.join(mine, "a").join(theirs, "b")))
+
+
+def _opened(texts: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of different groups that may link.
+
+    Of a linked pair, the larger text (or either of equal ones) asks. It shares
+    three quarters of its own tokens and six sevenths of the other's, so with
+    all tokens in one order, rarest first, a shared one is among the first
+    quarter of its own and the first seventh of the other's. From the first
+    shared token on, both must still have as many tokens as a link needs.
+    """
+    def of_several_groups(rows: DataFrame) -> DataFrame:
+        return (rows.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high"),
+                                          F.count(F.lit(1)).alias("texts")).where("low <> high"))
+
+    sketched = texts.select("id", "group", F.explode("keys").alias("token"))
+    across = sketched.join(of_several_groups(sketched).select("token"), "token", "left_semi").select("id").distinct()
+    asking = reliable_checkpoint(texts.join(across, "id").select("id", "size", "group", "sketch"))
+    tokens = asking.join(sets, "id").select("id", "size", "group", F.explode("tokens").alias("token"))
+    ranked = (tokens.join(of_several_groups(tokens).select("token", "texts"), "token")
+              .groupBy("id", "size", "group")
+              .agg(F.sort_array(F.collect_list(F.struct("texts", "token"))).alias("common"))
+              .withColumn("alone", F.col("size") - F.size("common")))
+    first = ranked.select("id", "size", "group", "alone", F.posexplode("common").alias("at", "common")).select(
+        "id", "size", "group", F.col("common.token").alias("token"), (F.col("alone") + F.col("at")).alias("at"))
+    first = reliable_checkpoint(first.where("at <= size - ceil(0.75 * size)")
+                                .withColumn("left", F.col("size") - F.col("at")))
+    second = first.where("at <= size - ceil(6 * size / 7)").select(
+        "token", F.col("group").alias("other"), F.col("id").alias("b"), F.col("size").alias("size_b"),
+        F.col("left").alias("left_b"))
+    matrix = second.groupBy("token", "other").agg(
+        F.min("size_b").alias("least"), F.max("size_b").alias("most"), F.max("left_b").alias("others_left"))
+    asked = (first.join(matrix, "token").where("group <> other AND least <= size AND 4 * most >= 3 * size")
+             .where("7 * least(left, others_left) >= 3 * (size + greatest(least, 0.75 * size))")
+             .select("id", "other").distinct())
+    union = asking.select(F.col("group").alias("other"), F.explode("sketch").alias("token")).distinct()
+    covered = (asked.join(asking.select("id", "size", F.explode("sketch").alias("token")), "id")
                .join(union, ["other", "token"])
                .groupBy("id", "size", "other").agg(F.count(F.lit(1)).alias("shared"))
                .where(F.col("shared") >= _min_shared(F.col("size"))))
-    opened = (covered.select("id", "other").join(texts.select("id", "size", "sketch"), "id")
-              .join(texts.select(F.col("group").alias("other"), F.col("id").alias("b"),
-                                 F.col("size").alias("size_b"), F.col("sketch").alias("sketch_b")), "other")
-              .where("4 * least(size, size_b) >= 3 * greatest(size, size_b)")
-              .where(F.size(F.array_intersect("sketch", "sketch_b"))
-                     >= _min_shared(F.greatest("size", "size_b")))
-              .select(F.col("id").alias("a"), "b"))
-    return led.unionAll(_verified(opened, sets))
+    return (covered.select("id", "other").join(first, "id").join(second, ["other", "token"])
+            .where("size_b <= size AND 4 * size_b >= 3 * size AND 7 * least(left, left_b) >= 3 * (size + size_b)")
+            .select(F.col("id").alias("a"), "b").distinct())
