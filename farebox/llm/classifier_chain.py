@@ -69,7 +69,7 @@ def fit_chain(rows: DataFrame, categories: list[str]) -> PipelineModel | None:
         rows = gather.transform(rows)
         fit = LogisticRegression(
             featuresCol=f"x_{category}", labelCol=category, probabilityCol=f"v_{category}",
-            rawPredictionCol=f"raw_{category}", predictionCol=f"is_{category}", regParam=0.001,
+            rawPredictionCol=f"raw_{category}", predictionCol=f"is_{category}", regParam=0.0003,
             elasticNetParam=0.5, standardization=False, maxIter=50).fit
         stages += [gather, fit(rows)]
         if k + 1 < len(categories):

@@ -13,6 +13,7 @@ from farebox.session import checkpoint_dir, table_path
 from farebox.sources.tables import new_version_path
 
 
+TOXIC_FROM = 0.3
 URL_RULES = [
     url_trees.HostRule("allow", "org", "/"),
     url_trees.HostRule("block", "example.org", "/es/"),
@@ -96,4 +97,4 @@ def toxic_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id``, ``p_low_quality``, ``p_toxic`` and ``toxic`` per row; labels name these two categories."""
     marked = labels.select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
     scores = classifier_chain.score_categories(docs, marked, ["low_quality", "toxic"])
-    return scores.withColumn("toxic", F.col("p_toxic") >= 0.5)
+    return scores.withColumn("toxic", F.col("p_toxic") >= TOXIC_FROM)

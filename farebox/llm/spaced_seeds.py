@@ -96,14 +96,15 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Where rows of ``docs`` hold items of ``benchmark``: one row per ``doc_id`` and ``item_id``.
 
     Also returns ``first_word``, ``n_words`` and ``n_equal`` of the stretch that
-    agrees best. Words are compared with A-Z folded. Items of fewer than
+    agrees best. Words are compared in lower case. Items of fewer than
     ``LEAST_WORDS`` words say too little to be searched for; null and empty
     texts hold nothing. Other columns are ignored, repeated rows are searched
     each, and an empty table on either side gives no rows.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    items = reliable_checkpoint(benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower("text").alias("text"))
+    items = reliable_checkpoint(benchmark.select(F.col("item_id").cast("long").alias("item_id"),
+                                                 F.lower("text").alias("text"))
                                 .where("text IS NOT NULL"))
     found = spark.createDataFrame([], FOUND_SCHEMA)
     blocks = -(-items.count() // BLOCK_ITEMS)
