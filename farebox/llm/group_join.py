@@ -125,8 +125,9 @@ def _links_between(docs: DataFrame, signed: DataFrame, classes: DataFrame) -> Da
     # Groups: members linked to one of their family's most typical texts, or through it.
     heads = (family.groupBy("family", F.pmod(F.xxhash64("id"), F.lit(LEADERS)))
              .agg(F.max(F.struct("typical", "id")).alias("head")).select(F.col("head.id").alias("id")))
-    heads = (sets.join(heads, "id", "left_semi").groupBy("family")
-             .agg(F.collect_list(F.struct("id", "tokens")).alias("heads")))
+    # Stored first, so the join below shuffles two plain tables and Spark can split a large family.
+    heads = reliable_checkpoint(sets.join(heads, "id", "left_semi").groupBy("family")
+                                .agg(F.collect_list(F.struct("id", "tokens")).alias("heads")))
     compared = (sets.join(heads, "family").select(F.col("id").alias("a"), "tokens", F.explode("heads").alias("head"))
                 .select("a", "tokens", F.col("head.id").alias("b"), F.col("head.tokens").alias("tokens_b"))
                 .where("a <> b AND 4 * least(size(tokens), size(tokens_b)) >= 3 * greatest(size(tokens), size(tokens_b))"))
