@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Callable, Iterator
 from itertools import accumulate
 
@@ -15,6 +16,12 @@ from pyspark.sql import functions as F
 from farebox.session import reliable_checkpoint
 
 CACHED_PIECES = 600_000
+_SPLIT = re.compile(r"[ \n]").split
+_LATIN_PIECE = re.compile(r"[!-~\xc0-\xd6\xd8-\xf6\xf8-\xff]*").fullmatch
+_LATIN_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z\xdf-\xf6\xf8-\xff]+|[0-9]|[^a-z0-9\xdf-\xf6\xf8-\xff]+").findall
+# Byte-level vocabularies write bytes that are no printable character as letters from U+0100 on.
+_PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_BYTE_LETTERS = {b: 0x100 + k for k, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 BYTE_PAIR_WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
@@ -34,30 +41,46 @@ def word_encoder(definition: str) -> Callable[[str | None], np.ndarray]:
 
     No token of such a vocabulary crosses a space, so the ids of a text are
     those of its space-separated pieces in order. The ids of pieces seen
-    before are kept and only new pieces reach the tokenizer. Names of special
-    tokens inside a text are ordinary text.
+    before are kept and only new pieces reach the tokenizer. Pieces of Latin
+    letters, digits and marks need no Unicode normalisation: they are cut into
+    words here and only new words are merged. Names of special tokens inside
+    a text are ordinary text.
     """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
+    merge = tokenizer.model.tokenize
     known: dict[str, bytes] = {}
+    merged: dict[str, bytes] = {}
+
+    def latin(piece: str) -> bytes:
+        found = b""
+        for word in _LATIN_WORDS(piece.lower()):
+            ids = merged.get(word)
+            if ids is None:
+                letters = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+                ids = merged[word] = b"".join([token.id.to_bytes(4, "little") for token in merge(letters)])
+            found += ids
+        return found
 
     def learn(pieces: list[str]) -> None:
-        found = tokenizer.encode(" ".join(pieces), add_special_tokens=False)
-        ids = np.array(found.ids, np.uint32)
-        begins = np.fromiter((begin for begin, _ in found.offsets), np.int64, len(ids))
-        ends = np.cumsum([len(piece) + 1 for piece in pieces])
-        cuts = np.concatenate([[0], np.searchsorted(begins, ends)]) * ids.itemsize
-        raw = ids.tobytes()
-        known.update(zip(pieces, (raw[a:b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()))))
+        others = []
+        for piece in pieces:
+            if _LATIN_PIECE(piece):
+                known[piece] = latin(piece)
+            else:
+                others.append(piece)
+        for piece, found in zip(others, tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            known[piece] = np.array(found.ids, "<u4").tobytes()
 
     def encode(text: str | None) -> np.ndarray:
-        pieces = (text or "").split(" ")
+        pieces = _SPLIT(text or "")
         new = set(pieces).difference(known)
         if new:
             if len(known) + len(new) > CACHED_PIECES:
                 known.clear()
+                merged.clear()
                 new = set(pieces)
             learn(list(new))
         return np.frombuffer(b"".join(map(known.__getitem__, pieces)), np.uint32)
