@@ -27,7 +27,8 @@ def column_summary(df: DataFrame, columns: list[str], accuracy: int = 1000) -> D
 
     ``count`` counts non-null values (NaN included); NaN sorts above every
     number and makes mean and stddev NaN. Quartiles come from Spark's quantile
-    sketch with rank error at most ``1/accuracy`` of the count. Integer columns
+    sketch with rank error at most ``1/accuracy`` of the count; the sketch cannot
+    order NaN, so it sees infinity and the NaN count tells which ranks are NaN. Integer columns
     are taken as double.
     """
     aggs = []
@@ -36,14 +37,21 @@ def column_summary(df: DataFrame, columns: list[str], accuracy: int = 1000) -> D
         aggs += [
             F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"), sample_stddev(x).alias(f"s{i}"),
             F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"),
-            F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy).alias(f"q{i}"),
+            F.percentile_approx(F.when(F.isnan(x), float("inf")).otherwise(x), [0.25, 0.5, 0.75],
+                                accuracy).alias(f"q{i}"),
+            F.count_if(F.isnan(x)).alias(f"nan{i}"),
         ]
     wide = df.agg(*aggs)
+
+    def quartile(i: int, k: int) -> Column:
+        numbers = F.col(f"n{i}") - F.col(f"nan{i}")
+        return F.when(F.ceil(F.col(f"n{i}") * (k / 4)) > numbers, float("nan")).otherwise(F.col(f"q{i}")[k - 1])
+
     entries = [
         F.struct(F.lit(name).alias("column"), F.col(f"n{i}").alias("count"),
                  F.col(f"m{i}").alias("mean"), F.col(f"s{i}").alias("stddev"),
-                 F.col(f"lo{i}").alias("min"), F.col(f"q{i}")[0].alias("p25"),
-                 F.col(f"q{i}")[1].alias("p50"), F.col(f"q{i}")[2].alias("p75"),
+                 F.col(f"lo{i}").alias("min"), quartile(i, 1).alias("p25"),
+                 quartile(i, 2).alias("p50"), quartile(i, 3).alias("p75"),
                  F.col(f"hi{i}").alias("max"))
         for i, name in enumerate(columns)
     ]

@@ -15,7 +15,7 @@ from farebox.schemas import OPTIONAL_FIELDS, REQUEST_FIELDS
 
 # Every body field read as its JSON text: numbers keep their digits, strings
 # their content, other values their JSON text.
-BODY_SCHEMA = ", ".join(f"`{f}` string" for f in REQUEST_FIELDS)
+BODY_FIELDS = ", ".join(f"`{f}`: string" for f in REQUEST_FIELDS)
 # A JSON number, also accepted as the whole content of a JSON string.
 NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 REJECT_NOT_OBJECT = "not_object"
@@ -36,11 +36,19 @@ def parse_requests(raw: DataFrame, payload: str = "payload") -> DataFrame:
     JSON object. All output columns are fixed-width, so later grouping runs as
     a hash aggregate.
     """
-    keys = F.json_object_keys(payload)
-    body = F.from_json(payload, BODY_SCHEMA)
+    # Spark's JSON functions stop at the end of the first value. Text after the object
+    # breaks at least one of the two wrappings. With an option given, the optimizer
+    # leaves from_json whole instead of parsing once per field.
+    text = F.col(payload)
+    raw = raw.withColumns({
+        "_bodies": F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{BODY_FIELDS}>>",
+                               {"allowSingleQuotes": "false"}),
+        "_names": F.when(F.json_object_keys(F.concat(F.lit('{"body":'), text, F.lit("}"))).isNotNull(),
+                         F.json_object_keys(text))})
+    keys = F.when(F.size("_bodies") == 1, F.col("_names"))
     fields = {}
     for f in REQUEST_FIELDS:
-        text = body[f]
+        text = F.get("_bodies", F.lit(0))[f]
         fields[f] = F.when(keys.isNotNull() & text.rlike(NUMBER_TEXT), text.cast("double"))
     present = [F.coalesce(F.array_contains(keys, f), F.lit(False)).alias(present_flag(f))
                for f in OPTIONAL_FIELDS]

@@ -60,14 +60,29 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return found.rstrip("/")
 
 
+def data_dir(spark: SparkSession) -> str:
+    """Where tables, models and logs are kept for later applications.
+
+    The session setting ``spark.farebox.data.dir``; unset, the configured
+    checkpoint folder itself, without the sub-folder Spark adds per application.
+    """
+    root = spark.conf.get("spark.farebox.data.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    return (root or checkpoint_dir(spark).rsplit("/", 1)[0]).rstrip("/")
+
+
 def work_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
-    """A folder under the shared checkpoint folder, specific to one input folder.
+    """A folder under ``data_dir``, specific to one input folder.
 
     Input folders are treated as immutable, so outputs derived from them (the
     silver table, fitted models, prediction logs) are keyed by the folder path.
     """
-    key = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
-    return "/".join([checkpoint_dir(spark), "farebox", key, *parts])
+    return "/".join([data_dir(spark), "farebox", folder_key(tables_dir), *parts])
+
+
+def folder_key(tables_dir: str) -> str:
+    """A short name for an input folder, the same in every application."""
+    path = tables_dir.rstrip("/") if "://" in tables_dir else os.path.abspath(tables_dir)
+    return hashlib.sha1(path.encode()).hexdigest()[:12]
 
 
 def table_path(tables_dir: str, name: str) -> str:

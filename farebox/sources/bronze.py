@@ -20,8 +20,12 @@ def read_bronze(spark: SparkSession, path: str,
 
 
 def read_files_schema(spark: SparkSession, path: str) -> T.StructType:
-    """The schema the files themselves carry (Parquet footers only, no data read)."""
-    return spark.read.parquet(path).schema
+    """The columns any of the files carries (footers of all files, read by Spark tasks; no data).
+
+    Files that give one column different types cannot be read together; Spark's
+    error then names the column and both types.
+    """
+    return spark.read.option("mergeSchema", "true").parquet(path).schema
 
 
 def schema_report(found: T.StructType, declared: T.StructType = BRONZE_SCHEMA,

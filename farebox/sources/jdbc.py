@@ -65,8 +65,11 @@ def decode_special_doubles(df: DataFrame) -> DataFrame:
 
 
 def jdbc_url(spark: SparkSession) -> str:
-    """The database URL set in the session, else the embedded in-memory database."""
-    return spark.conf.get(DEFAULT_URL_SETTING, None) or EMBEDDED_URL
+    """The database URL set in the session; in local mode, else the embedded in-memory database."""
+    url = spark.conf.get(DEFAULT_URL_SETTING, None)
+    if not url and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {DEFAULT_URL_SETTING}: executors cannot reach a database inside the driver")
+    return url or EMBEDDED_URL
 
 
 def overwrite_jdbc_table(df: DataFrame, url: str, table: str, partitions: int = 20,

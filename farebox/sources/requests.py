@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,8 +39,7 @@ def read_prediction_log(spark: SparkSession, *paths: str) -> DataFrame:
 def append_predictions(predictions: DataFrame, log: DataFrame, target: str) -> bool:
     """Add predictions to the log as the folder ``target``, with ids above the log's largest.
 
-    Ids are the largest existing id plus a per-row increasing id: unique and
-    assigned inside each task, with no global ordering step. The folder is
+    Ids continue the log's largest without gaps, with no global ordering step. The folder is
     written once; returns False when an earlier attempt already committed it.
     """
     if is_committed(predictions.sparkSession, target):
@@ -48,7 +49,13 @@ def append_predictions(predictions: DataFrame, log: DataFrame, target: str) -> b
 
 
 def log_rows(predictions: DataFrame, largest_id: int) -> DataFrame:
-    """Predictions in the log's column order, ids numbered above ``largest_id``, then
-    ``request_id``. Ids are unique and assigned inside each task."""
-    rows = predictions.withColumn("id", F.lit(largest_id) + 1 + F.monotonically_increasing_id())
+    """Predictions in the log's column order, numbered from ``largest_id + 1`` without gaps, then
+    ``request_id``. Only the partitions' row counts pass through the driver; ``predictions``
+    must read stored rows, so that both passes see the same partitions."""
+    counts = dict(predictions.groupBy(F.spark_partition_id().alias("part")).count().collect())
+    starts = dict(zip(sorted(counts), accumulate((counts[p] for p in sorted(counts)), initial=largest_id + 1)))
+    within = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    first = F.create_map(*(F.lit(v).cast("long") for pair in starts.items() for v in pair)) if starts else None
+    rows = predictions.withColumn(
+        "id", within + (first[F.spark_partition_id().cast("long")] if starts else F.lit(largest_id + 1)))
     return rows.select(*[f.name for f in PREDICTION_LOG_SCHEMA.fields], "request_id")

@@ -11,7 +11,6 @@ batch or run and is skipped when an earlier attempt already committed it.
 
 from __future__ import annotations
 
-import glob
 import re
 import uuid
 from datetime import datetime, timezone
@@ -66,11 +65,8 @@ def latest_version(spark: SparkSession, root: str, key: str = VERSION_KEY,
 
 
 def list_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """Paths matching a glob: the local file system directly, other stores through
-    the Hadoop file system API of the session (a listing, nothing is read)."""
-    local = _local_path(pattern)
-    if local is not None:
-        return glob.glob(local)
+    """Paths matching a glob, resolved by Spark's file system as a read of them would be
+    (a listing, nothing is read)."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(pattern)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -88,10 +84,9 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def _local_path(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[len("file:"):].replace("///", "/", 1) if path.startswith("file:///") else path[5:]
-    return path if path.startswith("/") else None
+def is_any_committed(spark: SparkSession, root: str) -> bool:
+    """True when a folder right under ``root`` holds a finished write."""
+    return path_exists(spark, f"{root.rstrip('/')}/*/_SUCCESS")
 
 
 def write_once(df: DataFrame, path: str, file_format: str = "parquet") -> bool:

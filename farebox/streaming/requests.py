@@ -1,14 +1,13 @@
 """Always-on request handling with Structured Streaming.
 
-Request files are read as they arrive. Bodies are parsed and validated in
-generated code; copies of a request (client retries, which arrive within
-seconds of the first delivery and carry the same body) are dropped with a
-watermark on the receive time, so the dedup state stays bounded: a request id
-is remembered for ``dedup_delay`` after its latest delivery. A copy arriving
-later than that is treated as a new request. Each micro-batch is written once
-to a folder named by its batch id: a batch replayed after a failure finds its
-output committed and adds nothing, and the checkpoint records which files
-were consumed, so a restart neither loses nor repeats a request.
+Request files are read as they arrive, in any number per batch. Each batch keeps
+the first delivery of every request id and leaves out ids that an earlier batch
+handled within ``retry_window`` before the batch's own deliveries; the handled
+ids are a table of their own beside the checkpoint. No watermark discards a
+request that was never seen, however files are split into batches. Each
+micro-batch is written once to a folder named by its batch id: a batch replayed
+after a failure finds its output committed and adds nothing, and the checkpoint
+records which files were consumed, so a restart neither loses nor repeats a request.
 """
 
 from __future__ import annotations
@@ -23,20 +22,31 @@ from pyspark.sql.streaming import StreamingQuery
 from farebox.operators import requests as rq
 from farebox.schemas import REQUEST_SCHEMA
 from farebox.sources.requests import log_rows, read_prediction_log
-from farebox.sources.tables import is_committed, write_once
+from farebox.sources.tables import is_any_committed, is_committed, write_once
 
-DEDUP_DELAY = "10 minutes"
+RETRY_WINDOW = "1 day"
 
 
-def judged_request_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1,
-                          dedup_delay: str = DEDUP_DELAY,
-                          file_format: str = "parquet") -> DataFrame:
-    """Validated requests from arriving files (Parquet or JSON lines), one row per request id."""
+def delivery_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1,
+                    file_format: str = "parquet") -> DataFrame:
+    """Parsed deliveries from arriving files (Parquet or JSON lines)."""
     raw = (spark.readStream.schema(REQUEST_SCHEMA).format(file_format)
            .option("maxFilesPerTrigger", files_per_batch).load(source_dir))
-    judged = rq.judge_requests(rq.parse_requests(raw))
-    return (judged.withWatermark("received_at", dedup_delay)
-            .dropDuplicatesWithinWatermark(["request_id"]))
+    return rq.parse_requests(raw)
+
+
+def _new_requests(batch: DataFrame, batch_id: int, handled_dir: str, retry_window: str) -> DataFrame:
+    """The batch's requests that no earlier batch handled, validated, one row per id."""
+    first = rq.first_deliveries(batch)
+    spark = batch.sparkSession
+    if is_any_committed(spark, handled_dir):
+        since = batch.agg(F.min("received_at") - F.expr(f"INTERVAL {retry_window}")).first()[0]
+        handled = spark.read.schema("request_id long, received_at timestamp, batch long").parquet(handled_dir)
+        handled = handled.where(F.col("batch") < batch_id)
+        if since is not None:
+            handled = handled.where(F.col("received_at") >= F.lit(since))
+        first = first.join(handled.select("request_id"), "request_id", "left_anti")
+    return rq.judge_requests(first)
 
 
 def _write_batch(df: DataFrame, target: str, batch_id: int) -> None:
@@ -45,13 +55,19 @@ def _write_batch(df: DataFrame, target: str, batch_id: int) -> None:
 
 def start_request_validation(spark: SparkSession, source_dir: str, quarantine_dir: str,
                              checkpoint: str, files_per_batch: int = 1,
-                             available_now: bool = True, dedup_delay: str = DEDUP_DELAY,
+                             available_now: bool = True, retry_window: str = RETRY_WINDOW,
                              file_format: str = "parquet") -> StreamingQuery:
     """Quarantine invalid requests as they arrive, each rejected request once."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(rq.rejected(batch), quarantine_dir, batch_id)
+        judged = _new_requests(batch, batch_id, handled_dir, retry_window).persist()
+        try:
+            _write_batch(rq.rejected(judged), quarantine_dir, batch_id)
+            _write_batch(judged.select("request_id", "received_at"), handled_dir, batch_id)
+        finally:
+            judged.unpersist()
 
-    stream = judged_request_stream(spark, source_dir, files_per_batch, dedup_delay, file_format)
+    handled_dir = f"{checkpoint.rstrip('/')}-handled"
+    stream = delivery_stream(spark, source_dir, files_per_batch, file_format)
     return _start(stream, handle, checkpoint, available_now, "request-validation")
 
 
@@ -59,7 +75,7 @@ def start_request_scoring(spark: SparkSession, source_dir: str, model_path: str,
                           log_dir: str, quarantine_dir: str, checkpoint: str,
                           existing_logs: list[str] | None = None, version: str = "v1.0",
                           files_per_batch: int = 1, available_now: bool = True,
-                          dedup_delay: str = DEDUP_DELAY,
+                          retry_window: str = RETRY_WINDOW,
                           file_format: str = "parquet") -> StreamingQuery:
     """Score requests as they arrive: rejects to quarantine, predictions to the log.
 
@@ -72,9 +88,9 @@ def start_request_scoring(spark: SparkSession, source_dir: str, model_path: str,
     top = {"id": None}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if is_committed(spark, f"{log_dir}/batch={batch_id}"):
+        if is_committed(spark, f"{handled_dir}/batch={batch_id}"):
             return  # an earlier attempt of this batch finished
-        batch = batch.persist()
+        batch = _new_requests(batch, batch_id, handled_dir, retry_window).persist()
         try:
             _write_batch(rq.rejected(batch), quarantine_dir, batch_id)
             if top["id"] is None:
@@ -84,12 +100,14 @@ def start_request_scoring(spark: SparkSession, source_dir: str, model_path: str,
             scored = model.transform(rq.with_rate_code_type(rq.accepted(batch)))
             predictions = rq.prediction_rows(scored, version, F.lit(at).cast("timestamp"))
             _write_batch(log_rows(predictions, top["id"]), log_dir, batch_id)
-            written = spark.read.parquet(f"{log_dir}/batch={batch_id}").agg(F.max("id")).first()[0]
+            written = read_prediction_log(spark, f"{log_dir}/batch={batch_id}").agg(F.max("id")).first()[0]
             top["id"] = max(top["id"], written or 0)
+            _write_batch(batch.select("request_id", "received_at"), handled_dir, batch_id)
         finally:
             batch.unpersist()
 
-    stream = judged_request_stream(spark, source_dir, files_per_batch, dedup_delay, file_format)
+    handled_dir = f"{checkpoint.rstrip('/')}-handled"
+    stream = delivery_stream(spark, source_dir, files_per_batch, file_format)
     return _start(stream, handle, checkpoint, available_now, "request-scoring")
 
 

@@ -79,6 +79,13 @@ def test_day_parts_and_rush_hours(spark, hour, part, rush):
     assert rows(df.select("time_of_day", "is_rush_hour")) == [(part, rush)]
 
 
+def test_half_up_mean_does_not_round_values_first(spark):
+    df = spark.createDataFrame([(1.004,), (1.004,), (1.014,)], "x double")
+    assert df.agg(half_up_mean("x")).first()[0] == 1.01
+    for huge in (5e16, 1e300):
+        assert spark.createDataFrame([(huge,), (huge,)], "x double").agg(half_up_mean("x")).first()[0] == huge
+
+
 def test_half_up_mean(spark):
     df = spark.createDataFrame([(1.0,), (1.01,)], "x double")
     assert df.agg(half_up_mean("x")).first()[0] == 1.01

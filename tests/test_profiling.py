@@ -142,3 +142,10 @@ def test_correlations_merge_across_partitions(spark):
                 continue
             want = 1.0 if i == j else np.corrcoef(arr[ok, i], arr[ok, j])[0, 1]
             assert abs(got[(x, y)] - want) < 1e-9, (x, y)
+
+
+def test_quartiles_with_many_nans_over_several_partitions(spark):
+    values = [float(k) for k in range(1100)] + [float("nan")] * 900
+    df = spark.createDataFrame([(v,) for v in values], "x double").repartition(4)
+    row = profiling.column_summary(df, ["x"]).first()
+    assert abs(row.p25 - 499) <= 20 and abs(row.p50 - 999) <= 20 and row.p75 != row.p75

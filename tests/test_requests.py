@@ -54,6 +54,8 @@ def test_accepted(spark, body):
     ("{" + BASE.replace('"passenger_count": 2', '"passenger_count": null') + "}", ["passenger_count"]),
     ("{}", ["passenger_count", "trip_distance", "RatecodeID", "fare_amount", "pickup_hour"]),
     ("", ["not_object"]), ("{", ["not_object"]), ("null", ["not_object"]), ("[]", ["not_object"]),
+    ('{"passenger_count": 1} trailing', ["not_object"]), ('{"a": 1}{}', ["not_object"]),
+    ('{"a": 1}]', ["not_object"]), ('{"a": 1}}', ["not_object"]), ("{'passenger_count': 1}", ["not_object"]),
     ("hello", ["not_object"]), ('{"passenger_count": 1, "trip', ["not_object"]),
 ])
 def test_rejected_with_reasons(spark, body, reasons):

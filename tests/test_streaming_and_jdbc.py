@@ -58,6 +58,16 @@ def test_validation_stream_equals_batch_across_restarts(spark, tmp_path):
     assert streamed == batch and len(streamed) == 15
 
 
+def test_no_request_is_lost_when_a_time_slice_has_many_files(spark, tmp_path):
+    waves = _requests(spark)
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "q"), str(tmp_path / "ck")
+    for wave in reversed(waves):  # later deliveries first: order of arrival must not matter
+        wave.repartition(16).write.mode("append").parquet(src)
+        start_request_validation(spark, src, out, ckpt, files_per_batch=5).awaitTermination()
+    got = [r[0] for r in rows(spark.read.parquet(out).select("request_id"))]
+    assert len(got) == len(set(got)) == 15
+
+
 def test_scoring_stream_logs_each_request_once(spark, tmp_path, small_dir):
     silver = exact_silver(spark, small_dir)
     model_path = str(tmp_path / "model")
@@ -71,7 +81,7 @@ def test_scoring_stream_logs_each_request_once(spark, tmp_path, small_dir):
     log = spark.read.parquet(str(tmp_path / "log"))
     ids = [r[0] for r in rows(log.select("request_id"))]
     assert len(ids) == len(set(ids)) == 45
-    assert log.select("id").distinct().count() == 45
+    assert sorted(r[0] for r in rows(log.select("id"))) == list(range(1, 46))
     assert rows(log.where(F.col("trip_duration") != F.round("predicted_duration", 2))) == []
 
 
