@@ -120,8 +120,8 @@ def _links_between(docs: DataFrame, signed: DataFrame, classes: DataFrame) -> Da
               .select("id", "typical", F.col("best.lead").alias("family")))
     family = reliable_checkpoint(family)
     sets = reliable_checkpoint(
-        docs.join(family, F.col("doc_id") == F.col("id")).select("id", "family", "text")
-        .mapInArrow(_token_sets, "id long, family long, tokens array<long>").dropDuplicates(["id"]))
+        docs.join(family, F.col("doc_id") == F.col("id")).select("id", "family", "text").dropDuplicates(["id"])
+        .mapInArrow(_token_sets, "id long, family long, tokens array<long>"))
     # Groups: members linked to one of their family's most typical texts, or through it.
     heads = (family.groupBy("family", F.pmod(F.xxhash64("id"), F.lit(LEADERS)))
              .agg(F.max(F.struct("typical", "id")).alias("head")).select(F.col("head.id").alias("id")))
