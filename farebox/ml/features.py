@@ -21,13 +21,15 @@ FEATURES = "features"
 
 
 def model_rows(silver: DataFrame, numeric: list[str] = NUMERIC_INPUTS,
-               categorical: str | None = CATEGORICAL_INPUT, label: str = LABEL) -> DataFrame:
+               categorical: str | None = CATEGORICAL_INPUT, label: str = LABEL,
+               also: tuple[str, ...] = ()) -> DataFrame:
     """Labelled rows with a value (no null, no NaN) in every numeric input.
 
     Only declared inputs present in ``silver`` are used; the rate code may be null.
+    ``also`` names further columns to carry along, whatever they hold.
     """
     numeric = [c for c in numeric if c in silver.columns]
-    keep = [c for c in MODEL_INPUTS if c in numeric or c == categorical] + [label]
+    keep = [c for c in MODEL_INPUTS if c in numeric or c == categorical] + [label, *also]
     cond = F.col(label).isNotNull()
     for c in numeric:
         cond = cond & has_value(silver, c)

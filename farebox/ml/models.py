@@ -6,14 +6,19 @@ import time
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.operators.cleaning import has_value
 from farebox.ml.features import FEATURES, preprocessing_stages
 from farebox.schemas import CATEGORICAL_INPUT, LABEL, NUMERIC_INPUTS
 
 PREDICTION = "prediction"
+PRETRIP_NUMBERS = ["trip_distance", "passenger_count", "pickup_hour", "pickup_day_of_week"]
+PRETRIP_ZONES = ["PULocationID", "DOLocationID"]
+PRETRIP_INPUTS = [*PRETRIP_NUMBERS, *PRETRIP_ZONES]
 
 
 def random_forest(label: str = LABEL, seed: int = 42, num_trees: int = 100,
@@ -50,6 +55,29 @@ def elastic_net(label: str = LABEL) -> LinearRegression:
         regParam=0.1, elasticNetParam=0.5, standardization=False)
 
 
+def pretrip_rows(silver: DataFrame) -> DataFrame:
+    """Labelled rows with a value in every input that is known before a ride."""
+    rows = silver.where(F.col(LABEL).isNotNull())
+    for name in PRETRIP_INPUTS:
+        rows = rows.where(has_value(silver, name))
+    return rows.select(*PRETRIP_INPUTS, LABEL)
+
+
+def pretrip_model(trees: int = 40, max_depth: int = 10, zones: int = 265, seed: int = 42) -> Pipeline:
+    """Forest over distance, passengers, hour, weekday and both zones.
+
+    Zones are categories: each split picks a set of them. Zones unseen in
+    training share one further category.
+    """
+    codes = [f"{z}_code" for z in PRETRIP_ZONES]
+    return Pipeline(stages=[
+        StringIndexer(inputCols=PRETRIP_ZONES, outputCols=codes, handleInvalid="keep"),
+        VectorAssembler(inputCols=[*PRETRIP_NUMBERS, *codes], outputCol=FEATURES),
+        RandomForestRegressor(featuresCol=FEATURES, labelCol=LABEL, predictionCol=PREDICTION, numTrees=trees,
+                              maxDepth=max_depth, minInstancesPerNode=5, maxBins=zones + 1,
+                              featureSubsetStrategy="0.7", seed=seed, cacheNodeIds=True)])
+
+
 def candidates(label: str = LABEL) -> dict[str, object]:
     """The compared models, in tie-break order."""
     return {
@@ -68,6 +96,13 @@ def fit_pipeline(train: DataFrame, estimator, numeric: list[str] = NUMERIC_INPUT
     return model, time.perf_counter() - start
 
 
+def fit_regressor(features: PipelineModel, train: DataFrame, estimator) -> tuple[PipelineModel, float]:
+    """Fit one regressor behind already fitted preprocessing; returns the whole model and fit seconds."""
+    start = time.perf_counter()
+    fitted = estimator.fit(features.transform(train))
+    return PipelineModel(stages=[*features.stages, fitted]), time.perf_counter() - start
+
+
 def regression_metrics(scored: DataFrame, label: str = LABEL,
                        prediction: str = PREDICTION) -> DataFrame:
     """One row: rows, RMSE, MAE and R^2 = 1 - SSE/SST, all from one aggregate."""

@@ -77,6 +77,37 @@ def zone_duration_report(silver: DataFrame, zone: str = "PULocationID") -> DataF
             .orderBy(F.desc("total_trips"), F.asc_nulls_last("pickup_zone")))
 
 
+def prediction_log_hourly(log: DataFrame) -> DataFrame:
+    """Predictions, mean predicted duration and distinct users per model version and hour.
+
+    The distinct count runs as a two-level aggregate, each pre-aggregated per
+    partition, so a busy account's rows collapse before any shuffle.
+    """
+    return log.groupBy("model_version", "pickup_hour").agg(
+        F.count(F.lit(1)).alias("predictions"), F.avg("predicted_duration").alias("avg_predicted"),
+        F.count_distinct("username").alias("users"))
+
+
+def live_accuracy(requests: DataFrame, predictions: DataFrame, rides: DataFrame,
+                  max_duration: float = 120.0) -> DataFrame:
+    """Per UTC date of receipt: predictions, rides that followed, and the prediction error over them.
+
+    A ride counts when both times are known and it took between 0 and ``max_duration`` minutes.
+    """
+    minutes = F.round((F.unix_seconds("dropped_off_at") - F.unix_seconds("picked_up_at")) / 60, 2)
+    taken = rides.select("request_id", minutes.alias("actual")).where(
+        (F.col("actual") > 0) & (F.col("actual") < max_duration))
+    days = F.floor(F.unix_seconds("received_at") / 86_400).cast("int")
+    joined = (requests.select("request_id", F.date_from_unix_date(days).alias("request_date"))
+              .join(predictions.select("request_id", "predicted_duration"), "request_id")
+              .join(taken, "request_id", "left")
+              .withColumn("error", F.col("predicted_duration") - F.col("actual")))
+    return joined.groupBy("request_date").agg(
+        F.count(F.lit(1)).alias("predictions"), F.count("actual").alias("rides"),
+        F.avg("actual").alias("avg_actual"), F.avg(F.abs("error")).alias("mae"),
+        F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"), F.avg("error").alias("bias"))
+
+
 def prediction_drift(log: DataFrame, silver: DataFrame) -> DataFrame:
     """Mean logged prediction against mean clean-trip duration, per model version and hour.
 
@@ -93,3 +124,10 @@ def prediction_drift(log: DataFrame, silver: DataFrame) -> DataFrame:
     return joined.select(
         "model_version", "pickup_hour", "predictions", "avg_predicted", "trips", "avg_observed",
         (F.col("avg_predicted") - F.col("avg_observed")).alias("difference"))
+
+
+def daily_trip_summary(silver: DataFrame) -> DataFrame:
+    """Trips, minutes and fares per pickup date (wall clock), hour and payment type."""
+    return silver.groupBy(F.to_date("tpep_pickup_datetime").alias("pickup_date"), "pickup_hour", "payment_type").agg(
+        F.count(F.lit(1)).alias("total_trips"), F.sum(LABEL).alias("total_minutes"),
+        F.sum("fare_amount").alias("total_fare"))

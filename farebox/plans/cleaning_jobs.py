@@ -9,15 +9,17 @@ DuckDB numbers Sunday 0 and Spark 1, so its weekdays are shifted by one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farebox.functions.trip import with_calendar_features, with_trip_duration
 from farebox.operators.cleaning import (
     complete_rows, lenient_trips, negative_trips, valid_trips)
 from farebox.operators.quantiles import duration_fences
-from farebox.plans.silver import replace_table, silver_trips
+from farebox.plans.silver import read_table, replace_table, silver_trips
 from farebox.schemas import BRONZE_SCHEMA, SILVER_COLUMNS
 from farebox.session import table_path, work_dir
 from farebox.operators.sampling import sample_rows
+from farebox.sources.landing import land_trip_files, read_landed_trips
 from farebox.sources.bronze import read_bronze, read_files_schema, schema_report
 
 # Raw trips with duration (whole seconds, floored, / 60, rounded to 2 places).
@@ -159,6 +161,18 @@ def silver_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
                          work_dir(spark, tables_dir, "silver_exact"))
 
 
+def stored_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored exact silver table of a folder, stored first if there is none."""
+    found = read_table(spark, work_dir(spark, tables_dir, "silver_exact"))
+    return silver_exact(spark, tables_dir) if found is None else found
+
+
+def stored_or_lazy_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored exact silver table where there is one, else the same rows as a lazy plan."""
+    found = read_table(spark, work_dir(spark, tables_dir, "silver_exact"))
+    return exact_silver(spark, tables_dir) if found is None else found
+
+
 def exact_duration_fences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact duration quartiles of rule-passing trips and the fences cleaning uses."""
     timed = valid_trips(with_trip_duration(bronze(spark, tables_dir)))
@@ -202,3 +216,15 @@ def bronze_schema_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw trip files checked against the declared 20-column schema, column by column."""
     found = read_files_schema(spark, table_path(tables_dir, "trip_records"))
     return schema_report(found, spark=spark)
+
+
+BRONZE_LANDING_SQL = """
+SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, count(*) AS trips FROM trip_records GROUP BY 1
+"""
+
+
+def bronze_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the delivered trip files, each once, and count the stored trips per pickup date."""
+    root = work_dir(spark, tables_dir, "bronze")
+    land_trip_files(spark, table_path(tables_dir, "trip_records"), root)
+    return read_landed_trips(spark, root).groupBy("pickup_date").agg(F.count(F.lit(1)).alias("trips"))

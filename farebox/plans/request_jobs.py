@@ -13,9 +13,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.operators import reports
 from farebox.operators import requests as rq
 from farebox.plans.daily_jobs import saved_model
-from farebox.schemas import OPTIONAL_FIELDS, REQUEST_FIELDS
+from farebox.schemas import OPTIONAL_FIELDS, PREDICTION_LOG_SCHEMA, REQUEST_FIELDS
 from farebox.session import reliable_checkpoint, table_path, work_dir
 from farebox.sources.requests import append_predictions, read_prediction_log, read_requests
 from farebox.sources.tables import write_once
@@ -162,18 +163,29 @@ def prediction_response(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rq.caller_response(score_requests(spark, tables_dir))
 
 
-def prediction_log_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predictions, mean predicted duration and distinct users per model version and hour.
+def prediction_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole prediction log: the given table and what scoring runs appended to it."""
+    return read_prediction_log(spark, table_path(tables_dir, "eta_predictions"),
+                               work_dir(spark, tables_dir, "prediction_log", "run=*"))
 
-    The distinct count runs as a two-level aggregate (version, hour, user) then
-    (version, hour), each pre-aggregated per partition, so a busy account's
-    rows collapse before any shuffle.
-    """
-    log = spark.read.parquet(table_path(tables_dir, "eta_predictions"))
-    return (log.groupBy("model_version", "pickup_hour")
-            .agg(F.count(F.lit(1)).alias("predictions"),
-                 F.avg("predicted_duration").alias("avg_predicted"),
-                 F.count_distinct("username").alias("users")))
+
+def prediction_log_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score the requests, log those not logged yet, and return the whole log."""
+    score_requests(spark, tables_dir)
+    return prediction_log(spark, tables_dir).select(*PREDICTION_LOG_SCHEMA.names)
+
+
+def live_prediction_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted durations of accepted requests against the rides that followed, per day."""
+    return reports.live_accuracy(
+        accepted_requests(spark, tables_dir), score_requests(spark, tables_dir),
+        spark.read.parquet(table_path(tables_dir, "completed_trips")))
+
+
+def prediction_log_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The given prediction log per model version and hour; ``reports.prediction_log_hourly``
+    gives the same for ``prediction_log``, which includes appended predictions."""
+    return reports.prediction_log_hourly(spark.read.parquet(table_path(tables_dir, "eta_predictions")))
 
 
 REQUEST_DELIVERY_DELAY_SQL = """

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.schemas import PREDICTION_LOG_SCHEMA, REQUEST_SCHEMA
+from farebox.session import reliable_checkpoint
 from farebox.sources.tables import is_committed, path_exists, write_once
 
 
@@ -39,11 +40,15 @@ def read_prediction_log(spark: SparkSession, *paths: str) -> DataFrame:
 def append_predictions(predictions: DataFrame, log: DataFrame, target: str) -> bool:
     """Add predictions to the log as the folder ``target``, with ids above the log's largest.
 
-    Ids continue the log's largest without gaps, with no global ordering step. The folder is
-    written once; returns False when an earlier attempt already committed it.
+    Requests that the log already holds are left out. Ids continue the log's largest without
+    gaps, with no global ordering step. The folder is written once; returns False when an
+    earlier attempt already committed it.
     """
     if is_committed(predictions.sparkSession, target):
         return False
+    if "request_id" in log.columns:
+        logged = log.where("request_id IS NOT NULL").select("request_id")
+        predictions = reliable_checkpoint(predictions.join(logged, "request_id", "left_anti"))
     top = log.agg(F.coalesce(F.max("id"), F.lit(0)).alias("top")).first()["top"]
     return write_once(log_rows(predictions, top), target)
 
