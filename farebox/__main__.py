@@ -19,7 +19,7 @@ import importlib
 JOB_MODULES = [
     "farebox.plans.cleaning_jobs", "farebox.plans.report_jobs", "farebox.plans.profile_jobs",
     "farebox.plans.model_jobs", "farebox.plans.request_jobs", "farebox.plans.daily_jobs",
-    "farebox.plans.jdbc_jobs",
+    "farebox.plans.jdbc_jobs", "farebox.plans.audit_jobs",
 ]
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 import contextlib
 import io
 
-from farebox.plans import profile_jobs, report_jobs, request_jobs
+from farebox.operators import reports
+from farebox.plans import cleaning_jobs, profile_jobs, report_jobs, request_jobs
 
 
 def _plan(df) -> str:
@@ -16,7 +17,7 @@ def _plan(df) -> str:
 
 
 def test_rules_reach_the_parquet_scan(spark, small_dir):
-    plan = _plan(report_jobs.hourly_duration_report(spark, small_dir))
+    plan = _plan(reports.hourly_duration_report(cleaning_jobs.exact_silver(spark, small_dir)))
     for pushed in ("GreaterThan(trip_distance,0.1)", "LessThan(trip_distance,100.0)",
                    "GreaterThanOrEqual(passenger_count,1)", "GreaterThan(fare_amount,0.0)",
                    "LessThan(total_amount,500.0)"):
@@ -25,6 +26,13 @@ def test_rules_reach_the_parquet_scan(spark, small_dir):
     assert "payment_type" not in read and "store_and_fwd_flag" not in read
 
 
+def test_reports_scan_only_the_stored_silver(spark, small_dir):
+    cleaning_jobs.stored_silver(spark, small_dir)
+    plan = _plan(report_jobs.hourly_duration_report(spark, small_dir))
+    places = [line for line in plan.split("\n") if line.startswith("Location")]
+    assert len(places) == 1 and "silver_exact" in places[0] and "trip_records" not in plan
+
+
 def test_hourly_report_has_no_window_and_no_join(spark, small_dir):
     plan = _plan(report_jobs.hourly_duration_report(spark, small_dir))
     assert "Window" not in plan and "Join" not in plan
