@@ -21,10 +21,11 @@ typical texts, and with each other only where their rare tokens agree.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm.graph import connected_components
@@ -34,6 +35,7 @@ from farebox.session import reliable_checkpoint
 SKETCH = 64
 MIN_SHARED = 21
 LEADERS = 8
+FILTERED_SCAN = "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold"
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,6 +59,20 @@ def _token_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["id", "family", "tokens"])
 
 
+@contextmanager
+def _filtered_scans(spark: SparkSession) -> Iterator[None]:
+    """Let Spark filter scans of any size by a Bloom filter of the join's other side.
+
+    The filter has a fixed largest size, so it never grows with the data.
+    """
+    before = spark.conf.get(FILTERED_SCAN)
+    spark.conf.set(FILTERED_SCAN, "0")
+    try:
+        yield
+    finally:
+        spark.conf.set(FILTERED_SCAN, before)
+
+
 def _min_shared(size: Column) -> Column:
     """Sketch tokens that a text of ``size`` tokens shares with any text it links to."""
     return F.when(size * 4 <= 3 * SKETCH, F.ceil(size * 0.75)).otherwise(F.lit(MIN_SHARED))
@@ -104,12 +120,14 @@ def _links_between(docs: DataFrame, signed: DataFrame, classes: DataFrame) -> Da
               .agg(F.sort_array(F.collect_list(F.struct("texts", "token"))).alias("common"))
               .withColumn("alone", F.least("size", F.lit(SKETCH)) - F.size("common"))
               .withColumn("looked_up", F.least("size", F.lit(SKETCH)) - _min_shared(F.col("size")) + 1
-                          - F.col("alone"))
-              .where("looked_up > 0"))
+                          - F.col("alone")))
+    # Texts without a token to look up link with none; they are stored as plain ids, for the filter below.
+    ranked = ranked.withColumn("common", F.expr("if(looked_up > 0, common, null)"))
     ranked = reliable_checkpoint(ranked.select(
-        "id", "size", F.expr("transform(common, c -> c.token)").alias("sketch"),
+        "id", "size", "looked_up", F.expr("transform(common, c -> c.token)").alias("sketch"),
         F.expr("transform(slice(common, 1, int(looked_up)), c -> c.token)").alias("keys"),
         F.expr("aggregate(common, 0D, (s, c) -> s + ln(c.texts)) / least(size, %d)" % SKETCH).alias("typical")))
+    ranked = ranked.where("looked_up > 0")
 
     # Families: a text goes with the typical text that leads most of its tokens.
     keys = ranked.select("id", "typical", F.explode("keys").alias("token"))
@@ -119,9 +137,12 @@ def _links_between(docs: DataFrame, signed: DataFrame, classes: DataFrame) -> Da
               .agg(F.max(F.struct("led", "lead")).alias("best"))
               .select("id", "typical", F.col("best.lead").alias("family")))
     family = reliable_checkpoint(family)
-    sets = reliable_checkpoint(
-        docs.join(family, F.col("doc_id") == F.col("id")).select("id", "family", "text").dropDuplicates(["id"])
-        .mapInArrow(_token_sets, "id long, family long, tokens array<long>"))
+    with _filtered_scans(docs.sparkSession):
+        # The condition on ``looked_up`` keeps most other texts out of the shuffle.
+        sets = reliable_checkpoint(
+            docs.join(ranked.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+            .join(family, F.col("doc_id") == F.col("id")).select("id", "family", "text").dropDuplicates(["id"])
+            .mapInArrow(_token_sets, "id long, family long, tokens array<long>"))
     # Groups: members linked to one of their family's most typical texts, or through it.
     heads = (family.groupBy("family", F.pmod(F.xxhash64("id"), F.lit(LEADERS)))
              .agg(F.max(F.struct("typical", "id")).alias("head")).select(F.col("head.id").alias("id")))
@@ -137,8 +158,10 @@ def _links_between(docs: DataFrame, signed: DataFrame, classes: DataFrame) -> Da
         ranked.join(groups, F.col("id") == F.col("node"), "left")
         .select("id", "size", "sketch", "keys", F.coalesce("component", "id").alias("group")))
     opened = reliable_checkpoint(_opened(texts, sets))
-    mine = sets.select(F.col("id").alias("a"), "tokens")
-    theirs = sets.select(F.col("id").alias("b"), F.col("tokens").alias("tokens_b"))
+    ends = opened.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    needed = reliable_checkpoint(sets.join(ends, "id", "left_semi").select("id", "tokens"))
+    mine = needed.select(F.col("id").alias("a"), "tokens")
+    theirs = needed.select(F.col("id").alias("b"), F.col("tokens").alias("tokens_b"))
     return led.unionAll(_linked(opened.join(mine, "a").join(theirs, "b")))
 
 
