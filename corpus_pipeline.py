@@ -13,7 +13,7 @@ from farebox.llm.curve_packing import pack_along_curve
 from farebox.llm.decision_list import judge_quality
 from farebox.llm.group_join import near_duplicate_classes
 from farebox.llm.queries import toxic_documents
-from farebox.llm.spaced_seeds import find_benchmark
+from farebox.llm.spaced_seeds import find_benchmark, telling_items
 from farebox.llm.tokens import tokenizer_path
 from farebox.session import reliable_checkpoint, table_path
 
@@ -41,8 +41,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without passages of the benchmark."""
-    return _without(docs, find_benchmark(docs, spark.read.parquet(table_path(tables_dir, "benchmark"))))
+    """Documents without passages of the benchmark; its shortest items are no sign of a leak."""
+    items = telling_items(spark.read.parquet(table_path(tables_dir, "benchmark")))
+    return _without(docs, find_benchmark(docs, items))
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

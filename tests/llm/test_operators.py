@@ -6,14 +6,18 @@ import os
 import re
 import zlib
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from farebox.llm import (
     chat_examples, classifier_chain, curve_packing, decision_list, group_join, html_tree, huffman, rule_ensemble,
     spaced_seeds, text_statistics, url_trees)
 from farebox.llm.tokens import tokenizer_path
+from farebox.llm.words import word_slices
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 # Made-up words; texts are built from them so that copies and near copies are known.
@@ -149,6 +153,39 @@ def test_benchmark_is_found_despite_changed_words(spark, docs, no_docs):
     assert spaced_seeds.find_benchmark(texts, items.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("size", range(8, 21))
+def test_every_allowed_change_of_a_benchmark_item_is_found(size):
+    item = [f"q{k}" for k in range(size)]
+    texts = [" ".join(["x", *("other" if k in changed else w for k, w in enumerate(item)), "y"])
+             for changed in combinations(range(size), size // 5)]
+    index = spaced_seeds.SeedIndex(pa.array([" ".join(item)]), np.array([1]))
+    found = {words.first + row for words in word_slices(pa.array(texts)) for row, _ in index.search(words)}
+    assert found == set(range(len(texts)))
+
+
+def test_benchmark_passage_cut_off_by_the_edge_of_a_text(spark):
+    item = [f"q{k}" for k in range(40)]
+    rows = [(1, item[-16:] + ["and", "more"]), (2, ["some", "words"] + item[:16]), (3, item[10:20] + ["x"] + item[21:27]),
+            (4, item[-15:] + ["and", "more"]), (5, ["some", "words"] + item[:15])]
+    texts = spark.createDataFrame([(i, " ".join(words)) for i, words in rows], "doc_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    got = {tuple(r) for r in spaced_seeds.find_benchmark(texts, items).collect()}
+    assert got == {(1, 7, 0, 16, 16), (2, 7, 2, 16, 16), (3, 7, 0, 17, 16)}
+
+
+def test_short_benchmark_items_are_reported_but_drop_nothing(spark, tmp_path):
+    long = " ".join(f"q{k}" for k in range(8))
+    texts = spark.createDataFrame([(1, "is it Too  short or too short"), (2, "too shorty"), (3, "too"), (4, "short"),
+                                   (5, f"a {long}"), (6, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "too short"), (2, "TOO short"), (3, "short"), (4, long), (5, None), (6, " ")],
+                                  "item_id long, text string")
+    got = {tuple(r) for r in spaced_seeds.find_benchmark(texts, items).collect()}
+    assert got == {(1, 1, 2, 2, 2), (1, 2, 2, 2, 2), (1, 3, 3, 1, 1), (4, 3, 0, 1, 1), (5, 4, 1, 8, 8)}
+    items.write.parquet(str(tmp_path / "benchmark.parquet"))
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, texts, str(tmp_path))
+    assert {r.doc_id for r in kept.collect()} == {1, 2, 3, 4, 6}
+
+
 def test_huffman_files_give_back_the_ids(spark, docs, no_docs, tmp_path):
     from tokenizers import Tokenizer
     path = tokenizer_path("word_bpe_49k.json")
