@@ -80,7 +80,7 @@ def read_page(html: str) -> Page:
             _close(elements, open_at, ENDS[tag])
         names, marked = _names(found[3])
         elements.append(Element(tag, open_at[-1], names, marked))
-        if tag in RAW:
+        if tag in RAW and not (tag == "svg" and found[3].endswith("/")):  # of these only svg can close itself
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(html, at)
             at = end.end() if end else len(html)
         elif tag not in VOID and not found[3].endswith("/"):

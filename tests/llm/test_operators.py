@@ -281,5 +281,13 @@ def test_main_text_of_unseen_layouts(spark):
     assert got[2] == got[3] == "" and len(got) == 5
 
 
+@pytest.mark.parametrize("later", ["", '<svg><text>label</text></svg>'])
+def test_text_after_a_self_closed_svg_is_kept(later):
+    prose = "Sentence after sentence of the story goes on here. " * 6
+    page = f'<body><article><svg class="icon" width="9"/><p>{prose}</p><svg/>{later}<p>The end.</p></article></body>'
+    got = html_tree.main_text(page, html_tree.learn_potentials(html_tree.labelled_pages()))
+    assert got == f"{prose.strip()} The end."
+
+
 def test_tokenizer_files_are_named_by_the_environment():
     assert tokenizer_path("x") == os.path.join(os.environ["TOKENIZER_DIR"], "x")
