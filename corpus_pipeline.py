@@ -2,12 +2,16 @@
 
 Every stage takes the documents its predecessor kept and returns the ones it
 keeps, with the columns of ``documents``; the last returns packed pieces.
-Stages drop rows by ``doc_id``, which names a document.
+A ``doc_id`` names a document. Where it is null, or rows with different texts
+share it, id and text together name the document, so that none is kept or
+dropped for another; labels of such an id are not used, as they could mean
+any of its texts.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farebox.llm.curve_packing import pack_along_curve
 from farebox.llm.decision_list import judge_quality
@@ -18,32 +22,59 @@ from farebox.llm.tokens import tokenizer_path
 from farebox.session import reliable_checkpoint, table_path
 
 
+GIVEN_ID = "_given_id"
+
+
+def _with_own_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``doc_id`` that is never null nor shared by different texts; the given one is ``GIVEN_ID``."""
+    text_key = F.xxhash64("text", F.col("text").isNull())
+    shared = reliable_checkpoint(
+        docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min(text_key).alias("a"), F.max(text_key).alias("b"))
+        .where("a <> b").select(F.col("doc_id").alias("shared_id")))
+    # New ids lie above 2**62, so that given ones stay the smallest.
+    own = F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.col("text").isNull()), 2) + F.lit(1 << 62)
+    docs = docs.withColumn(GIVEN_ID, F.col("doc_id"))
+    if shared.isEmpty():
+        return docs.withColumn("doc_id", F.coalesce("doc_id", own))
+    return docs.join(shared, F.col("doc_id") == F.col("shared_id"), "left").withColumn(
+        "doc_id", F.when(F.col("doc_id").isNull() | F.col("shared_id").isNotNull(), own).otherwise(F.col("doc_id"))
+    ).drop("shared_id")
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti")
+
+
+def _with_given_ids(docs: DataFrame, columns: list[str]) -> DataFrame:
+    return docs.withColumn("doc_id", F.col(GIVEN_ID)).select(columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity classifiers do not reject."""
     labels = spark.read.parquet(table_path(tables_dir, "labels"))
-    return _without(docs, toxic_documents(docs, labels).where("toxic"))
+    own = _with_own_ids(docs)
+    return _with_given_ids(_without(own, toxic_documents(own, labels).where("toxic")), docs.columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the base test and every learned quality rule."""
     labels = spark.read.parquet(table_path(tables_dir, "labels"))
-    return _without(docs, judge_quality(docs, labels).where("NOT kept"))
+    own = _with_own_ids(docs)
+    return _with_given_ids(_without(own, judge_quality(own, labels).where("NOT kept")), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of each class of near-duplicate documents, the one with the smallest id."""
-    copies = near_duplicate_classes(docs).where("component_id <> doc_id")
-    return _without(docs, copies).dropDuplicates(["doc_id"])
+    own = _with_own_ids(docs)
+    copies = near_duplicate_classes(own).where("component_id <> doc_id")
+    return _with_given_ids(_without(own, copies).dropDuplicates(["doc_id"]), docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without passages of the benchmark; its shortest items are no sign of a leak."""
     items = telling_items(spark.read.parquet(table_path(tables_dir, "benchmark")))
-    return _without(docs, find_benchmark(docs, items))
+    own = _with_own_ids(docs)
+    return _with_given_ids(_without(own, find_benchmark(own, items)), docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

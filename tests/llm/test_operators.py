@@ -186,6 +186,21 @@ def test_short_benchmark_items_are_reported_but_drop_nothing(spark, tmp_path):
     assert {r.doc_id for r in kept.collect()} == {1, 2, 3, 4, 6}
 
 
+def test_pipeline_stages_tell_null_and_shared_ids_apart(spark, tmp_path):
+    # Made-up texts: none is like another, but for the named copies.
+    a, b, c, d, leak = (" ".join(f"{name}{k}" for k in range(40)) for name in ("a", "b", "c", "d", "leak"))
+    rows = [(None, a), (None, b), (None, leak), (1, c), (1, d), (1, leak), (2, a), (3, b + " more"), (4, "own"), (4, "own"),
+            (5, None), (5, "")]
+    texts = spark.createDataFrame(rows, "doc_id int, text string")
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, texts, str(tmp_path))
+    assert clean.columns == texts.columns
+    assert Counter(map(tuple, clean.collect())) == Counter(r for r in rows if r[1] != leak)
+    single = corpus_pipeline.drop_near_duplicates(spark, clean, str(tmp_path))
+    assert Counter(map(tuple, single.collect())) == Counter(
+        [(1, c), (1, d), (2, a), (3, b + " more"), (4, "own"), (5, None), (5, "")])
+
+
 def test_huffman_files_give_back_the_ids(spark, docs, no_docs, tmp_path):
     from tokenizers import Tokenizer
     path = tokenizer_path("word_bpe_49k.json")
