@@ -21,6 +21,7 @@ from farebox.session import table_path, work_dir
 from farebox.operators.sampling import sample_rows
 from farebox.sources.landing import land_trip_files, read_landed_trips
 from farebox.sources.bronze import read_bronze, read_files_schema, schema_report
+from farebox.sources.tables import files_key
 
 # Raw trips with duration (whole seconds, floored, / 60, rounded to 2 places).
 TIMED_TRIPS_SQL = """
@@ -154,22 +155,27 @@ def exact_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver_trips(bronze(spark, tables_dir), exact=True)
 
 
+def _silver_root(spark: SparkSession, tables_dir: str) -> str:
+    """Where the exact silver of the present trip files is stored; changed files have another place."""
+    return work_dir(spark, tables_dir, "silver_exact", f"files={files_key(spark, table_path(tables_dir, 'trip_records'))}")
+
+
 def silver_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact silver written as a table (replacing the previous one), read back and
     checked by count."""
-    return replace_table(spark, exact_silver(spark, tables_dir),
-                         work_dir(spark, tables_dir, "silver_exact"))
+    root = _silver_root(spark, tables_dir)  # named before the trips are read, so later files never count as included
+    return replace_table(spark, exact_silver(spark, tables_dir), root)
 
 
 def stored_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored exact silver table of a folder, stored first if there is none."""
-    found = read_table(spark, work_dir(spark, tables_dir, "silver_exact"))
+    """The stored exact silver table of a folder, stored first if there is none of its present trip files."""
+    found = read_table(spark, _silver_root(spark, tables_dir))
     return silver_exact(spark, tables_dir) if found is None else found
 
 
 def stored_or_lazy_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored exact silver table where there is one, else the same rows as a lazy plan."""
-    found = read_table(spark, work_dir(spark, tables_dir, "silver_exact"))
+    """The stored exact silver table where there is one of the present trip files, else the same rows as a lazy plan."""
+    found = read_table(spark, _silver_root(spark, tables_dir))
     return exact_silver(spark, tables_dir) if found is None else found
 
 

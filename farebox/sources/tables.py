@@ -74,6 +74,15 @@ def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [str(st.getPath().toString()) for st in statuses] if statuses else []
 
 
+def files_key(spark: SparkSession, path: str) -> str:
+    """A short name for the data files under ``path`` as they are now; another file, size or
+    time gives another name. Only the listing is read."""
+    listed = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
+    count, *sums = listed.agg(F.count(F.lit(1)), *(
+        F.bit_xor(F.xxhash64(F.lit(k), "path", "length", "modificationTime")) for k in range(2))).first()
+    return "-".join([str(count), *(f"{(x or 0) % 2**64:016x}" for x in sums)])
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` (a file, folder or glob) names something that exists."""
     return bool(list_paths(spark, path))

@@ -95,3 +95,15 @@ def test_row_level_cleaning_matches_sql(spark, small_dir, job, sql):
     got = Counter(norm(r) for r in rows(job(spark, small_dir)))
     want = Counter(norm(r) for r in duck(small_dir).sql(sql).fetchall())
     assert got == want
+
+
+def test_stored_silver_follows_added_trip_files(spark, small_dir, tmp_path):
+    trips = cleaning_jobs.bronze(spark, small_dir).limit(2000)
+    path = str(tmp_path / "trip_records.parquet")
+    trips.write.parquet(path)
+    once = cleaning_jobs.stored_silver(spark, str(tmp_path)).count()
+    assert "silver_exact" in cleaning_jobs.stored_or_lazy_silver(spark, str(tmp_path)).inputFiles()[0]
+    trips.write.mode("append").parquet(path)
+    assert once > 0
+    assert cleaning_jobs.stored_or_lazy_silver(spark, str(tmp_path)).count() == 2 * once
+    assert cleaning_jobs.stored_silver(spark, str(tmp_path)).count() == 2 * once
