@@ -9,7 +9,8 @@ least 80 % of its words; words cut off by the edge of a text count as changed.
 Items of fewer than ``LEAST_WORDS`` words must be there word for word.
 
 The corpus is read once per block of benchmark texts; a block is small
-enough to travel with each task, whatever the size of the benchmark.
+enough to travel with each task, whatever the size of the benchmark. Of
+several blocks, each one's matches are stored before the next is fetched.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ STRETCH = 20
 LEAST_WORDS = 8
 AGREEMENT = 0.8
 BLOCK_ITEMS = 20_000
+BLOCK_BYTES = 8 << 20
 TABLE_BITS = 22
 FOUND_SCHEMA = "doc_id long, item_id long, first_word long, n_words long, n_equal long"
 
@@ -138,10 +140,12 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                                                  F.lower("text").alias("text"))
                                 .where("text IS NOT NULL"))
     found = spark.createDataFrame([], FOUND_SCHEMA)
-    blocks = -(-items.count() // BLOCK_ITEMS)
+    count, size = items.agg(F.count("text"), F.coalesce(F.sum(F.octet_length("text").cast("long")), F.lit(0))).first()
+    blocks = max(-(-count // BLOCK_ITEMS), -(-size // BLOCK_BYTES))
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        found = found.unionAll(docs.mapInArrow(_searcher(rows), FOUND_SCHEMA))
+        matches = docs.mapInArrow(_searcher(rows), FOUND_SCHEMA)
+        found = found.unionAll(matches if blocks == 1 else reliable_checkpoint(matches))
     return found
 
 

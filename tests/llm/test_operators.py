@@ -186,6 +186,18 @@ def test_short_benchmark_items_are_reported_but_drop_nothing(spark, tmp_path):
     assert {r.doc_id for r in kept.collect()} == {1, 2, 3, 4, 6}
 
 
+def test_long_benchmark_is_searched_in_blocks_of_bytes(spark, monkeypatch):
+    texts = [(i, " ".join(f"t{i}_{k}" for k in range(100))) for i in range(12)]
+    fetched, searcher = [], spaced_seeds._searcher
+    monkeypatch.setattr(spaced_seeds, "BLOCK_BYTES", 2000, raising=False)
+    monkeypatch.setattr(spaced_seeds, "_searcher", lambda rows: fetched.append(rows.num_rows) or searcher(rows))
+    found = spaced_seeds.find_benchmark(spark.createDataFrame(texts, "doc_id long, text string"),
+                                        spark.createDataFrame(texts, "item_id long, text string"))
+    assert len(fetched) > 1 and sum(fetched) == 12 and max(fetched) < 12
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i in range(12)]
+    assert "MapInArrow" not in found._jdf.queryExecution().toString()
+
+
 def test_pipeline_stages_tell_null_and_shared_ids_apart(spark, tmp_path):
     # Made-up texts: none is like another, but for the named copies.
     a, b, c, d, leak = (" ".join(f"{name}{k}" for k in range(40)) for name in ("a", "b", "c", "d", "leak"))
