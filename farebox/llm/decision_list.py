@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.text_statistics import shares, text_statistics
+from farebox.llm.text_statistics import COUNTS, shares, text_statistics
 from farebox.session import reliable_checkpoint
 
 EDGES = 40
@@ -125,8 +125,10 @@ def first_rule(rules: list[Rule]) -> Column:
     return chosen
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id``, the counts of ``text_statistics``, ``base_failed``, ``kept`` and ``rule`` per row of ``docs``.
+def judge_quality(docs: DataFrame, labels: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per row of ``docs``: ``doc_id``, its counts, ``base_failed``, ``kept``, ``rule`` and the columns ``keep``.
+
+    The counts are those of ``text_statistics``; the ones the base test reads stand first.
 
     ``base_failed``: fewer than ten words, or over a fifth of them in repeated
     windows. ``rule`` is the position of the learned rule that rejects the text,
@@ -134,7 +136,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     1 or 0) that match a row of ``docs``; without any, only the base test holds.
     Null or empty texts fail it. Other columns are ignored.
     """
-    stats = reliable_checkpoint(text_statistics(docs))
+    stats = reliable_checkpoint(text_statistics(docs, keep))
     measures = shares(stats)
     marked = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     labelled = reliable_checkpoint(
@@ -143,8 +145,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
                 *(c.alias(s) for s, c in measures.items())))
     rules = learn_rules(labelled, list(measures))
     judged = stats.withColumns(measures).withColumns({"base_failed": _base_failed(), "rule": first_rule(rules)})
-    return judged.select("doc_id", *(c for c in stats.columns if c != "doc_id"), "base_failed",
-                         (~F.col("base_failed") & F.col("rule").isNull()).alias("kept"), "rule")
+    return judged.select("doc_id", *COUNTS[:5], "base_failed",
+                         (~F.col("base_failed") & F.col("rule").isNull()).alias("kept"), "rule", *COUNTS[5:], *keep)
 
 
 def _base_failed() -> Column:

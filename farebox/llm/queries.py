@@ -93,8 +93,9 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return toxic_documents(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "labels"))
 
 
-def toxic_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id``, ``p_low_quality``, ``p_toxic`` and ``toxic`` per row; labels name these two categories."""
+def toxic_documents(docs: DataFrame, labels: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, the columns ``keep``, ``p_low_quality``, ``p_toxic`` and ``toxic`` per row; labels name
+    these two categories."""
     marked = labels.select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
-    scores = classifier_chain.score_categories(docs, marked, ["low_quality", "toxic"])
+    scores = classifier_chain.score_categories(docs, marked, ["low_quality", "toxic"], keep)
     return scores.withColumn("toxic", F.col("p_toxic") >= TOXIC_FROM)

@@ -14,8 +14,8 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
           "n_distinct_words", "n_capitals", "n_bangs")
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the long columns ``COUNTS`` of every row's whole ``text``; null counts as empty.
+def text_statistics(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, the columns ``keep`` and the long columns ``COUNTS`` of every row's whole ``text``; null counts as empty.
 
     Words are runs of characters outside space and 0x09-0x0D. ``n_dup_lines``
     are lines with a word that equal an earlier line; ``n_repeat_words`` are the
@@ -25,14 +25,14 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     def without(characters: str):
         return F.length("body") - F.length(F.translate("body", characters, ""))
 
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("body"))
+    texts = docs.select("doc_id", *keep, F.coalesce("text", F.lit("")).alias("body"))
     words = texts.withColumns({
         "words": F.expr(r"filter(split(body, '[\\x20\\x09-\\x0D]+'), w -> w <> '')"),
         "lines": F.filter(F.split("body", "\n"), lambda line: F.translate(line, SPACE, "") != ""),
         "n_symbols": without(SYMBOLS), "n_capitals": without(CAPITALS), "n_bangs": without("!"),
         "word_chars": F.length(F.translate("body", SPACE, ""))})
     windows = words.select(
-        "doc_id", "n_symbols", "n_capitals", "n_bangs", "word_chars", F.size("words").alias("n_words"),
+        "doc_id", *keep, "n_symbols", "n_capitals", "n_bangs", "word_chars", F.size("words").alias("n_words"),
         F.size("lines").alias("n_lines"), F.size(F.array_distinct("lines")).alias("n_distinct_lines"),
         F.size(F.array_distinct("words")).alias("n_distinct_words"),
         F.expr(f"transform(slice(words, 1, greatest(size(words) - {WINDOW_WORDS - 1}, 0)), (w, i) -> xxhash64(w, "
@@ -48,7 +48,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "n_repeat_words": F.expr(
             f"aggregate(repeated, struct(0 AS n, -{WINDOW_WORDS} AS last), "
             f"(s, i) -> struct(s.n + least({WINDOW_WORDS}, i - s.last) AS n, i AS last), s -> s.n)")})
-    return counted.select("doc_id", *(F.col(c).cast("long").alias(c) for c in COUNTS))
+    return counted.select("doc_id", *keep, *(F.col(c).cast("long").alias(c) for c in COUNTS))
 
 
 def shares(stats: DataFrame) -> dict:

@@ -14,10 +14,11 @@ import pytest
 
 import corpus_pipeline
 from farebox.llm import (
-    chat_examples, classifier_chain, curve_packing, decision_list, group_join, html_tree, huffman, rule_ensemble,
+    chat_examples, classifier_chain, curve_packing, decision_list, group_join, html_tree, huffman, queries, rule_ensemble,
     spaced_seeds, text_statistics, url_trees)
 from farebox.llm.tokens import tokenizer_path
 from farebox.llm.words import word_slices
+from farebox.sources.tables import write_table_version
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 # Made-up words; texts are built from them so that copies and near copies are known.
@@ -318,3 +319,22 @@ def test_text_after_a_self_closed_svg_is_kept(later):
 
 def test_tokenizer_files_are_named_by_the_environment():
     assert tokenizer_path("x") == os.path.join(os.environ["TOKENIZER_DIR"], "x")
+
+
+def test_toxicity_is_scored_in_a_session_that_has_stored_a_table(spark, tmp_path):
+    texts, labels = _labelled(spark, 200)
+    write_table_version(texts, str(tmp_path / "texts"))  # observing a write changes the session for good
+    got = queries.toxic_documents(texts, labels, keep=("text",)).collect()
+    assert all(r.toxic == (r.doc_id % 7 == 0) and r.text for r in got) and len(got) == 200
+
+
+def test_pipeline_stages_drop_toxic_and_poor_texts_only(spark, tmp_path):
+    texts, labels = _labelled(spark)
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    texts = texts.withColumn("kept", texts.doc_id % 2).withColumn("words", texts.text)  # names the operators use too
+    polite = corpus_pipeline.drop_toxic(spark, texts, str(tmp_path))
+    assert polite.columns == texts.columns
+    assert {r.doc_id for r in polite.collect()} == {i for i in range(600) if i % 7}
+    good = corpus_pipeline.drop_low_quality(spark, texts, str(tmp_path))
+    assert good.columns == texts.columns
+    assert sorted(map(tuple, good.collect())) == sorted(tuple(r) for r in texts.collect() if r.doc_id % 5)
