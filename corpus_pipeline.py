@@ -22,18 +22,19 @@ from farebox.llm.tokens import tokenizer_path
 from farebox.session import reliable_checkpoint, table_path
 
 
-GIVEN_ID = "_given_id"
+DOCUMENT = "_document"
 
 
 def _with_own_ids(docs: DataFrame) -> DataFrame:
-    """``docs`` with a ``doc_id`` that is never null nor shared by different texts; the given one is ``GIVEN_ID``."""
+    """Per row of ``docs``: a ``doc_id`` that is never null nor shared by different texts, ``text``, and the
+    whole row as given in ``DOCUMENT``."""
     text_key = F.xxhash64("text", F.col("text").isNull())
     shared = reliable_checkpoint(
         docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min(text_key).alias("a"), F.max(text_key).alias("b"))
         .where("a <> b").select(F.col("doc_id").alias("shared_id")))
     # New ids lie above 2**62, so that given ones stay the smallest.
     own = F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.col("text").isNull()), 2) + F.lit(1 << 62)
-    docs = docs.withColumn(GIVEN_ID, F.col("doc_id"))
+    docs = docs.select("doc_id", "text", F.struct(*docs.columns).alias(DOCUMENT))
     if shared.isEmpty():
         return docs.withColumn("doc_id", F.coalesce("doc_id", own))
     return docs.join(shared, F.col("doc_id") == F.col("shared_id"), "left").withColumn(
@@ -42,39 +43,37 @@ def _with_own_ids(docs: DataFrame) -> DataFrame:
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti")
+    return docs.select("doc_id", DOCUMENT).join(rejected.select("doc_id"), "doc_id", "left_anti")
 
 
-def _with_given_ids(docs: DataFrame, columns: list[str]) -> DataFrame:
-    return docs.withColumn("doc_id", F.col(GIVEN_ID)).select(columns)
+def _as_given(docs: DataFrame) -> DataFrame:
+    return docs.select(f"{DOCUMENT}.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity classifiers do not reject."""
     labels = spark.read.parquet(table_path(tables_dir, "labels"))
-    own = _with_own_ids(docs)
-    return _with_given_ids(_without(own, toxic_documents(own, labels).where("toxic")), docs.columns)
+    return _as_given(toxic_documents(_with_own_ids(docs), labels, keep=(DOCUMENT,)).where("NOT toxic"))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the base test and every learned quality rule."""
     labels = spark.read.parquet(table_path(tables_dir, "labels"))
-    own = _with_own_ids(docs)
-    return _with_given_ids(_without(own, judge_quality(own, labels).where("NOT kept")), docs.columns)
+    return _as_given(judge_quality(_with_own_ids(docs), labels, keep=(DOCUMENT,)).where("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of each class of near-duplicate documents, the one with the smallest id."""
     own = _with_own_ids(docs)
     copies = near_duplicate_classes(own).where("component_id <> doc_id")
-    return _with_given_ids(_without(own, copies).dropDuplicates(["doc_id"]), docs.columns)
+    return _as_given(_without(own, copies).dropDuplicates(["doc_id"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without passages of the benchmark; its shortest items are no sign of a leak."""
     items = telling_items(spark.read.parquet(table_path(tables_dir, "benchmark")))
     own = _with_own_ids(docs)
-    return _with_given_ids(_without(own, find_benchmark(own, items)), docs.columns)
+    return _as_given(_without(own, find_benchmark(own, items)))
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
