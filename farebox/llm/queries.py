@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm import (
-    chat_examples, classifier_chain, curve_packing, decision_list, group_join, html_tree, huffman, rule_ensemble,
-    spaced_seeds, url_trees)
+    chat_examples, classifier_chain, curve_packing, decision_list, group_join, html_tree, huffman, periodic_runs,
+    phrase_mining, repeated_lines, rule_ensemble, spaced_seeds, url_trees)
 from farebox.llm.tokens import tokenizer_path
 from farebox.session import checkpoint_dir, table_path
 from farebox.sources.tables import new_version_path
@@ -99,3 +99,25 @@ def toxic_documents(docs: DataFrame, labels: DataFrame, keep: tuple[str, ...] =
     marked = labels.select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
     scores = classifier_chain.score_categories(docs, marked, ["low_quality", "toxic"], keep)
     return scores.withColumn("toxic", F.col("p_toxic") >= TOXIC_FROM)
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most firmly bound phrases of each language."""
+    return phrase_mining.mine_phrases(_read(spark, tables_dir, "documents"))
+
+
+def lines_kept_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's lines before, lines dropped because other documents hold them, and a digest of the rest."""
+    return repeated_lines.drop_repeated_lines(_read(spark, tables_dir, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Every document's number of periodic runs, the longest one, and digests of all runs and of the text without them."""
+    longest = F.expr("array_max(transform(runs, r -> struct(r.length AS length, -r.start AS start, -r.period AS period)))")
+    listed = F.expr(r"array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n')), '')")
+    found = periodic_runs.periodic_runs(docs).withColumn("longest", longest)
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), "longest.length",
+        (-F.col("longest.period")).alias("period"), F.expr("-1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))

@@ -71,10 +71,10 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
         first = last
 
 
-def word_slices(column: pa.Array) -> Iterator[WordSlice]:
-    """The words of every row of a text column, slice by slice."""
+def word_slices(column: pa.Array, is_word: np.ndarray = _IS_WORD) -> Iterator[WordSlice]:
+    """The words of every row of a text column, slice by slice; ``is_word`` tells for each byte if it belongs to one."""
     for first, last, data, rows in text_slices(column):
-        inside = _IS_WORD[data]
+        inside = is_word[data]
         before = np.concatenate([[False], inside[:-1]]) if len(data) else inside.copy()
         after = np.concatenate([inside[1:], [False]]) if len(data) else inside.copy()
         edges = rows[(rows > 0) & (rows < len(data))]
