@@ -110,8 +110,8 @@ def judge_requests(parsed: DataFrame) -> DataFrame:
                          *[F.when(accepted, v).alias(f) for f, v in typed.items()])
 
 
-def first_deliveries(parsed: DataFrame) -> DataFrame:
-    """One row per ``request_id``: its earliest received delivery.
+def first_deliveries(parsed: DataFrame, *more: Column) -> DataFrame:
+    """One row per ``request_id``: its earliest received delivery, and any further aggregates in ``more``.
 
     Retried copies carry equal bodies. Each column takes its value at the
     smallest ordering key: receive time in microseconds, doubled, plus one when
@@ -123,7 +123,7 @@ def first_deliveries(parsed: DataFrame) -> DataFrame:
     key = F.coalesce(F.unix_micros("received_at") * 2 + F.col("requested_at").isNull().cast("long"),
                      F.lit(2**62))
     others = [c for c in parsed.columns if c != "request_id"]
-    return parsed.groupBy("request_id").agg(*[F.min_by(c, key).alias(c) for c in others])
+    return parsed.groupBy("request_id").agg(*[F.min_by(c, key).alias(c) for c in others], *more)
 
 
 def accepted(judged: DataFrame) -> DataFrame:

@@ -1,13 +1,13 @@
 """Always-on request handling with Structured Streaming.
 
-Request files are read as they arrive, in any number per batch. Each batch keeps
-the first delivery of every request id and leaves out ids that an earlier batch
-handled within ``retry_window`` before the batch's own deliveries; the handled
-ids are a table of their own beside the checkpoint. No watermark discards a
-request that was never seen, however files are split into batches. Each
-micro-batch is written once to a folder named by its batch id: a batch replayed
-after a failure finds its output committed and adds nothing, and the checkpoint
-records which files were consumed, so a restart neither loses nor repeats a request.
+Request files are read as they arrive, in any number per batch. Which request
+ids arrived before is keyed state of the query itself: Spark keeps it in the
+state store, saves it with the checkpoint and lets an id expire ``retry_window``
+after it came. A batch therefore costs the same however long the query has run,
+and reads nothing that earlier batches wrote. The time that counts is the time
+of arrival, so no request is too late, however files are split into batches.
+Each micro-batch is written once to a folder named by its batch id: a batch
+replayed after a failure finds its output committed and adds nothing.
 """
 
 from __future__ import annotations
@@ -22,31 +22,27 @@ from pyspark.sql.streaming import StreamingQuery
 from farebox.operators import requests as rq
 from farebox.schemas import REQUEST_SCHEMA
 from farebox.sources.requests import log_rows, read_prediction_log
-from farebox.sources.tables import is_any_committed, is_committed, write_once
+from farebox.sources.tables import is_committed, write_once
 
 RETRY_WINDOW = "1 day"
 
 
 def delivery_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1,
-                    file_format: str = "parquet") -> DataFrame:
-    """Parsed deliveries from arriving files (Parquet or JSON lines)."""
+                    file_format: str = "parquet", retry_window: str = RETRY_WINDOW) -> DataFrame:
+    """Parsed deliveries from arriving files (Parquet or JSON lines), with ``is_new`` false, and one
+    row with ``is_new`` true for each request id that did not arrive within ``retry_window`` before."""
     raw = (spark.readStream.schema(REQUEST_SCHEMA).format(file_format)
            .option("maxFilesPerTrigger", files_per_batch).load(source_dir))
-    return rq.parse_requests(raw)
+    new = (raw.select("request_id", F.current_timestamp().alias("arrived"))
+           .withWatermark("arrived", retry_window).dropDuplicatesWithinWatermark(["request_id"]))
+    return rq.parse_requests(raw).withColumn("is_new", F.lit(False)).unionByName(
+        new.select("request_id", F.lit(True).alias("is_new")), allowMissingColumns=True)
 
 
-def _new_requests(batch: DataFrame, batch_id: int, handled_dir: str, retry_window: str) -> DataFrame:
-    """The batch's requests that no earlier batch handled, validated, one row per id."""
-    first = rq.first_deliveries(batch)
-    spark = batch.sparkSession
-    if is_any_committed(spark, handled_dir):
-        since = batch.agg(F.min("received_at") - F.expr(f"INTERVAL {retry_window}")).first()[0]
-        handled = spark.read.schema("request_id long, received_at timestamp, batch long").parquet(handled_dir)
-        handled = handled.where(F.col("batch") < batch_id)
-        if since is not None:
-            handled = handled.where(F.col("received_at") >= F.lit(since))
-        first = first.join(handled.select("request_id"), "request_id", "left_anti")
-    return rq.judge_requests(first)
+def _new_requests(batch: DataFrame) -> DataFrame:
+    """The requests of a batch that came for the first time, validated, one row per id."""
+    first = rq.first_deliveries(batch, F.bool_or("is_new").alias("came_first"))
+    return rq.judge_requests(first.where("came_first"))
 
 
 def _write_batch(df: DataFrame, target: str, batch_id: int) -> None:
@@ -59,15 +55,9 @@ def start_request_validation(spark: SparkSession, source_dir: str, quarantine_di
                              file_format: str = "parquet") -> StreamingQuery:
     """Quarantine invalid requests as they arrive, each rejected request once."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        judged = _new_requests(batch, batch_id, handled_dir, retry_window).persist()
-        try:
-            _write_batch(rq.rejected(judged), quarantine_dir, batch_id)
-            _write_batch(judged.select("request_id", "received_at"), handled_dir, batch_id)
-        finally:
-            judged.unpersist()
+        _write_batch(rq.rejected(_new_requests(batch)), quarantine_dir, batch_id)
 
-    handled_dir = f"{checkpoint.rstrip('/')}-handled"
-    stream = delivery_stream(spark, source_dir, files_per_batch, file_format)
+    stream = delivery_stream(spark, source_dir, files_per_batch, file_format, retry_window)
     return _start(stream, handle, checkpoint, available_now, "request-validation")
 
 
@@ -88,9 +78,9 @@ def start_request_scoring(spark: SparkSession, source_dir: str, model_path: str,
     top = {"id": None}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if is_committed(spark, f"{handled_dir}/batch={batch_id}"):
+        if is_committed(spark, f"{log_dir}/batch={batch_id}"):
             return  # an earlier attempt of this batch finished
-        batch = _new_requests(batch, batch_id, handled_dir, retry_window).persist()
+        batch = _new_requests(batch).persist()
         try:
             _write_batch(rq.rejected(batch), quarantine_dir, batch_id)
             if top["id"] is None:
@@ -102,12 +92,10 @@ def start_request_scoring(spark: SparkSession, source_dir: str, model_path: str,
             _write_batch(log_rows(predictions, top["id"]), log_dir, batch_id)
             written = read_prediction_log(spark, f"{log_dir}/batch={batch_id}").agg(F.max("id")).first()[0]
             top["id"] = max(top["id"], written or 0)
-            _write_batch(batch.select("request_id", "received_at"), handled_dir, batch_id)
         finally:
             batch.unpersist()
 
-    handled_dir = f"{checkpoint.rstrip('/')}-handled"
-    stream = delivery_stream(spark, source_dir, files_per_batch, file_format)
+    stream = delivery_stream(spark, source_dir, files_per_batch, file_format, retry_window)
     return _start(stream, handle, checkpoint, available_now, "request-scoring")
 
 

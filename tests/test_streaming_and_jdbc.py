@@ -68,6 +68,27 @@ def test_no_request_is_lost_when_a_time_slice_has_many_files(spark, tmp_path):
     assert len(got) == len(set(got)) == 15
 
 
+def test_seen_requests_are_state_of_the_query(spark, tmp_path):
+    waves = _requests(spark)
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "q"), str(tmp_path / "ck")
+    for wave in waves:
+        wave.coalesce(1).write.mode("append").parquet(src)
+        query = start_request_validation(spark, src, out, ckpt)
+        query.awaitTermination()
+        assert all(len(p["sources"]) == 1 for p in query.recentProgress)  # both uses of the files share one reader
+    assert sum(p["numRowsUpdated"] for p in query.recentProgress[0]["stateOperators"]) == 20  # the retry added nothing
+    assert {p.name for p in tmp_path.iterdir()} == {"src", "q", "ck"}
+
+
+def test_request_returns_after_its_retry_window(spark, tmp_path):
+    wave = _requests(spark)[0]
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "q"), str(tmp_path / "ck")
+    for _ in range(3):  # the watermark, and with it expiry, moves one batch behind
+        wave.coalesce(1).write.mode("append").parquet(src)
+        start_request_validation(spark, src, out, ckpt, retry_window="0 seconds").awaitTermination()
+    assert spark.read.parquet(out).count() > 5
+
+
 def test_scoring_stream_logs_each_request_once(spark, tmp_path, small_dir):
     silver = exact_silver(spark, small_dir)
     model_path = str(tmp_path / "model")
