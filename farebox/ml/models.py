@@ -55,12 +55,12 @@ def elastic_net(label: str = LABEL) -> LinearRegression:
         regParam=0.1, elasticNetParam=0.5, standardization=False)
 
 
-def pretrip_rows(silver: DataFrame) -> DataFrame:
-    """Labelled rows with a value in every input that is known before a ride."""
+def pretrip_rows(silver: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """Labelled rows with a value in every input that is known before a ride; ``also`` names columns to carry along."""
     rows = silver.where(F.col(LABEL).isNotNull())
     for name in PRETRIP_INPUTS:
         rows = rows.where(has_value(silver, name))
-    return rows.select(*PRETRIP_INPUTS, LABEL)
+    return rows.select(*PRETRIP_INPUTS, LABEL, *also)
 
 
 def pretrip_model(trees: int = 40, max_depth: int = 10, zones: int = 265, seed: int = 42) -> Pipeline:

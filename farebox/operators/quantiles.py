@@ -21,9 +21,18 @@ from farebox.schemas import LABEL
 
 def exact_quartiles(df: DataFrame, column: str = LABEL) -> DataFrame:
     """One row: ``n`` non-null values, ``q1`` and ``q3`` the ceil(n/4)-th and ceil(3n/4)-th smallest."""
-    hist = (df.where(F.col(column).isNotNull())
+    return histogram_quartiles(value_histogram(df, column))
+
+
+def value_histogram(df: DataFrame, column: str = LABEL) -> DataFrame:
+    """Each non-null value ``v`` with its number of rows ``c``. Histograms of parts add up to that of the whole."""
+    return (df.where(F.col(column).isNotNull())
             .groupBy(F.col(column).alias("v"))
             .agg(F.count(F.lit(1)).alias("c")))
+
+
+def histogram_quartiles(hist: DataFrame) -> DataFrame:
+    """The exact quartiles, as ``exact_quartiles`` gives them, of a histogram with one row per value."""
     ordered = Window.orderBy("v")
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -1,28 +1,43 @@
-"""Random samples and the random training/test split."""
+"""Random samples and the random training/test split, drawn by row id.
+
+Each row's draw is a hash of its id, so the same rows are chosen however the
+table is cut into files and partitions, and rows that come later change nothing
+for those already there.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farebox.operators.identity import COPY, TRIP_ID, with_trip_ids
 from farebox.session import reliable_checkpoint
 
+DRAWS = 1 << 30
+
+
+def is_drawn(fraction: float, seed: int = 42, key: str = TRIP_ID) -> Column:
+    """True for each ``key`` with probability ``fraction``, independently."""
+    return F.pmod(F.xxhash64(F.lit(seed), key), F.lit(DRAWS)) < int(fraction * DRAWS)
+
+
+def _with_ids(df: DataFrame) -> DataFrame:
+    return df if TRIP_ID in df.columns else with_trip_ids(df, df.columns)
+
 
 def sample_rows(df: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
-    """Keep each row independently with probability ``fraction`` (Bernoulli, no replacement)."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Keep each row independently with probability ``fraction`` (Bernoulli, no replacement).
+
+    Rows without a ``trip_id`` are told apart by all their columns, here and in the splits below.
+    """
+    return _with_ids(df).where(is_drawn(fraction, seed)).select(*df.columns)
 
 
 def assign_split(df: DataFrame, train_fraction: float = 0.8, seed: int = 42,
                  column: str = "split") -> DataFrame:
-    """Label each row 'train' with probability ``train_fraction``, else 'test'.
-
-    Every row, copies included, draws its own seeded uniform number inside its
-    partition: no shuffle. The draw is repeatable as long as the input is read
-    in a stable order (a file scan, or a materialised table), which is why
-    training splits are cut from a written or cached frame.
-    """
-    return df.withColumn(column, F.when(F.rand(seed) < train_fraction, "train").otherwise("test"))
+    """Label each row 'train' with probability ``train_fraction``, else 'test'; copies draw separately."""
+    label = F.when(is_drawn(train_fraction, seed), "train").otherwise("test")
+    return _with_ids(df).withColumn(column, label).select(*df.columns, column)
 
 
 def split_report(split: DataFrame, column: str = "split") -> DataFrame:
@@ -35,19 +50,15 @@ def split_report(split: DataFrame, column: str = "split") -> DataFrame:
 
 
 def training_split(df: DataFrame, train_fraction: float = 0.8, seed: int = 42,
-                   min_partitions: int | None = None) -> DataFrame:
+                   partitions: int | None = None) -> DataFrame:
     """Rows with their 'train'/'test' label, spread and written once for model fitting.
 
     Model fitting makes many passes over its rows, one task per partition per
-    pass. When the input has fewer partitions than the cluster has cores (a
-    small table, or one large file that cannot be split), the rows are first
-    spread round-robin over ``min_partitions`` (default: the default
-    parallelism); larger inputs keep their partitioning. The labelled rows are
-    then checkpointed to the shared checkpoint folder, so every pass reads the
-    same rows and a lost executor cannot redraw them.
+    pass. Rows are dealt to ``partitions`` (default: the cluster's default
+    parallelism) by id and sorted by it, so that a model's own row sampling
+    also sees the same rows in the same places on every run. They are stored in
+    the shared checkpoint folder: every pass reads them there.
     """
-    labelled = assign_split(df, train_fraction, seed)
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if labelled.rdd.getNumPartitions() < target:
-        labelled = labelled.repartition(target)
-    return reliable_checkpoint(labelled)
+    labelled = assign_split(_with_ids(df), train_fraction, seed)
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    return reliable_checkpoint(labelled.repartition(target, TRIP_ID).sortWithinPartitions(TRIP_ID).drop(TRIP_ID, COPY))

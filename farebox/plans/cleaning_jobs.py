@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from farebox.functions.trip import with_calendar_features, with_trip_duration
 from farebox.operators.cleaning import (
     complete_rows, lenient_trips, negative_trips, valid_trips)
+from farebox.operators.identity import COPY, TRIP_ID, with_trip_ids
 from farebox.operators.quantiles import duration_fences
+from farebox.operators.sampling import assign_split, sample_rows
 from farebox.plans.silver import read_table, replace_table, silver_trips
-from farebox.schemas import BRONZE_SCHEMA, SILVER_COLUMNS
+from farebox.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, SILVER_COLUMNS
 from farebox.session import table_path, work_dir
-from farebox.operators.sampling import sample_rows
 from farebox.sources.landing import land_trip_files, read_landed_trips
 from farebox.sources.bronze import read_bronze, read_files_schema, schema_report
 from farebox.sources.tables import files_key
@@ -214,8 +215,15 @@ def trip_time_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trip_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.1,
                 seed: int = 42) -> DataFrame:
-    """A Bernoulli sample of clean trips (each row kept with probability ``fraction``)."""
-    return sample_rows(exact_silver(spark, tables_dir), fraction, seed)
+    """A Bernoulli sample of clean trips (each row kept with probability ``fraction``), drawn by trip id."""
+    silver = stored_or_lazy_silver(spark, tables_dir)
+    return sample_rows(with_trip_ids(silver), fraction, seed).select(*silver.columns)
+
+
+def keyed_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw trip with a lasting id, its number among equal trips, and its training or test part."""
+    split = assign_split(with_trip_ids(bronze(spark, tables_dir)))
+    return split.select(TRIP_ID, COPY, "split", *BRONZE_COLUMNS)
 
 
 def bronze_schema_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -231,6 +239,6 @@ SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, count(*) AS trips FROM
 
 def bronze_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the delivered trip files, each once, and count the stored trips per pickup date."""
-    root = work_dir(spark, tables_dir, "bronze")
+    root = work_dir(spark, tables_dir, "landed_trips")
     land_trip_files(spark, table_path(tables_dir, "trip_records"), root)
     return read_landed_trips(spark, root).groupBy("pickup_date").agg(F.count(F.lit(1)).alias("trips"))

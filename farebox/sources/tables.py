@@ -74,12 +74,19 @@ def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [str(st.getPath().toString()) for st in statuses] if statuses else []
 
 
+def data_files(spark: SparkSession, path: str) -> DataFrame:
+    """The data files under ``path`` as they are now: ``path`` to read one, ``file`` as its rows name it, ``size``
+    and ``modified``. Only the listing is read."""
+    return spark.read.format("binaryFile").load(path).select(
+        "path", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size"),
+        F.col("_metadata.file_modification_time").alias("modified"))
+
+
 def files_key(spark: SparkSession, path: str) -> str:
     """A short name for the data files under ``path`` as they are now; another file, size or
-    time gives another name. Only the listing is read."""
-    listed = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
-    count, *sums = listed.agg(F.count(F.lit(1)), *(
-        F.bit_xor(F.xxhash64(F.lit(k), "path", "length", "modificationTime")) for k in range(2))).first()
+    time gives another name."""
+    count, *sums = data_files(spark, path).agg(F.count(F.lit(1)), *(
+        F.bit_xor(F.xxhash64(F.lit(k), "path", "size", "modified")) for k in range(2))).first()
     return "-".join([str(count), *(f"{(x or 0) % 2**64:016x}" for x in sums)])
 
 
@@ -93,11 +100,6 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def is_any_committed(spark: SparkSession, root: str) -> bool:
-    """True when a folder right under ``root`` holds a finished write."""
-    return path_exists(spark, f"{root.rstrip('/')}/*/_SUCCESS")
-
-
 def write_once(df: DataFrame, path: str, file_format: str = "parquet") -> bool:
     """Write ``df`` to ``path`` unless an earlier attempt already committed it there.
 
