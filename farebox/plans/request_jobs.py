@@ -18,10 +18,12 @@ from farebox.operators import requests as rq
 from farebox.plans.daily_jobs import saved_model
 from farebox.schemas import OPTIONAL_FIELDS, PREDICTION_LOG_SCHEMA, REQUEST_FIELDS
 from farebox.session import reliable_checkpoint, table_path, work_dir
-from farebox.sources.requests import append_predictions, read_prediction_log, read_requests
+from farebox.sources.prediction_log import append_predictions, read_appended
+from farebox.sources.requests import read_prediction_log, read_requests
 from farebox.sources.tables import write_once
 
 MODEL_VERSION = "v1.0"
+LOG = "shared_prediction_log"
 
 
 def _field_sql(f: str) -> str:
@@ -124,7 +126,7 @@ def request_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rq.rejected(judged_requests(requests_table(spark, tables_dir)))
 
 
-def run_score_requests(requests: DataFrame, model: PipelineModel, log_paths: list[str],
+def run_score_requests(requests: DataFrame, model: PipelineModel, older_logs: list[str],
                        log_target: str, quarantine_target: str, version: str = MODEL_VERSION,
                        scored_at: datetime | None = None, run_id: str | None = None) -> DataFrame:
     """Score a table of requests and log every accepted prediction.
@@ -132,8 +134,9 @@ def run_score_requests(requests: DataFrame, model: PipelineModel, log_paths: lis
     Each request's first delivery is validated; rejects go to the quarantine
     table with their reasons; accepted requests get defaults, are scored by
     ``model`` (loaded once by the caller) and are appended to the prediction
-    log with ids above its largest. Both outputs of a run go to ``run=<run_id>``
-    folders and are written once, so rerunning a finished run adds nothing.
+    log at ``log_target``, which continues ``older_logs``. Both outputs of a run are
+    written once, so rerunning a finished run adds nothing. Several runs with
+    different ids may work at the same time: each request is logged once.
     Returns the predictions with their request ids. The judged requests are
     checkpointed once, so quarantine, log and result read the same rows
     without parsing again.
@@ -145,16 +148,16 @@ def run_score_requests(requests: DataFrame, model: PipelineModel, log_paths: lis
     write_once(rq.rejected(judged), f"{quarantine_target}/run={run}")
     scored = model.transform(rq.with_rate_code_type(rq.accepted(judged)))
     predictions = rq.prediction_rows(scored, version, F.lit(at).cast("timestamp"))
-    append_predictions(predictions, read_prediction_log(spark, *log_paths), f"{log_target}/run={run}")
+    append_predictions(predictions, read_prediction_log(spark, *older_logs), log_target, run)
     return predictions
 
 
 def score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score the request table of ``tables_dir`` with its saved model and log the results."""
-    log_target = work_dir(spark, tables_dir, "prediction_log")
+    log_target = work_dir(spark, tables_dir, LOG)
     return run_score_requests(
         requests_table(spark, tables_dir), saved_model(spark, tables_dir),
-        [table_path(tables_dir, "eta_predictions"), log_target], log_target,
+        [table_path(tables_dir, "eta_predictions")], log_target,
         work_dir(spark, tables_dir, "request_quarantine"))
 
 
@@ -165,8 +168,8 @@ def prediction_response(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def prediction_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole prediction log: the given table and what scoring runs appended to it."""
-    return read_prediction_log(spark, table_path(tables_dir, "eta_predictions"),
-                               work_dir(spark, tables_dir, "prediction_log", "run=*"))
+    given = read_prediction_log(spark, table_path(tables_dir, "eta_predictions"))
+    return given.unionByName(read_appended(spark, work_dir(spark, tables_dir, LOG)), allowMissingColumns=True)
 
 
 def prediction_log_append(spark: SparkSession, tables_dir: str) -> DataFrame:

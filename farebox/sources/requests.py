@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.schemas import PREDICTION_LOG_SCHEMA, REQUEST_SCHEMA
-from farebox.session import reliable_checkpoint
-from farebox.sources.tables import is_committed, path_exists, write_once
+from farebox.sources.tables import path_exists
+
+PART, PLACE = "_part", "_place"
 
 
 def read_requests(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
@@ -37,30 +38,26 @@ def read_prediction_log(spark: SparkSession, *paths: str) -> DataFrame:
     return log
 
 
-def append_predictions(predictions: DataFrame, log: DataFrame, target: str) -> bool:
-    """Add predictions to the log as the folder ``target``, with ids above the log's largest.
+def log_rows(predictions: DataFrame, largest_id: int) -> DataFrame:
+    """Predictions in the log's column order, numbered from ``largest_id + 1`` without gaps, then
+    ``request_id``. ``predictions`` must read stored rows, so that both passes see the same partitions."""
+    return numbered(placed(predictions), largest_id + 1)
 
-    Requests that the log already holds are left out. Ids continue the log's largest without
-    gaps, with no global ordering step. The folder is written once; returns False when an
-    earlier attempt already committed it.
-    """
-    if is_committed(predictions.sparkSession, target):
-        return False
-    if "request_id" in log.columns:
-        logged = log.where("request_id IS NOT NULL").select("request_id")
-        predictions = reliable_checkpoint(predictions.join(logged, "request_id", "left_anti"))
-    top = log.agg(F.coalesce(F.max("id"), F.lit(0)).alias("top")).first()["top"]
-    return write_once(log_rows(predictions, top), target)
 
+def placed(predictions: DataFrame) -> DataFrame:
+    """Adds each row's partition and its place there."""
+    return predictions.withColumns({
+        PART: F.spark_partition_id(), PLACE: F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)})
 
-def log_rows(predictions: DataFrame, largest_id: int) -> DataFrame:
-    """Predictions in the log's column order, numbered from ``largest_id + 1`` without gaps, then
-    ``request_id``. Only the partitions' row counts pass through the driver; ``predictions``
-    must read stored rows, so that both passes see the same partitions."""
-    counts = dict(predictions.groupBy(F.spark_partition_id().alias("part")).count().collect())
-    starts = dict(zip(sorted(counts), accumulate((counts[p] for p in sorted(counts)), initial=largest_id + 1)))
-    within = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
-    first = F.create_map(*(F.lit(v).cast("long") for pair in starts.items() for v in pair)) if starts else None
-    rows = predictions.withColumn(
-        "id", within + (first[F.spark_partition_id().cast("long")] if starts else F.lit(largest_id + 1)))
-    return rows.select(*[f.name for f in PREDICTION_LOG_SCHEMA.fields], "request_id")
+
+def numbered(rows: DataFrame, first_id: int) -> DataFrame:
+    """``placed`` rows in the log's column order, with ids from ``first_id`` on, then ``request_id``.
+
+    Only the number of places in each partition passes through the driver.
+    """
+    sizes = sorted(rows.groupBy(PART).agg(F.max(PLACE) + 1).collect())
+    starts = accumulate((size for _, size in sizes), initial=first_id)
+    starts = rows.sparkSession.createDataFrame(
+        [(part, start) for (part, _), start in zip(sizes, starts)], f"{PART} int, _start long")
+    return (rows.join(F.broadcast(starts), PART).withColumn("id", F.col("_start") + F.col(PLACE))
+            .select(*PREDICTION_LOG_SCHEMA.names, "request_id"))

@@ -11,6 +11,7 @@ batch or run and is skipped when an earlier attempt already committed it.
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
 from datetime import datetime, timezone
@@ -110,3 +111,27 @@ def write_once(df: DataFrame, path: str, file_format: str = "parquet") -> bool:
         return False
     df.write.mode("append").format(file_format).save(path)
     return True
+
+
+def publish(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small text file, whole or not at all, unless ``path`` exists; of several writers one succeeds.
+
+    The text goes to a hidden file first, which then takes the name. That step must fail where the name is
+    taken, as it does on HDFS and local disks.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    target = hadoop.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    draft = hadoop.Path(target.getParent(), f".{uuid.uuid4().hex}")
+    out = fs.create(draft)
+    out.write(text.encode())
+    out.close()
+    try:
+        if fs.getUri().getScheme() == "file":  # a local rename would replace the file
+            os.link(draft.toUri().getPath(), target.toUri().getPath())
+            return True
+        return fs.rename(draft, target)
+    except FileExistsError:
+        return False
+    finally:
+        fs.delete(draft, False)

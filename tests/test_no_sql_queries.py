@@ -15,6 +15,7 @@ from farebox.plans import cleaning_jobs, daily_jobs, profile_jobs, request_jobs
 from farebox.plans.silver import complete_silver_trips
 from farebox.schemas import BRONZE_SCHEMA
 from farebox.sources.bronze import schema_report
+from farebox.sources.prediction_log import read_appended
 
 from conftest import duck, rows
 
@@ -82,17 +83,17 @@ def test_batch_scoring_logs_each_accepted_request_once(spark, small_dir, tmp_pat
     requests = request_jobs.requests_table(spark, small_dir)
     log, quarantine = str(tmp_path / "log"), str(tmp_path / "q")
     existing = f"{small_dir}/eta_predictions.parquet"
-    scored = request_jobs.run_score_requests(requests, model, [existing, log], log, quarantine,
+    scored = request_jobs.run_score_requests(requests, model, [existing], log, quarantine,
                                              run_id="r1")
     accepted = {r[0] for r in rows(request_jobs.accepted_requests(spark, small_dir).select("request_id"))}
     got = rows(scored.select("request_id", "predicted_duration", "trip_duration"))
     assert {r[0] for r in got} == accepted and len(got) == len(accepted)
     assert all(r[2] == round(r[1] + 0.0, 2) or abs(r[2] - r[1]) <= 0.005 + 1e-9 for r in got)
-    logged = spark.read.parquet(log)
+    logged = read_appended(spark, log)
     top = spark.read.parquet(existing).agg(F.max("id")).first()[0]
     assert logged.count() == len(accepted) and logged.agg(F.min("id")).first()[0] > top
-    request_jobs.run_score_requests(requests, model, [existing, log], log, quarantine, run_id="r1")
-    assert spark.read.parquet(log).count() == len(accepted)
+    request_jobs.run_score_requests(requests, model, [existing], log, quarantine, run_id="r1")
+    assert read_appended(spark, log).count() == len(accepted)
     rejected = spark.read.parquet(quarantine).count()
     assert rejected == request_jobs.request_rejections(spark, small_dir).count()
 

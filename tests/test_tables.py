@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from farebox.operators import requests as rq
 from farebox.plans.silver import read_table, replace_table
 from farebox.schemas import PREDICTION_LOG_SCHEMA
-from farebox.sources.requests import append_predictions, read_prediction_log
+from farebox.sources.prediction_log import append_predictions, read_appended
 from farebox.sources.tables import is_committed, latest_version, write_once
 
 from conftest import rows
@@ -46,11 +46,14 @@ def test_prediction_log_ids_continue_and_reruns_add_nothing(spark, tmp_path):
         "RatecodeID int, fare_amount double, tip_amount double, tolls_amount double, "
         "Airport_fee double, pickup_hour int, prediction double")
     predictions = rq.prediction_rows(scored, "v1.0", F.lit(datetime(2025, 4, 1)).cast("timestamp"))
-    target = str(tmp_path / "log" / "run=1")
-    log = read_prediction_log(spark, old, str(tmp_path / "log"))
-    assert append_predictions(predictions, log, target) is True
-    assert append_predictions(predictions, log, target) is False
-    ids = sorted(r[0] for r in rows(spark.read.parquet(target).select("id")))
-    assert len(ids) == 3 and len(set(ids)) == 3 and min(ids) > 10
-    both = read_prediction_log(spark, old, str(tmp_path / "log"))
-    assert both.count() == 4 and both.select("id").distinct().count() == 4
+    log = str(tmp_path / "log")
+    assert read_appended(spark, log).count() == 0
+    assert append_predictions(predictions, existing, log, "1") is True
+    assert append_predictions(predictions, existing, log, "1") is False
+    ids = sorted(r[0] for r in rows(read_appended(spark, log).select("id")))
+    assert ids == [11, 12, 13]
+    more = predictions.withColumn("request_id", F.col("request_id") + 2)  # one request is logged already
+    assert append_predictions(more, existing, log, "2") is True
+    both = existing.unionByName(read_appended(spark, log), allowMissingColumns=True)
+    assert both.count() == 6 and both.select("id").distinct().count() == 6
+    assert read_appended(spark, log).select("request_id").distinct().count() == 5
