@@ -68,7 +68,7 @@ def _with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "text", "curve_key"])
 
 
-def pack_along_curve(docs: DataFrame, ranks_path: str, length: int = 1024, end_id: int = 0) -> DataFrame:
+def pack_along_curve(docs: DataFrame, tokenizer_file: str, length: int = 1024, end_id: int = 0) -> DataFrame:
     """Sequences of ``length`` ids holding every text of ``docs`` (``doc_id``, ``text``).
 
     A text is its ids plus ``end_id``; a null or empty text is ``end_id`` alone.
@@ -80,7 +80,7 @@ def pack_along_curve(docs: DataFrame, ranks_path: str, length: int = 1024, end_i
     """
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         _with_keys, "doc_id long, text string, curve_key long")
-    laid = ordered_ids(keyed, ["curve_key", "doc_id"], byte_pair_encoder, read_definition(ranks_path), end_id)
+    laid = ordered_ids(keyed, ["curve_key", "doc_id", "text"], byte_pair_encoder, read_definition(tokenizer_file), end_id)
     first, last = F.expr(f"start div {length}"), F.expr(f"(start + n_tokens - 1) div {length}")
     pieces = laid.withColumn("sequence_id", F.explode(F.sequence(first, last)))
     begin = F.greatest("start", F.col("sequence_id") * length)

@@ -105,7 +105,8 @@ def _names(attributes: str) -> tuple[tuple[str, ...], bool | None]:
 
 
 def _features(page: Page) -> list[list[str]]:
-    """What each element looks like: tag, name words, size of its text and share of links in it."""
+    """What each element looks like: tag, name words, size of its text, share of links in it, and whether
+    several paragraphs are its own."""
     n = len(page.elements)
     text, linked = [0] * n, [0] * n
     in_link = [False] * n
@@ -118,7 +119,8 @@ def _features(page: Page) -> list[list[str]]:
     for k in range(n - 1, 0, -1):
         text[page.elements[k].parent] += text[k]
         linked[page.elements[k].parent] += linked[k]
-    return [[f"tag {e.tag}", *(f"name {w}" for w in e.names),
+    paragraphs = Counter(e.parent for e in page.elements if e.tag == "p")
+    return [[f"tag {e.tag}", *(f"name {w}" for w in e.names), "paragraphs" if paragraphs[k] > 1 else "no paragraphs",
              "text none" if not text[k] else "links many" if 2 * linked[k] > text[k]
              else "text long" if text[k] > 200 else "text short"]
             for k, e in enumerate(page.elements)]
@@ -191,7 +193,8 @@ def labelled_pages() -> list[str]:
     """Small made-up pages in common layouts, with their content marked, to learn potentials from."""
     prose = "Plain sentences that tell the reader something, one after another, as an article does. " * 3
     mains = ['<article data-main="1">', '<main data-main="1">', '<div class="content" data-main="1">',
-             '<div class="post-body entry" data-main="1">', '<section class="article-text story" data-main="1">']
+             '<div class="post-body entry" data-main="1">', '<section class="article-text story" data-main="1">',
+             '<div data-main="1">', '<table data-main="1">', '']  # the last: directly in the body
     tops = ['<nav data-main="0"><ul class="menu"><li><a href="/">Home</a></li><li><a href="/n">News</a></li></ul></nav>',
             '<header class="site-header" data-main="0"><a href="/">Site name</a><p>Motto</p></header>',
             '<div class="cookie-notice banner" role="alert" data-main="0"><p>We use cookies.</p></div>']
@@ -203,10 +206,13 @@ def labelled_pages() -> list[str]:
     ends = ['<footer data-main="0">&copy; 2020 Site name. <a href="/t">Terms</a></footer>',
             '<section class="comments" id="comments" data-main="0"><div class="comment"><p>' + prose + '</p></div></section>',
             '<div class="sidebar widget" data-main="0"><h3>Popular</h3><p>' + prose + '</p></div>']
-    return [f"<html><head><title>T</title></head><body>{top}{main}<h1>Title</h1><p>{prose}</p><h2>Part</h2>"
+    def opened(main: str) -> str:
+        return main + "<tr><td>" if main.startswith("<table") else main
+
+    return [f"<html><head><title>T</title></head><body{'' if main else ' data-main=1'}>{top}{opened(main)}<h1>Title</h1><p>{prose}</p><h2>Part</h2>"
             f"<p>Short <b>line</b> with <a href='/x'>a link</a>.<br>More.</p><ul><li>{prose}</li></ul>{box}"
             f"<blockquote><p>{prose}</p></blockquote><table><tr><td>Cell</td></tr></table>"
-            f"</{main[1:].split()[0]}>{box}{end}</body></html>"
+            f"{f'</{main[1:].split()[0]}>' if main else ''}{box}{end}</body></html>"
             for main, top, box, end in product(mains, tops, inner, ends)]
 
 

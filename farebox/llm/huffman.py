@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm.tokens import ordered_ids, read_definition, word_encoder
+from farebox.llm.tokens import id_type, ordered_ids, read_definition, word_encoder
 from farebox.llm.words import list_array
 
 MAX_BITS = 20
@@ -111,17 +111,6 @@ def decode_block(count: int, checkpoints: np.ndarray, code: bytes, book: Codeboo
     return ids.T.reshape(-1)[:count]
 
 
-def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(0, np.int64)
-    for batch in batches:
-        for row in batch.column("ids"):
-            found = np.bincount(np.frombuffer(row.as_buffer(), "<u4"), minlength=len(counts))
-            found[:len(counts)] += counts
-            counts = found
-    seen = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["id", "n"])
-
-
 def write_ids(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = 1) -> None:
     """Encode every text of ``docs`` in ascending ``doc_id`` order and write the code to ``folder``.
 
@@ -131,8 +120,21 @@ def write_ids(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = 1
     An empty table gives empty files. Counts cover all ids of the table.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    laid = ordered_ids(docs, ["doc_id", "text"], word_encoder, read_definition(tokenizer_file), end_id)
-    found = (laid.select("ids").mapInArrow(_count_ids, "id long, n long")
+    definition = read_definition(tokenizer_file)
+    kind = id_type(definition)
+    laid = ordered_ids(docs, ["doc_id", "text"], word_encoder, definition, end_id, kind)
+
+    def count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(0, np.int64)
+        for batch in batches:
+            for row in batch.column("ids"):
+                found = np.bincount(np.frombuffer(row.as_buffer(), kind), minlength=len(counts))
+                found[:len(counts)] += counts
+                counts = found
+        seen = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["id", "n"])
+
+    found = (laid.select("ids").mapInArrow(count_ids, "id long, n long")
              .groupBy("id").agg(F.sum("n").alias("n")).collect())  # at most one row per vocabulary entry
     counts = np.zeros(max((r.id for r in found), default=-1) + 1, np.int64)
     for r in found:
@@ -146,7 +148,7 @@ def write_ids(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = 1
         book = canonical_codebook(lengths)
 
         def block(rows: list) -> pa.RecordBatch:
-            ids = np.concatenate([np.frombuffer(r["ids"].as_buffer(), "<u4") for r in rows])
+            ids = np.concatenate([np.frombuffer(r["ids"].as_buffer(), kind) for r in rows])
             checkpoints, code = encode_block(ids, book)
             return pa.RecordBatch.from_arrays(
                 [pa.array([rows[0]["start"].as_py()]),

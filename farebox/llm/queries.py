@@ -43,7 +43,7 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of 1024 tokens, similar documents next to each other."""
     pieces = curve_packing.pack_along_curve(
-        _read(spark, tables_dir, "documents"), tokenizer_path("byte_bpe_50k.tiktoken"))
+        _read(spark, tables_dir, "documents"), tokenizer_path("byte_bpe_50k.json"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import base64
+import json
 import os
 import re
 from collections.abc import Callable, Iterator
@@ -36,6 +36,17 @@ def read_definition(path: str) -> str:
         return f.read()
 
 
+def special_tokens(definition: str) -> dict[str, int]:
+    """Names and ids of the tokens that a tokenizer file adds to its vocabulary."""
+    return {token["content"]: token["id"] for token in json.loads(definition)["added_tokens"]}
+
+
+def id_type(definition: str) -> str:
+    """The smallest little-endian unsigned type that holds every id of a tokenizer file."""
+    largest = max([*json.loads(definition)["model"]["vocab"].values(), *special_tokens(definition).values()])
+    return "<u2" if largest < 1 << 16 else "<u4"
+
+
 def word_encoder(definition: str) -> Callable[[str | None], np.ndarray]:
     """Ids of a text (null: empty) under a ``tokenizers`` vocabulary that drops white space.
 
@@ -43,14 +54,14 @@ def word_encoder(definition: str) -> Callable[[str | None], np.ndarray]:
     those of its space-separated pieces in order. The ids of pieces seen
     before are kept and only new pieces reach the tokenizer. Pieces of Latin
     letters, digits and marks need no Unicode normalisation: they are cut into
-    words here and only new words are merged. Names of special tokens inside
-    a text are ordinary text.
+    words here and only new words are merged. The name of a special token
+    inside a text is that token, as the library has it.
     """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
     merge = tokenizer.model.tokenize
+    special = list(special_tokens(definition))
     known: dict[str, bytes] = {}
     merged: dict[str, bytes] = {}
 
@@ -67,7 +78,7 @@ def word_encoder(definition: str) -> Callable[[str | None], np.ndarray]:
     def learn(pieces: list[str]) -> None:
         others = []
         for piece in pieces:
-            if _LATIN_PIECE(piece):
+            if _LATIN_PIECE(piece) and not any(name in piece for name in special):
                 known[piece] = latin(piece)
             else:
                 others.append(piece)
@@ -88,35 +99,49 @@ def word_encoder(definition: str) -> Callable[[str | None], np.ndarray]:
     return encode
 
 
-def byte_pair_encoder(ranks_file: str) -> Callable[[str | None], np.ndarray]:
-    """Ids of a text (null: empty) under a byte-level vocabulary given as a rank file's text."""
+def byte_pair_encoder(definition: str) -> Callable[[str | None], np.ndarray]:
+    """Ids of a text (null: empty) under a byte-level ``tokenizers`` vocabulary without normalisation.
+
+    tiktoken does the merging, which is faster and gives the same ids: in such a
+    vocabulary ids rise in the order of merging. Names of special tokens inside
+    a text are those tokens, as the ``tokenizers`` library has it.
+    """
     import tiktoken
 
-    ranks = {base64.b64decode(token): int(rank)
-             for token, rank in (line.split() for line in ranks_file.splitlines() if line)}
-    encoding = tiktoken.Encoding("corpus", pat_str=BYTE_PAIR_WORDS, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: np.array(encoding.encode_ordinary(text or ""), np.uint32)
+    special = special_tokens(definition)
+    byte_of = {chr(_BYTE_LETTERS.get(b, b)): b for b in range(256)}
+    ranks = {bytes(map(byte_of.__getitem__, token)): i
+             for token, i in json.loads(definition)["model"]["vocab"].items() if token not in special}
+    encoding = tiktoken.Encoding("corpus", pat_str=BYTE_PAIR_WORDS, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(text: str | None) -> np.ndarray:
+        text = text or ""
+        found = (encoding.encode(text, allowed_special="all") if any(name in text for name in special)
+                 else encoding.encode_ordinary(text))
+        return np.array(found, np.uint32)
+
+    return encode
 
 
 def ordered_ids(docs: DataFrame, order: list[str], encoder: Callable[[str], Callable], definition: str,
-                end_id: int) -> DataFrame:
+                end_id: int, kind: str = "<u4") -> DataFrame:
     """The ids of every row's ``text`` followed by ``end_id``, laid end to end in ``order``.
 
     ``docs`` has ``doc_id``, ``text`` and the columns ``order``, which must tell
     all rows apart for a repeatable order. Returns ``doc_id``, ``start`` (ids
     before the row's, over the whole table), ``part``, ``n_tokens`` and ``ids``
-    (little-endian unsigned 32-bit), stored, so each text is encoded once.
+    (of the type ``kind``, little-endian unsigned 32-bit), stored, so each text is encoded once.
     Range partitions keep the order; only their totals pass through the driver.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         to_ids = encoder(definition)
-        end = np.array([end_id], "<u4").tobytes()
+        end = np.array([end_id], kind).tobytes()
         before = 0
         for batch in batches:
             texts = batch.column("text")
             for first in range(0, len(texts), 256):
-                rows = [to_ids(t.as_py()).astype("<u4").tobytes() + end for t in texts[first:first + 256]]
-                counts = np.array([len(r) // 4 for r in rows], np.int64)
+                rows = [to_ids(t.as_py()).astype(kind).tobytes() + end for t in texts[first:first + 256]]
+                counts = np.array([len(r) // np.dtype(kind).itemsize for r in rows], np.int64)
                 after = before + np.cumsum(counts)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id")[first:first + 256], pa.array(after - counts), pa.array(counts),

@@ -16,7 +16,7 @@ import corpus_pipeline
 from farebox.llm import (
     chat_examples, classifier_chain, curve_packing, decision_list, group_join, html_tree, huffman, queries, rule_ensemble,
     spaced_seeds, text_statistics, url_trees)
-from farebox.llm.tokens import tokenizer_path
+from farebox.llm.tokens import byte_pair_encoder, read_definition, tokenizer_path, word_encoder
 from farebox.llm.words import word_slices
 from farebox.sources.tables import write_table_version
 
@@ -239,7 +239,7 @@ def test_code_lengths_fill_the_code_and_keep_the_limit(limit):
 
 
 def test_packing_covers_every_id_once(docs, no_docs):
-    path = tokenizer_path("byte_bpe_50k.tiktoken")
+    path = tokenizer_path("byte_bpe_50k.json")
     pieces = curve_packing.pack_along_curve(docs, path).collect()
     sequences, covered, totals = {}, Counter(), Counter()
     for p in pieces:
@@ -258,6 +258,41 @@ def test_packing_covers_every_id_once(docs, no_docs):
     assert curve_packing.pack_along_curve(no_docs, path).count() == 0
 
 
+SPECIAL_TEXTS = ["a<|endoftext|>b <|startoftext|>", "<|ENDOFTEXT|> <|endoftext |>", "<|endoftext|>", "it's 12  \t\n x\u00a0\u2028y", "É é <|"]
+
+
+@pytest.mark.parametrize("name, encoder", [("byte_bpe_50k.json", byte_pair_encoder), ("word_bpe_49k.json", word_encoder)])
+def test_ids_equal_the_tokenizers_library(name, encoder):
+    from tokenizers import Tokenizer
+    definition = read_definition(tokenizer_path(name))
+    library, encode = Tokenizer.from_str(definition), encoder(definition)
+    for text in [*SPECIAL_TEXTS, *(t for _, t in ODD_TEXTS if t)]:
+        assert encode(text).tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
+def test_packed_ids_equal_the_tokenizers_library(spark):
+    from tokenizers import Tokenizer
+    path = tokenizer_path("byte_bpe_50k.json")
+    texts = [t for t in SPECIAL_TEXTS for _ in range(60)]
+    pieces = curve_packing.pack_along_curve(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path, 64)
+    got = {}
+    for p in sorted(pieces.collect(), key=lambda p: (p.doc_id, p.start)):
+        got.setdefault(p.doc_id, []).extend(np.frombuffer(p.ids, "<u4").tolist())
+    library = Tokenizer.from_file(path)
+    assert got == {i: [*library.encode(t, add_special_tokens=False).ids, 0] for i, t in enumerate(texts)}
+
+
+@pytest.mark.parametrize("before, after", [("", ""), ("<div>", "</div>"), ("<table><tr><td>", "</td></tr></table>"),
+                                           ("<center>", "</center>")])
+def test_text_without_an_article_element_is_kept(before, after):
+    # A made-up page whose text has no wrapper that names it.
+    prose = "Sentence after sentence of the story goes on here. " * 6
+    page = (f'<html><body><nav><a href="/">Home</a></nav>{before}<h1>Title</h1><p>{prose}</p><p>{prose}</p><p>Short end.</p>'
+            f'{after}<footer>Imprint <a href="/t">Terms</a></footer></body></html>')
+    got = html_tree.main_text(page, html_tree.learn_potentials(html_tree.labelled_pages()))
+    assert got == f"Title {prose.strip()} {prose.strip()} Short end."
+
+
 def test_hilbert_neighbours_touch():
     points = np.stack(np.meshgrid(*[np.arange(8)] * 3, indexing="ij"), -1).reshape(-1, 3)
     order = points[np.argsort(curve_packing.hilbert_index(points, 3))]
