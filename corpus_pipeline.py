@@ -78,7 +78,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pieces of all documents in sequences of 1024 tokens, with their ids."""
-    return pack_along_curve(docs, tokenizer_path("byte_bpe_50k.tiktoken"))
+    return pack_along_curve(docs, tokenizer_path("byte_bpe_50k.json"))
 
 
 STAGES = [
