@@ -48,7 +48,7 @@ def smallest_covering(value: Column | str, upto: Column, total: Column, part: in
 def fare_per_mile_outliers(silver: DataFrame, k: float = 1.5) -> DataFrame:
     """Trips whose fare per mile lies outside their rate code's interquartile fences, NaN fares left out.
 
-    The fences have one row per rate code, a short code list, and are broadcast.
+    The fences have one row per rate code; Spark decides by their size how to join them.
     """
     trips = silver.where(has_value(silver, "fare_amount")).select(*OUTLIER_COLUMNS).withColumn(
         "fare_per_mile", F.col("fare_amount") / F.col("trip_distance"))
@@ -59,7 +59,7 @@ def fare_per_mile_outliers(silver: DataFrame, k: float = 1.5) -> DataFrame:
     spread = F.col("q3") - F.col("q1")
     fences = quartiles.select("code", (F.col("q1") - k * spread).alias("lower_fence"),
                               (F.col("q3") + k * spread).alias("upper_fence"))
-    return (trips.join(F.broadcast(fences), F.col("RatecodeID").eqNullSafe(F.col("code")))
+    return (trips.join(fences, F.col("RatecodeID").eqNullSafe(F.col("code")))
             .where("fare_per_mile < lower_fence OR fare_per_mile > upper_fence").drop("code"))
 
 

@@ -14,7 +14,7 @@ from farebox.operators import profiling
 from farebox.operators.cleaning import DAILY_RULES, complete_rows, fence_predicate, is_complete
 from farebox.operators.quantiles import duration_fences
 from farebox.plans.cleaning_jobs import (
-    SILVER_EXACT_SQL, TIMED_TRIPS_SQL, bronze, exact_silver)
+    SILVER_EXACT_SQL, TIMED_TRIPS_SQL, bronze, stored_or_lazy_silver)
 from farebox.schemas import (
     BRONZE_COLUMNS, CALENDAR_COLUMNS, CATEGORICAL_COLUMNS, DERIVED_CATEGORIES, LABEL,
     MEASURE_COLUMNS, NUMERIC_COLUMNS, SILVER_COLUMNS)
@@ -38,7 +38,7 @@ def complete_column_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def silver_column_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The numeric profile of clean trips, with duration, calendar parts and flags."""
-    return profiling.column_summary(exact_silver(spark, tables_dir), SILVER_NUMERIC_COLUMNS)
+    return profiling.column_summary(stored_or_lazy_silver(spark, tables_dir), SILVER_NUMERIC_COLUMNS)
 
 
 def raw_duration_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ SILVER_NULL_COUNTS_SQL = "WITH s AS (" + SILVER_EXACT_SQL + ") " + " UNION ALL "
 
 def silver_null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nulls left in every silver column (cleaning keeps nulls in untested columns)."""
-    return profiling.null_counts(exact_silver(spark, tables_dir))
+    return profiling.null_counts(stored_or_lazy_silver(spark, tables_dir))
 
 
 STORE_FLAG_BLANKS_SQL = """
@@ -184,7 +184,7 @@ FROM m WHERE y = '{LABEL}' AND x <> '{LABEL}'
 
 def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson correlations among measures, calendar parts and duration of clean trips."""
-    return profiling.correlation_matrix(exact_silver(spark, tables_dir), CORRELATED_COLUMNS)
+    return profiling.correlation_matrix(stored_or_lazy_silver(spark, tables_dir), CORRELATED_COLUMNS)
 
 
 def target_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -200,7 +200,7 @@ MEAN_DURATION_BY_CATEGORY_SQL = "WITH s AS (" + SILVER_EXACT_SQL + ") " + " UNIO
 
 def mean_duration_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean duration per value of each categorical column of clean trips."""
-    return profiling.mean_by_group(exact_silver(spark, tables_dir),
+    return profiling.mean_by_group(stored_or_lazy_silver(spark, tables_dir),
                                    [*CATEGORICAL_COLUMNS, *DERIVED_CATEGORIES])
 
 
@@ -211,5 +211,5 @@ MEAN_DURATION_BY_TIME_SQL = "WITH s AS (" + SILVER_EXACT_SQL + ") " + " UNION AL
 
 def mean_duration_by_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean duration per pickup hour, weekday, day of month and month of clean trips."""
-    return profiling.mean_by_group(exact_silver(spark, tables_dir), CALENDAR_COLUMNS,
+    return profiling.mean_by_group(stored_or_lazy_silver(spark, tables_dir), CALENDAR_COLUMNS,
                                    value_type="int")
