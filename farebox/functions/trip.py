@@ -29,6 +29,12 @@ def whole_epoch_seconds(ts: Column | str) -> Column:
     return truncated - F.when(before_epoch & has_fraction, 1).otherwise(0)
 
 
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 of a wall-clock time, taken as written."""
+    second = F.extract(F.lit("SECOND"), F.col(ts) if isinstance(ts, str) else ts)
+    return whole_epoch_seconds(ts).cast("long") * 1_000_000 + ((second - F.floor(second)) * 1_000_000).cast("long")
+
+
 def trip_duration(pickup: Column | str = PICKUP, dropoff: Column | str = DROPOFF) -> Column:
     """Minutes between pickup and dropoff, from whole seconds, rounded to 2 places.
 

@@ -8,8 +8,10 @@ the dropped last slot, so its block is all zeros.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,8 +62,36 @@ def preprocessing_stages(numeric: list[str] = NUMERIC_INPUTS,
 
 def fit_features(rows: DataFrame, numeric: list[str] = NUMERIC_INPUTS,
                  categorical: str | None = CATEGORICAL_INPUT) -> PipelineModel:
-    """Fit the preprocessing stages alone (statistics and code index from ``rows``)."""
-    return Pipeline(stages=preprocessing_stages(numeric, categorical)).fit(rows)
+    """Fit the preprocessing stages alone, from one pass over ``rows``.
+
+    A single aggregate counts the codes of all rows and takes the mean and
+    deviation of the numerics over the rows that have them all. The code index
+    is built from the counts. The other stages are fitted on two rows that have
+    that mean and deviation, which leaves them as a fit on all rows would.
+    """
+    complete = reduce(lambda a, b: a & b, (has_value(rows, c) for c in numeric))
+    moments = [f(F.when(complete, F.col(c).cast("double"))).alias(f"{name}_{c}")
+               for c in numeric for name, f in (("mean", F.avg), ("dev", F.stddev_samp))]
+    codes = [categorical] if categorical else []
+    found = rows.groupingSets([codes, []] if codes else [[]], *codes).agg(
+        F.count(F.lit(1)).alias("rows"), F.grouping_id().alias("all"), *moments)
+    # One row per distinct code, as the index itself holds, and one for all rows together.
+    found = found.withColumn("code", F.col(categorical).cast("string") if codes else F.lit(None)).collect()
+    overall = max(found, key=lambda r: r["all"], default=None)
+    if overall is None or overall[f"mean_{numeric[0]}"] is None:
+        raise ValueError("no row has a value in every numeric input")
+    half = [(overall[f"dev_{c}"] or 0.0) / 2 ** 0.5 for c in numeric]
+    fields = [f"`{c}` double" for c in numeric] + [f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in codes]
+    alike = rows.sparkSession.createDataFrame(
+        [tuple(overall[f"mean_{c}"] + sign * h for c, h in zip(numeric, half)) + (None,) * len(codes)
+         for sign in (-1, 1)], ", ".join(fields))
+    stages = preprocessing_stages(numeric, categorical)
+    if codes:
+        ranked = sorted((r for r in found if r is not overall and r["code"] is not None),
+                        key=lambda r: (-r["rows"], r["code"]))
+        stages[0] = StringIndexerModel.from_labels(
+            [r["code"] for r in ranked], inputCol=categorical, outputCol=stages[0].getOutputCol(), handleInvalid="keep")
+    return Pipeline(stages=stages).fit(alike)
 
 
 def feature_matrix(features: PipelineModel, rows: DataFrame, label: str = LABEL) -> DataFrame:

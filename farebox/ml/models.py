@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.operators.cleaning import has_value
-from farebox.ml.features import FEATURES, preprocessing_stages
+from farebox.ml.features import FEATURES, fit_features
 from farebox.schemas import CATEGORICAL_INPUT, LABEL, NUMERIC_INPUTS
 
 PREDICTION = "prediction"
@@ -90,9 +90,8 @@ def candidates(label: str = LABEL) -> dict[str, object]:
 def fit_pipeline(train: DataFrame, estimator, numeric: list[str] = NUMERIC_INPUTS,
                  categorical: str | None = CATEGORICAL_INPUT) -> tuple[PipelineModel, float]:
     """Fit preprocessing and one regressor on ``train``; returns the model and fit seconds."""
-    pipeline = Pipeline(stages=[*preprocessing_stages(numeric, categorical), estimator])
     start = time.perf_counter()
-    model = pipeline.fit(train)
+    model, _ = fit_regressor(fit_features(train, numeric, categorical), train, estimator)
     return model, time.perf_counter() - start
 
 

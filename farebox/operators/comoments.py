@@ -1,127 +1,76 @@
-"""Pairwise co-moments of many numeric columns, for correlation matrices.
+"""Correlations of many numeric columns, each pair over the rows that have both values.
 
 A grouped aggregate per column pair (n*(n-1)/2 of them) does not fit Spark's
-generated code and falls back to per-row interpretation. Instead each task
-folds its Arrow batches into pairwise moment matrices with numpy (one matrix
-product per batch), emits one row per column pair, and Spark merges the
-per-partition moments with the parallel variance formula. Only
-``partitions x pairs`` small rows are shuffled, whatever the row count.
-
-Missing values (null or NaN) are dropped pair by pair. Each batch is shifted
-by its first valid value per column before summing, so a constant column has
-exactly zero spread and large offsets do not cancel digits away.
+generated code and falls back to per-row interpretation. Instead each row
+becomes one vector of its centred values, their squares and a mask of which
+values are present. The products of all these entries, summed over the rows (a
+Gram matrix, which Spark's linear algebra adds up task by task in the JVM),
+hold the moments of every pair. What reaches the driver is that one matrix,
+whose size depends on the number of columns alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.functions import array_to_vector
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MOMENT_SCHEMA = ("i int, j int, n double, mean_x double, mean_y double, "
-                 "m2x double, m2y double, cxy double")
+# Below this share of the squared distance from the column's mean, the spread of a pair is summed anew.
+CANCELLED = 1e-8
+
 
+def _centres(values: DataFrame) -> list[float]:
+    """The mean of each column; the value itself where a column holds only one, so that nothing is left of it."""
+    stats = values.agg(*[f(c).alias(f"{name}_{c}") for c in values.columns
+                         for name, f in (("lo", F.min), ("hi", F.max), ("mean", F.avg))]).first()
+    return [(stats[f"lo_{c}"] if stats[f"lo_{c}"] == stats[f"hi_{c}"] else stats[f"mean_{c}"]) or 0.0
+            for c in values.columns]
 
-def _moments_per_partition(k: int):
-    """The per-task fold. Its helpers are nested so the closure ships whole to
-    Python workers, which then need only numpy and pandas."""
 
-    def batch_moments(x: np.ndarray):
-        valid = ~np.isnan(x)
-        shift = np.zeros(k)
-        for c in range(k):
-            idx = np.flatnonzero(valid[:, c])
-            if idx.size:
-                shift[c] = x[idx[0], c]
-        z = np.where(valid, x - shift, 0.0)
-        w = valid.astype(float)
-        n = w.T @ w
-        s = z.T @ w
-        q = (z * z).T @ w
-        p = z.T @ z
-        with np.errstate(invalid="ignore", divide="ignore"):
-            mean_z = np.where(n > 0, s / n, 0.0)
-            m2 = np.where(n > 0, q - s * mean_z, 0.0)
-            c = np.where(n > 0, p - s * mean_z.T, 0.0)
-        return n, mean_z + shift[:, None], np.maximum(m2, 0.0), c
+def _gram(values: DataFrame, centres: list[float]) -> np.ndarray:
+    centred = [F.coalesce(F.col(c) - F.lit(m), F.lit(0.0)) for c, m in zip(values.columns, centres)]
+    present = [F.col(c).isNotNull().cast("double") for c in values.columns]
+    vectors = values.select(array_to_vector(F.array(*centred, *[z * z for z in centred], *present)).alias("v"))
+    width = 3 * len(centres)
+    return RowMatrix(MLUtils.convertVectorColumnsFromML(vectors, "v"), 0, width).computeGramianMatrix().toArray()
 
-    def merge(a, b):
-        na, ma, m2a, ca = a
-        nb, mb, m2b, cb = b
-        n = na + nb
-        with np.errstate(invalid="ignore", divide="ignore"):
-            frac = np.where(n > 0, nb / n, 0.0)
-            delta = mb - ma
-            mean = np.where(na == 0, mb, np.where(nb == 0, ma, ma + delta * frac))
-            weight = np.where(n > 0, na * nb / n, 0.0)
-        delta = np.where((na > 0) & (nb > 0), delta, 0.0)
-        return n, mean, m2a + m2b + delta * delta * weight, ca + cb + delta * delta.T * weight
 
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        state = None
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            part = batch_moments(pdf.to_numpy(dtype=float, na_value=np.nan))
-            state = part if state is None else merge(state, part)
-        if state is None:
-            return
-        n, mean, m2, c = state
-        i, j = np.triu_indices(k)
-        yield pd.DataFrame({
-            "i": i.astype("int32"), "j": j.astype("int32"), "n": n[i, j],
-            "mean_x": mean[i, j], "mean_y": mean[j, i],
-            "m2x": m2[i, j], "m2y": m2[j, i], "cxy": c[i, j],
-        })
-    return fold
+def _own_correlation(x: str, y: str) -> Column:
+    """Pearson r of one pair by Spark's own moments; null where a side does not vary."""
+    both = F.col(x).isNotNull() & F.col(y).isNotNull()
+    a, b = F.when(both, F.col(x)), F.when(both, F.col(y))
+    r = F.try_divide(F.covar_pop(a, b), F.sqrt(F.var_pop(a) * F.var_pop(b)))
+    return F.when((F.min(a) < F.max(a)) & (F.min(b) < F.max(b)), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def pairwise_correlations(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson r for every ordered pair of ``columns``: ``x``, ``y``, ``r``.
 
-    r is null when fewer than two rows have both values or either side does
-    not vary there; r(x, x) is 1 for a varying column.
+    Null and NaN are missing values. r is null when fewer than two rows have
+    both values, when either side does not vary there, or when a value is
+    infinite; r(x, x) is 1 for a varying column. The rows are read twice, once
+    for the means. Pairs whose common rows lie so far from a column's mean that
+    digits cancel are computed on their own in one more pass.
     """
     k = len(columns)
-    values = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(columns)])
-    moments = values.mapInPandas(_moments_per_partition(k), MOMENT_SCHEMA)
-    pair = Window.partitionBy("i", "j")
-    has = F.col("n") > 0
-    total = F.sum("n").over(pair)
-
-    def grand(mean: str):
-        lo, hi = F.min(F.when(has, F.col(mean))).over(pair), F.max(F.when(has, F.col(mean))).over(pair)
-        weighted = F.sum(F.when(has, F.col("n") * F.col(mean))).over(pair) / total
-        # Equal partition means (a constant column) stay exact.
-        return F.when(lo == hi, lo).otherwise(weighted)
-
-    centred = moments.select("i", "j", "n", "m2x", "m2y", "cxy",
-                             (F.col("mean_x") - grand("mean_x")).alias("dx"),
-                             (F.col("mean_y") - grand("mean_y")).alias("dy"))
-    dx = F.when(has, F.col("dx")).otherwise(0.0)
-    dy = F.when(has, F.col("dy")).otherwise(0.0)
-    merged = centred.groupBy("i", "j").agg(
-        F.sum("n").alias("n"),
-        (F.sum("m2x") + F.sum(F.col("n") * dx * dx)).alias("sxx"),
-        (F.sum("m2y") + F.sum(F.col("n") * dy * dy)).alias("syy"),
-        (F.sum("cxy") + F.sum(F.col("n") * dx * dy)).alias("sxy"))
-    enough = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
-    raw_r = F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(
-        F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
-    r = F.when(enough, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw_r)))
-    spark = SparkSession.active()
-    # Every pair of column positions, so pairs no row fills still appear (with null r).
-    pairs = spark.createDataFrame([(a, b) for a in range(k) for b in range(a, k)], "i int, j int")
-    names = F.array(*[F.lit(c) for c in columns])
-    full = pairs.join(merged.select("i", "j", r.alias("r")), ["i", "j"], "left")
-    both = F.array(
-        F.struct(F.element_at(names, F.col("i") + 1).alias("x"),
-                 F.element_at(names, F.col("j") + 1).alias("y"), F.col("r").alias("r")),
-        F.struct(F.element_at(names, F.col("j") + 1).alias("x"),
-                 F.element_at(names, F.col("i") + 1).alias("y"), F.col("r").alias("r")))
-    mirrored = full.select(F.explode(F.when(F.col("i") == F.col("j"), F.slice(both, 1, 1))
-                                     .otherwise(both)).alias("p"))
-    return mirrored.select("p.x", "p.y", "p.r")
+    numbers = [F.col(c).cast("double") for c in columns]
+    values = df.select(*[F.when(~F.isnan(v), v).alias(f"c{i}") for i, v in enumerate(numbers)])
+    gram = _gram(values, _centres(values))
+    z, squares, present = slice(0, k), slice(k, 2 * k), slice(2 * k, 3 * k)
+    with np.errstate(invalid="ignore", divide="ignore"):
+        n, sums, raw = gram[present, present], gram[z, present], gram[squares, present]
+        spread = raw - sums * sums / n
+        r = (gram[z, z] - sums * sums.T / n) / np.sqrt(spread * spread.T)
+        defined = (n >= 2) & (spread > 0) & (spread.T > 0) & np.isfinite(r)
+    found = {(i, j): (1.0 if i == j else float(np.clip(r[i, j], -1, 1))) if defined[i, j] else None
+             for i in range(k) for j in range(k)}
+    close = (n >= 2) & (spread <= CANCELLED * raw) & (raw > 0)
+    again = [(i, j) for i in range(k) for j in range(i + 1, k) if close[i, j] or close[j, i]]
+    if again:
+        own = values.agg(*[_own_correlation(f"c{i}", f"c{j}") for i, j in again]).first()
+        found |= {pair: value for (i, j), value in zip(again, own) for pair in ((i, j), (j, i))}
+    return df.sparkSession.createDataFrame(
+        [(columns[i], columns[j], value) for (i, j), value in found.items()], "x string, y string, r double")

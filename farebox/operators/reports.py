@@ -1,11 +1,12 @@
-"""The duration, payment and zone reports, per-hour trip counts and prediction drift."""
+"""The duration, payment and zone reports, per-hour trip counts, prediction drift and request outcomes."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.aggregates import half_up_mean
+from farebox.operators.requests import first_deliveries, rejection_reasons
 from farebox.schemas import LABEL
 
 
@@ -88,15 +89,24 @@ def prediction_log_hourly(log: DataFrame) -> DataFrame:
         F.count_distinct("username").alias("users"))
 
 
+def ride_minutes() -> Column:
+    """Minutes from ``picked_up_at`` to ``dropped_off_at``, measured as trip durations are."""
+    return F.round((F.unix_seconds("dropped_off_at") - F.unix_seconds("picked_up_at")) / 60, 2)
+
+
+def counting_rides(rides: DataFrame, max_duration: float = 120.0) -> DataFrame:
+    """Rides with both times known that took between 0 and ``max_duration`` minutes: ``request_id``, ``actual``."""
+    return rides.select("request_id", ride_minutes().alias("actual")).where(
+        (F.col("actual") > 0) & (F.col("actual") < max_duration))
+
+
 def live_accuracy(requests: DataFrame, predictions: DataFrame, rides: DataFrame,
                   max_duration: float = 120.0) -> DataFrame:
     """Per UTC date of receipt: predictions, rides that followed, and the prediction error over them.
 
     A ride counts when both times are known and it took between 0 and ``max_duration`` minutes.
     """
-    minutes = F.round((F.unix_seconds("dropped_off_at") - F.unix_seconds("picked_up_at")) / 60, 2)
-    taken = rides.select("request_id", minutes.alias("actual")).where(
-        (F.col("actual") > 0) & (F.col("actual") < max_duration))
+    taken = counting_rides(rides, max_duration)
     days = F.floor(F.unix_seconds("received_at") / 86_400).cast("int")
     joined = (requests.select("request_id", F.date_from_unix_date(days).alias("request_date"))
               .join(predictions.select("request_id", "predicted_duration"), "request_id")
@@ -131,3 +141,23 @@ def daily_trip_summary(silver: DataFrame) -> DataFrame:
     return silver.groupBy(F.to_date("tpep_pickup_datetime").alias("pickup_date"), "pickup_hour", "payment_type").agg(
         F.count(F.lit(1)).alias("total_trips"), F.sum(LABEL).alias("total_minutes"),
         F.sum("fare_amount").alias("total_fare"))
+
+
+def request_outcomes(requests: DataFrame, rides: DataFrame) -> DataFrame:
+    """What became of every request: one row per id among the parsed deliveries or the rides.
+
+    ``status`` is 'accepted' or 'rejected' by the first delivery, or 'lost'
+    where only the ride is known. ``wait_minutes`` runs from the earliest known
+    send time to the pickup and is negative where the ride began first.
+    """
+    received = F.struct(F.col("received_at").isNull(), "received_at", "user_id")
+    first = first_deliveries(requests, F.count(F.lit(1)).alias("deliveries"), F.min("requested_at").alias("sent"),
+                             F.min(received)["user_id"].alias("account"))
+    judged = first.select(
+        "request_id", F.col("account").alias("user_id"), F.col("received_at").alias("first_received"), "deliveries",
+        "sent", F.when(F.size(rejection_reasons(first)) == 0, "accepted").otherwise("rejected").alias("status"))
+    taken = rides.select("request_id", "picked_up_at", ride_minutes().alias("ride_minutes"), F.lit(True).alias("taken"))
+    return judged.join(taken, "request_id", "full").select(
+        "request_id", "user_id", "first_received", F.coalesce("deliveries", F.lit(0)).alias("deliveries"),
+        F.coalesce("status", F.lit("lost")).alias("status"), F.coalesce("taken", F.lit(False)).alias("has_ride"),
+        ((F.unix_micros("picked_up_at") - F.unix_micros("sent")) / 60_000_000).alias("wait_minutes"), "ride_minutes")

@@ -59,6 +59,10 @@ def training_split(df: DataFrame, train_fraction: float = 0.8, seed: int = 42,
     also sees the same rows in the same places on every run. They are stored in
     the shared checkpoint folder: every pass reads them there.
     """
-    labelled = assign_split(_with_ids(df), train_fraction, seed)
+    return spread_for_fitting(assign_split(_with_ids(df), train_fraction, seed), partitions)
+
+
+def spread_for_fitting(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Rows dealt to ``partitions`` by their ``trip_id`` and stored, as ``training_split`` does; the id is dropped."""
     target = partitions or df.sparkSession.sparkContext.defaultParallelism
-    return reliable_checkpoint(labelled.repartition(target, TRIP_ID).sortWithinPartitions(TRIP_ID).drop(TRIP_ID, COPY))
+    return reliable_checkpoint(df.repartition(target, TRIP_ID).sortWithinPartitions(TRIP_ID).drop(TRIP_ID, COPY))

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.operators import distributions as dist
+from farebox.operators.traffic import with_recent_pace
 from farebox.plans.cleaning_jobs import SILVER_EXACT_SQL, stored_or_lazy_silver
 from farebox.plans.request_jobs import ACCEPTED_REQUESTS_SQL, accepted_requests, requests_table
 from farebox.schemas import CATEGORICAL_INPUT, MODEL_INPUTS
@@ -66,6 +67,25 @@ FROM p GROUP BY user_id
 """
 
 
+# Each start is compared with every trip of its zone.
+RECENT_TRAFFIC_FEATURES_SQL = f"""
+WITH s AS MATERIALIZED ({SILVER_EXACT_SQL}),
+recent AS (
+  SELECT zone, began, count(*) AS rides, sum(trip_duration) / sum(trip_distance) AS pace
+  FROM (SELECT DISTINCT PULocationID AS zone, tpep_pickup_datetime AS began FROM s) t
+  JOIN s ON PULocationID = zone AND tpep_dropoff_datetime < began
+        AND tpep_dropoff_datetime >= began - INTERVAL 60 MINUTE
+  GROUP BY zone, began)
+SELECT s.*, coalesce(rides, 0) AS recent_trips, pace AS recent_pace
+FROM s LEFT JOIN recent ON PULocationID = zone AND tpep_pickup_datetime = began
+"""
+
+
+def recent_traffic_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean trips with the number and pace of rides around their pickup zone in the hour before."""
+    return with_recent_pace(stored_or_lazy_silver(spark, tables_dir))
+
+
 def fare_per_mile_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean trips with an unusual fare per mile for their rate code."""
     return dist.fare_per_mile_outliers(stored_or_lazy_silver(spark, tables_dir))

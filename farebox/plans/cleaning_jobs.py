@@ -21,7 +21,7 @@ from farebox.plans.silver import read_table, replace_table, silver_trips
 from farebox.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, SILVER_COLUMNS
 from farebox.session import table_path, work_dir
 from farebox.sources.landing import land_trip_files, read_landed_trips
-from farebox.sources.bronze import read_bronze, read_files_schema, schema_report
+from farebox.sources.bronze import read_bronze, read_file_schemas, schema_report, type_conflicts
 from farebox.sources.tables import files_key
 
 # Raw trips with duration (whole seconds, floored, / 60, rounded to 2 places).
@@ -228,8 +228,13 @@ def keyed_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bronze_schema_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw trip files checked against the declared 20-column schema, column by column."""
-    found = read_files_schema(spark, table_path(tables_dir, "trip_records"))
-    return schema_report(found, spark=spark)
+    groups = read_file_schemas(spark, table_path(tables_dir, "trip_records"))
+    return schema_report(*[schema for _, schema in groups], spark=spark)
+
+
+def bronze_type_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw trip files that give a declared column another type, to send back or convert before cleaning."""
+    return type_conflicts(spark, read_file_schemas(spark, table_path(tables_dir, "trip_records")))
 
 
 BRONZE_LANDING_SQL = """

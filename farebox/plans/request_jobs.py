@@ -13,14 +13,15 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.ml.models import fit_pipeline, random_forest, regression_metrics, save_model
 from farebox.operators import reports
 from farebox.operators import requests as rq
 from farebox.plans.daily_jobs import saved_model
-from farebox.schemas import OPTIONAL_FIELDS, PREDICTION_LOG_SCHEMA, REQUEST_FIELDS
+from farebox.schemas import LABEL, OPTIONAL_FIELDS, PREDICTION_LOG_SCHEMA, REQUEST_FIELDS
 from farebox.session import reliable_checkpoint, table_path, work_dir
 from farebox.sources.prediction_log import append_predictions, read_appended
 from farebox.sources.requests import read_prediction_log, read_requests
-from farebox.sources.tables import write_once
+from farebox.sources.tables import new_version_path, write_once
 
 MODEL_VERSION = "v1.0"
 LOG = "shared_prediction_log"
@@ -185,12 +186,71 @@ def live_prediction_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark.read.parquet(table_path(tables_dir, "completed_trips")))
 
 
+# JUDGED_REQUESTS_SQL judges first deliveries; the account is the smallest of those received first.
+REQUEST_OUTCOMES_SQL = f"""
+WITH judged AS ({JUDGED_REQUESTS_SQL}),
+deliveries AS (
+  SELECT request_id, count(*) AS deliveries, min(received_at) AS first_received, min(requested_at) AS sent,
+         min(user_id) FILTER (received_at = earliest) AS user_id
+  FROM (SELECT *, min(received_at) OVER (PARTITION BY request_id) AS earliest FROM trip_requests) t
+  GROUP BY request_id)
+SELECT coalesce(d.request_id, c.request_id) AS request_id, d.user_id, first_received,
+       coalesce(deliveries, 0) AS deliveries,
+       CASE WHEN d.request_id IS NULL THEN 'lost' WHEN len(reasons) = 0 THEN 'accepted' ELSE 'rejected' END AS status,
+       c.request_id IS NOT NULL AS has_ride, (epoch_us(picked_up_at) - epoch_us(sent)) / 6e7 AS wait_minutes,
+       round((epoch_us(dropped_off_at) // 1000000 - epoch_us(picked_up_at) // 1000000) / 60, 2) AS ride_minutes
+FROM deliveries d JOIN judged j ON d.request_id = j.request_id
+FULL JOIN completed_trips c ON d.request_id = c.request_id
+"""
+
+
+def request_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every request traced to its outcome: lost, rejected or accepted, with or without a ride."""
+    return reports.request_outcomes(rq.parse_requests(requests_table(spark, tables_dir)),
+                                    spark.read.parquet(table_path(tables_dir, "completed_trips")))
+
+
 def prediction_log_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The given prediction log per model version and hour; ``reports.prediction_log_hourly``
     gives the same for ``prediction_log``, which includes appended predictions."""
     return reports.prediction_log_hourly(spark.read.parquet(table_path(tables_dir, "eta_predictions")))
 
 
+def run_retrain_on_rides(requests: DataFrame, rides: DataFrame, current: PipelineModel, out_dir: str,
+                         test_days: int = 7) -> DataFrame:
+    """Fit a forest on the rides that followed ``requests`` and compare it with ``current`` on the latest ones.
+
+    Test rides are those of the last ``test_days`` UTC dates of receipt; all
+    earlier ones train. The model with the lower error, ``current`` on a tie, is
+    saved whole as a new version under ``out_dir``, the proposal for scoring.
+    Without any training ride there is nothing to fit, which is an error.
+    """
+    spark = requests.sparkSession
+    day = F.floor(F.unix_seconds("received_at") / 86_400)
+    taken = reliable_checkpoint(
+        rq.with_rate_code_type(requests).join(reports.counting_rides(rides), "request_id")
+        .withColumns({LABEL: F.col("actual"), "day": day}).repartition(spark.sparkContext.defaultParallelism, "request_id")
+        .sortWithinPartitions("request_id"))
+    last = taken.agg(F.max("day")).first()[0]
+    train, test = taken.where(F.col("day") <= F.lit(last) - test_days), taken.where(F.col("day") > F.lit(last) - test_days)
+    new, _ = fit_pipeline(train, random_forest())
+    compared = {"current": (current, 0), "new": (new, train.count())}
+    errors = {name: regression_metrics(model.transform(test)).first() for name, (model, _) in compared.items()}
+    best = "new" if errors["new"]["rmse"] < errors["current"]["rmse"] else "current"
+    save_model(compared[best][0], f"{new_version_path(out_dir)}/model")
+    return spark.createDataFrame(
+        [(name, seen, errors[name]["rows"], errors[name]["rmse"], errors[name]["mae"], name == best)
+         for name, (_, seen) in compared.items()],
+        "model string, training_rides long, test_rides long, rmse double, mae double, chosen boolean")
+
+
+def retrain_on_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The saved model against one trained on real rides, and which of them to score with."""
+    return run_retrain_on_rides(
+        accepted_requests(spark, tables_dir), spark.read.parquet(table_path(tables_dir, "completed_trips")),
+        saved_model(spark, tables_dir), work_dir(spark, tables_dir, "proposed_models"))
+
+
 REQUEST_DELIVERY_DELAY_SQL = """
 WITH first AS (
   SELECT * FROM trip_requests

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.schemas import BRONZE_SCHEMA
+from farebox.sources.tables import data_files
+
+# Spark's name for the error that files give one column different types.
+TYPES_DIFFER = "CANNOT_MERGE_SCHEMAS"
 
 
 def read_bronze(spark: SparkSession, path: str,
@@ -19,27 +25,52 @@ def read_bronze(spark: SparkSession, path: str,
     return spark.read.schema(schema).parquet(path)
 
 
-def read_files_schema(spark: SparkSession, path: str) -> T.StructType:
-    """The columns any of the files carries (footers of all files, read by Spark tasks; no data).
+def read_file_schemas(spark: SparkSession, path: str) -> list[tuple[list[str], T.StructType]]:
+    """The trip files under ``path`` in groups that can be read together, each with its columns.
 
-    Files that give one column different types cannot be read together; Spark's
-    error then names the column and both types.
+    Spark tasks read the footers, never the data. Files that give one column
+    different types cannot share a schema: such a group is halved until its
+    files agree. Files are taken by path, and deliveries change type at some
+    date, so few groups are tried however many files there are.
     """
-    return spark.read.option("mergeSchema", "true").parquet(path).schema
+    def agreeing(files: list[str]) -> list[tuple[list[str], T.StructType]]:
+        try:
+            return [(files, spark.read.option("mergeSchema", "true").parquet(*files).schema)]
+        except (PySparkException, Py4JJavaError) as error:
+            if len(files) == 1 or TYPES_DIFFER not in str(error):
+                raise
+        middle = len(files) // 2
+        return agreeing(files[:middle]) + agreeing(files[middle:])
+
+    files = sorted(r.path for r in data_files(spark, path).select("path").collect())
+    return agreeing(files) if files else []
+
+
+def type_conflicts(spark: SparkSession, groups: list[tuple[list[str], T.StructType]],
+                   declared: T.StructType = BRONZE_SCHEMA) -> DataFrame:
+    """Each file and column whose type is not the declared one: ``file``, ``column``, ``expected_type``, ``found_type``."""
+    expected = {f.name: f.dataType.simpleString() for f in declared.fields}
+    rows = [(file, f.name, expected[f.name], f.dataType.simpleString()) for files, schema in groups for f in schema
+            if f.name in expected and f.dataType.simpleString() != expected[f.name] for file in files]
+    return spark.createDataFrame(rows, "file string, column string, expected_type string, found_type string")
 
 
-def schema_report(found: T.StructType, declared: T.StructType = BRONZE_SCHEMA,
+def schema_report(*found: T.StructType, declared: T.StructType = BRONZE_SCHEMA,
                   spark: SparkSession | None = None) -> DataFrame:
-    """Compare a file schema with the declared one, column by column.
+    """Compare the schemas of files with the declared one, column by column.
 
     One row per name in either schema: ``column``, ``expected_type``,
     ``found_type`` and ``status`` ('ok', 'missing', 'extra' or 'type').
-    Names match exactly, case included. Both schemas are metadata, so the
-    report is a tiny local frame.
+    Names match exactly, case included. Where files disagree, ``found_type``
+    names every type, joined by '|'. Schemas are metadata, so the report is a
+    tiny local frame.
     """
     spark = spark or SparkSession.active()
     expected = {f.name: f.dataType.simpleString() for f in declared.fields}
-    actual = {f.name: f.dataType.simpleString() for f in found.fields}
+    types: dict[str, set[str]] = {}
+    for f in (f for schema in found for f in schema.fields):
+        types.setdefault(f.name, set()).add(f.dataType.simpleString())
+    actual = {name: "|".join(sorted(kinds)) for name, kinds in types.items()}
     names = list(expected) + [n for n in actual if n not in expected]
     rows = []
     for name in names:

@@ -13,7 +13,7 @@ import pytest
 
 from farebox.session import build_session
 
-TABLES = ("trip_records", "trip_requests", "eta_predictions")
+TABLES = ("trip_records", "trip_requests", "eta_predictions", "completed_trips")
 
 
 def data_dir(scale: str) -> str:

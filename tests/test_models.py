@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import math
+from datetime import date
+
+from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import functions as F
 
 from farebox.ml import features as feat
 from farebox.ml import models
+from farebox.ml.backtest import backtest_weeks, weeks_to_test
 from farebox.plans import daily_jobs, model_jobs
 from farebox.plans.cleaning_jobs import exact_silver
 
@@ -104,3 +109,35 @@ def test_split_is_complete_and_disjoint(spark, small_dir):
     got = rows(model_jobs.split_report(spark, small_dir))
     assert sum(r[1] for r in got) == exact_silver(spark, small_dir).where("trip_duration IS NOT NULL").count()
     assert abs(sum(r[2] for r in got) - 100.0) < 1e-9
+
+
+def test_ranges_hold_the_chosen_share_and_survive_a_reload(spark, medium_dir):
+    found = model_jobs.duration_ranges(spark, medium_dir).selectExpr(
+        "count(*) AS n", "avg(DOUBLE(trip_duration BETWEEN lower_duration AND upper_duration)) AS held",
+        "min(lower_duration) AS lowest", "min(upper_duration - lower_duration) AS narrowest",
+        "avg(upper_duration - lower_duration) / (percentile(trip_duration, 0.9) - percentile(trip_duration, 0.1)) AS width",
+    ).first()
+    assert abs(found["held"] - 0.8) < 0.02 + 2 / found["n"] ** 0.5
+    assert found["lowest"] >= 0 and found["narrowest"] >= 0 and found["width"] < 0.5
+
+
+def test_one_pass_fit_equals_the_stages_fitted_one_by_one(spark, small_dir):
+    train = feat.model_rows(exact_silver(spark, small_dir))
+    together = rows(feat.feature_matrix(feat.fit_features(train), train))
+    apart = rows(feat.feature_matrix(Pipeline(stages=feat.preprocessing_stages()).fit(train), train))
+    assert len(together) == len(apart) > 0
+    for (label, a), (other, b) in zip(together, apart):
+        assert label == other and all(math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9) for x, y in zip(a, b))
+
+
+def test_backtest_predicts_each_week_from_those_before(spark):
+    weeks = {date(2025, 3, d): n for d, n in ((3, 5), (10, 60), (17, 35))}
+    assert weeks_to_test(weeks) == {date(2025, 3, 17): 65}
+    trips = spark.sql("""SELECT id AS trip_id, TIMESTAMP_NTZ'2025-03-03 00:00:00' + make_dt_interval(INT(id / 20)) AS
+        tpep_pickup_datetime, 1L AS passenger_count, DOUBLE(id % 9 + 1) AS trip_distance, 1L AS RatecodeID,
+        10D AS fare_amount, 0D AS tip_amount, 0D AS tolls_amount, 0D AS Airport_fee, 8 AS pickup_hour,
+        3D * (id % 9 + 1) + IF(id >= 280, 10, 0) AS trip_duration FROM range(420)""")
+    found = rows(backtest_weeks(trips, models.elastic_net()).orderBy("week_start"))
+    assert [r[:3] for r in found] == [(date(2025, 3, 10), 140, 140), (date(2025, 3, 17), 280, 140)]
+    # The last week's rides take ten minutes longer, which no earlier week shows.
+    assert found[0][4] < 1 and math.isclose(found[1][4], 10, abs_tol=0.5)

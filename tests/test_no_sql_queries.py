@@ -106,6 +106,18 @@ def test_complete_silver_through_the_database(spark, small_dir):
     assert back.where(F.col("Airport_fee").isNull()).count() == 0
 
 
+def test_files_that_disagree_on_a_type_are_reported(spark, tmp_path):
+    folder = f"{tmp_path}/trip_records.parquet"
+    for kind in ("int", "int", "int", "bigint", "bigint"):
+        spark.range(2).selectExpr(f"CAST(id AS {kind}) AS VendorID", "1.5D AS trip_distance").coalesce(1).write.mode(
+            "append").parquet(folder)
+    report = {r[0]: r[1:] for r in rows(cleaning_jobs.bronze_schema_report(spark, str(tmp_path)))}
+    assert report["VendorID"] == ("int", "bigint|int", "type")
+    assert report["trip_distance"] == ("double", "double", "ok")
+    conflicts = rows(cleaning_jobs.bronze_type_conflicts(spark, str(tmp_path)))
+    assert len({r[0] for r in conflicts}) == 2 and {r[1:] for r in conflicts} == {("VendorID", "int", "bigint")}
+
+
 def test_schema_report_matches_sql(spark, small_dir):
     got = sorted(rows(cleaning_jobs.bronze_schema_report(spark, small_dir)))
     want = sorted(duck(small_dir).sql(cleaning_jobs.BRONZE_SCHEMA_REPORT_SQL).fetchall())

@@ -115,6 +115,14 @@ def test_blank_counts_do_not_trim(spark):
     assert {r[0]: r[1] for r in rows(profiling.null_counts(df.withColumn("g", F.lit(1))))} == {"f": 1, "g": 0}
 
 
+def test_correlation_far_from_the_mean_keeps_its_digits(spark):
+    df = spark.sql("""SELECT CASE WHEN id < 500 THEN id / 1e4 ELSE 1e6 END AS a, CASE WHEN id < 500 THEN 3 * id END AS b,
+                      CASE WHEN id >= 500 THEN id END AS c FROM range(1000)""")
+    got = {(x, y): r for x, y, r in rows(profiling.correlation_matrix(df, ["a", "b", "c"]))}
+    assert math.isclose(got["a", "b"], 1.0, rel_tol=1e-12) and got["b", "a"] == got["a", "b"]
+    assert got["a", "c"] is None and got["b", "c"] is None and got["a", "a"] == 1.0
+
+
 def test_correlations_merge_across_partitions(spark):
     import numpy as np
     rng = np.random.default_rng(7)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from farebox.ml import models
 from farebox.ml.features import model_rows
 from farebox.plans import cleaning_jobs, daily_jobs, model_jobs, request_jobs
-from farebox.session import table_path
+from farebox.session import table_path, work_dir
 from farebox.sources.landing import land_trip_files, read_landed_trips
+from farebox.sources.tables import latest_version
 
 from conftest import duck, rows
 
@@ -71,3 +72,20 @@ def test_files_land_once_and_unchanged(spark, small_dir, tmp_path):
     assert landed.exceptAll(raw).isEmpty() and raw.exceptAll(landed).isEmpty()
     got = rows(cleaning_jobs.bronze_landing(spark, small_dir).orderBy(F.col("pickup_date")))
     assert got == duck(small_dir).sql(cleaning_jobs.BRONZE_LANDING_SQL + " ORDER BY 1 NULLS FIRST").fetchall()
+
+
+def test_model_trained_on_rides_is_proposed_and_the_saved_one_stays(spark, small_dir, board):
+    before = daily_jobs.saved_model_path(spark, small_dir)
+    found = {r.model: r for r in request_jobs.retrain_on_rides(spark, small_dir).collect()}
+    (held, seen), = duck(small_dir).sql(f"""
+        WITH r AS (SELECT CAST(epoch_us(received_at) // 86400000000 AS BIGINT) AS day,
+                     round((epoch_us(dropped_off_at) // 1000000 - epoch_us(picked_up_at) // 1000000) / 60, 2) AS actual
+                   FROM ({request_jobs.ACCEPTED_REQUESTS_SQL}) a JOIN completed_trips USING (request_id)),
+        k AS (SELECT *, max(day) OVER () - day < 7 AS late FROM r WHERE actual > 0 AND actual < 120)
+        SELECT count_if(late), count_if(NOT late) FROM k""").fetchall()
+    assert (found["new"].training_rides, found["current"].training_rides) == (seen, 0)
+    assert found["new"].test_rides == found["current"].test_rides == held
+    assert [r.rmse for r in found.values() if r.chosen] == [min(r.rmse for r in found.values())]
+    assert daily_jobs.saved_model_path(spark, small_dir) == before
+    path = latest_version(spark, work_dir(spark, small_dir, "proposed_models"), inside="model/metadata")
+    assert models.load_model(f"{path}/model").stages
