@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.ml.models import fit_pipeline, regression_metrics
-from farebox.operators.sampling import spread_for_fitting
+from farebox.operators.identity import COPY, TRIP_ID
 from farebox.schemas import PICKUP
+from farebox.session import reliable_checkpoint
 
 WEEK = "week_start"
 
@@ -41,7 +42,7 @@ def backtest_weeks(rows: DataFrame, estimator, least_share: float = 0.1, paralle
     fits run at a time, since the many short steps of one leave executors idle.
     """
     spark = rows.sparkSession
-    stored = spread_for_fitting(rows.withColumn(WEEK, monday()).drop(PICKUP))
+    stored = reliable_checkpoint(rows.withColumn(WEEK, monday()).drop(PICKUP, TRIP_ID, COPY))
     counts = {r[WEEK]: r["count"] for r in stored.groupBy(WEEK).count().collect()}
 
     def test(week: date, earlier: int) -> tuple:
