@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from farebox.ml import models
 from farebox.ml.alike import WEIGHT, for_weighted_points, levels_of, nearest_level, sum_up_alike
 from farebox.ml.features import fit_features
+from farebox.operators.sampling import training_split
 
 from conftest import rows
 
@@ -59,3 +60,10 @@ def test_forest_fitted_on_points_predicts_as_well_as_one_fitted_on_rows(spark):
     assert model.stages[-1].getWeightCol() == WEIGHT
     r2, want = (models.regression_metrics(m.transform(trips)).first()["r2"] for m in (model, by_rows))
     assert r2 > want - 0.05
+
+
+def test_training_rows_are_dealt_to_as_many_parts_as_a_shuffle_has(spark):
+    split = training_split(spark.range(2_000).selectExpr("id AS trip_id", "id AS x"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert parts > spark.sparkContext.defaultParallelism
+    assert split.select(F.input_file_name()).distinct().count() == parts
