@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
@@ -67,3 +68,12 @@ def test_training_rows_are_dealt_to_as_many_parts_as_a_shuffle_has(spark):
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert parts > spark.sparkContext.defaultParallelism
     assert split.select(F.input_file_name()).distinct().count() == parts
+
+
+def test_boosting_keeps_no_earlier_trees_in_its_tasks(spark):
+    made = spark.range(400).selectExpr("id % 20 x", "id % 7 y", "double(id % 20 * (id % 7)) trip_duration")
+    rows = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(made).repartition(2, "x")
+    every, seldom = models.boosted_trees(rounds=4, max_depth=3), models.boosted_trees(rounds=4, max_depth=3).setCheckpointInterval(10)
+    assert every.getCheckpointInterval() == 1
+    trees = [e.fit(rows).toDebugString.split("\n", 1)[1] for e in (every, seldom)]
+    assert trees[0] == trees[1]
