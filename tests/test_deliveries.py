@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from farebox.operators.identity import with_trip_ids
+from farebox.operators.identity import with_trip_ids, with_trip_ids_in_place
 from farebox.operators.sampling import assign_split, training_split
 from farebox.plans import cleaning_jobs
 from farebox.plans.incremental_silver import read_silver, update_silver
@@ -96,6 +96,14 @@ def test_equal_rows_are_numbered_from_one(spark):
     assert Counter(r["copy"] for r in got) == {1: 4, 2: 2, 3: 1, 4: 1} and len({r.trip_id for r in got}) == len(rows)
 
 
+@pytest.mark.parametrize("most", [0, 1000])
+def test_ids_given_in_place_are_the_same(spark, raw, most):
+    many = raw.unionAll(raw.limit(40)).unionAll(raw.limit(40)).repartition(7)
+    got = with_trip_ids_in_place(many, most=most)
+    assert got.columns == with_trip_ids(many).columns
+    assert _same(got, with_trip_ids(many))
+
+
 def test_training_rows_lie_the_same_for_one_file_and_twenty(spark, raw):
     def laid(rows):
         split = training_split(rows, partitions=3).withColumn("part", F.input_file_name())
