@@ -6,6 +6,7 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -47,6 +48,7 @@ def id_type(definition: str) -> str:
     return "<u2" if largest < 1 << 16 else "<u4"
 
 
+@lru_cache(maxsize=1)
 def word_encoder(definition: str) -> Callable[[str | None], np.ndarray]:
     """Ids of a text (null: empty) under a ``tokenizers`` vocabulary that drops white space.
 
@@ -56,6 +58,9 @@ def word_encoder(definition: str) -> Callable[[str | None], np.ndarray]:
     letters, digits and marks need no Unicode normalisation: they are cut into
     words here and only new words are merged. The name of a special token
     inside a text is that token, as the library has it.
+
+    The encoder last made is kept, so tasks that follow each other in one Python
+    process share what it has learned, at most ``CACHED_PIECES`` pieces and as many words.
     """
     from tokenizers import Tokenizer
 
@@ -91,7 +96,8 @@ def word_encoder(definition: str) -> Callable[[str | None], np.ndarray]:
         if new:
             if len(known) + len(new) > CACHED_PIECES:
                 known.clear()
-                merged.clear()
+                if len(merged) > CACHED_PIECES:
+                    merged.clear()
                 new = set(pieces)
             learn(list(new))
         return np.frombuffer(b"".join(map(known.__getitem__, pieces)), np.uint32)

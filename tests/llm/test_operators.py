@@ -270,6 +270,17 @@ def test_ids_equal_the_tokenizers_library(name, encoder):
         assert encode(text).tolist() == library.encode(text, add_special_tokens=False).ids, text
 
 
+def test_later_tasks_use_what_the_word_encoder_learned(monkeypatch):
+    from tokenizers import Tokenizer
+    definition = read_definition(tokenizer_path("word_bpe_49k.json"))
+    encode = word_encoder(definition)
+    assert word_encoder(read_definition(tokenizer_path("word_bpe_49k.json"))) is encode
+    monkeypatch.setattr("farebox.llm.tokens.CACHED_PIECES", 3)
+    library = Tokenizer.from_str(definition)
+    for text in ["one two three", "four, two five", "two six seven eight nine", "one two three"]:
+        assert encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_packed_ids_equal_the_tokenizers_library(spark):
     from tokenizers import Tokenizer
     path = tokenizer_path("byte_bpe_50k.json")
