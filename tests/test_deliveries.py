@@ -26,7 +26,9 @@ def _same(a, b):
 
 @pytest.fixture(scope="module")
 def raw(spark, small_dir):
-    return cleaning_jobs.bronze(spark, small_dir).cache()
+    trips = cleaning_jobs.bronze(spark, small_dir).cache()
+    yield trips
+    trips.unpersist()  # else later tests that look at plans would see this copy instead of the files
 
 
 def test_silver_follows_every_delivery(spark, raw, tmp_path):
