@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 from farebox.operators import reports
 from farebox.plans import cleaning_jobs, profile_jobs, report_jobs, request_jobs
+from farebox.plans.silver import silver_trips
 
 
 def _plan(df) -> str:
@@ -60,3 +62,10 @@ def test_profiles_of_many_columns_share_one_scan(spark, small_dir):
     plan = _plan(profile_jobs.categorical_value_counts(spark, small_dir))
     scans = [line for line in plan.split("\n") if line.startswith("(") and "Scan parquet" in line]
     assert "Expand" in plan and len(scans) == 1
+
+
+def test_cleaning_stays_small_enough_to_be_compiled(spark, small_dir, capsys):
+    # The JVM interprets methods of more than 8,000 bytes, which makes cleaning many times slower.
+    silver_trips(cleaning_jobs.bronze(spark, small_dir), exact=False).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8_000
