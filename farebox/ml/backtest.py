@@ -9,7 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.ml.models import fit_pipeline, regression_metrics
+from farebox.ml.models import fit_pipeline, regression_metrics, score
 from farebox.operators.identity import COPY, TRIP_ID
 from farebox.schemas import PICKUP
 from farebox.session import reliable_checkpoint
@@ -47,7 +47,7 @@ def backtest_weeks(rows: DataFrame, estimator, least_share: float = 0.1, paralle
 
     def test(week: date, earlier: int) -> tuple:
         model, _ = fit_pipeline(stored.where(F.col(WEEK) < F.lit(week)).drop(WEEK), estimator.copy())
-        found = regression_metrics(model.transform(stored.where(F.col(WEEK) == F.lit(week)))).first()
+        found = regression_metrics(score(model, stored.where(F.col(WEEK) == F.lit(week)))).first()
         return week, earlier, found["rows"], found["rmse"], found["mae"]
 
     with ThreadPool(parallelism) as pool:

@@ -13,7 +13,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.ml.models import fit_pipeline, random_forest, regression_metrics, save_model
+from farebox.ml.models import fit_pipeline, random_forest, regression_metrics, save_model, score
 from farebox.operators import reports
 from farebox.operators import requests as rq
 from farebox.plans.daily_jobs import saved_model
@@ -147,7 +147,7 @@ def run_score_requests(requests: DataFrame, model: PipelineModel, older_logs: li
     run = run_id or at.strftime("%Y%m%dT%H%M%S%fZ")
     judged = reliable_checkpoint(judged_requests(requests))
     write_once(rq.rejected(judged), f"{quarantine_target}/run={run}")
-    scored = model.transform(rq.with_rate_code_type(rq.accepted(judged)))
+    scored = score(model, rq.with_rate_code_type(rq.accepted(judged)))
     predictions = rq.prediction_rows(scored, version, F.lit(at).cast("timestamp"))
     append_predictions(predictions, read_prediction_log(spark, *older_logs), log_target, run)
     return predictions
@@ -235,7 +235,7 @@ def run_retrain_on_rides(requests: DataFrame, rides: DataFrame, current: Pipelin
     train, test = taken.where(F.col("day") <= F.lit(last) - test_days), taken.where(F.col("day") > F.lit(last) - test_days)
     new, _ = fit_pipeline(train, random_forest())
     compared = {"current": (current, 0), "new": (new, train.count())}
-    errors = {name: regression_metrics(model.transform(test)).first() for name, (model, _) in compared.items()}
+    errors = {name: regression_metrics(score(model, test)).first() for name, (model, _) in compared.items()}
     best = "new" if errors["new"]["rmse"] < errors["current"]["rmse"] else "current"
     save_model(compared[best][0], f"{new_version_path(out_dir)}/model")
     return spark.createDataFrame(

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from farebox.ml.models import score
 from farebox.operators import requests as rq
 from farebox.schemas import REQUEST_SCHEMA
 from farebox.sources.requests import log_rows, read_prediction_log
@@ -87,7 +88,7 @@ def start_request_scoring(spark: SparkSession, source_dir: str, model_path: str,
                 found = read_prediction_log(spark, *logs).agg(F.max("id")).first()[0]
                 top["id"] = found or 0
             at = datetime.now(timezone.utc)
-            scored = model.transform(rq.with_rate_code_type(rq.accepted(batch)))
+            scored = score(model, rq.with_rate_code_type(rq.accepted(batch)))
             predictions = rq.prediction_rows(scored, version, F.lit(at).cast("timestamp"))
             _write_batch(log_rows(predictions, top["id"]), log_dir, batch_id)
             written = read_prediction_log(spark, f"{log_dir}/batch={batch_id}").agg(F.max("id")).first()[0]
