@@ -77,3 +77,14 @@ def test_boosting_keeps_no_earlier_trees_in_its_tasks(spark):
     assert every.getCheckpointInterval() == 1
     trees = [e.fit(rows).toDebugString.split("\n", 1)[1] for e in (every, seldom)]
     assert trees[0] == trees[1]
+
+
+def test_the_model_known_before_the_ride_learns_from_alike_rows_and_knows_new_zones(spark):
+    trips = spark.range(20_000, numPartitions=4).selectExpr(
+        "id % 10 + 1D AS trip_distance", "1L AS passenger_count", "INT(id % 24) AS pickup_hour", "INT(id % 7 + 1) AS pickup_day_of_week",
+        "INT(id % 5 + 1) AS PULocationID", "INT(id % 3 + 1) AS DOLocationID", "3D * (id % 10) + IF(id % 3 = 1, 10, 0) + 5 AS trip_duration")
+    model = models.fit_pretrip(trips, trees=5, max_depth=6)
+    assert model.stages[-1].getWeightCol() == WEIGHT
+    assert models.regression_metrics(model.transform(trips)).first()["r2"] > 0.9
+    new = trips.limit(5).withColumn("PULocationID", F.lit(264))
+    assert all(0 < r[0] < 50 for r in rows(model.transform(new).select("prediction")))
