@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from farebox.session import reliable_checkpoint
 
 CACHED_PIECES = 600_000
-_SPLIT = re.compile(r"[ \n]").split
 _LATIN_PIECE = re.compile(r"[!-~\xc0-\xd6\xd8-\xf6\xf8-\xff]*").fullmatch
 _LATIN_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z\xdf-\xf6\xf8-\xff]+|[0-9]|[^a-z0-9\xdf-\xf6\xf8-\xff]+").findall
 # Byte-level vocabularies write bytes that are no printable character as letters from U+0100 on.
@@ -48,6 +47,16 @@ def id_type(definition: str) -> str:
     return "<u2" if largest < 1 << 16 else "<u4"
 
 
+def _word_merger(definition: str) -> Callable[[str], list]:
+    """Merges a single word under a byte-pair vocabulary, with nothing kept: the model's own
+    store of words costs more than it saves where each word comes only once."""
+    from tokenizers.models import BPE
+
+    options = {k: v for k, v in json.loads(definition)["model"].items() if k != "type" and v is not None}
+    pairs = [tuple(pair.split(" ") if isinstance(pair, str) else pair) for pair in options.pop("merges")]
+    return BPE(merges=pairs, cache_capacity=0, **options).tokenize
+
+
 @lru_cache(maxsize=1)
 def word_encoder(definition: str) -> Callable[[str | None], np.ndarray]:
     """Ids of a text (null: empty) under a ``tokenizers`` vocabulary that drops white space.
@@ -65,25 +74,29 @@ def word_encoder(definition: str) -> Callable[[str | None], np.ndarray]:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
-    merge = tokenizer.model.tokenize
+    merge = _word_merger(definition)
     special = list(special_tokens(definition))
+    written = [i.to_bytes(4, "little") for i in range(max(tokenizer.get_vocab().values()) + 1)]
     known: dict[str, bytes] = {}
     merged: dict[str, bytes] = {}
 
     def latin(piece: str) -> bytes:
         found = b""
-        for word in _LATIN_WORDS(piece.lower()):
+        lower = piece.lower()
+        for word in (lower,) if lower.isalpha() else _LATIN_WORDS(lower):
             ids = merged.get(word)
             if ids is None:
                 letters = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_LETTERS)
-                ids = merged[word] = b"".join([token.id.to_bytes(4, "little") for token in merge(letters)])
+                ids = merged[word] = b"".join([written[token.id] for token in merge(letters)])
             found += ids
         return found
 
     def learn(pieces: list[str]) -> None:
         others = []
+        together = " ".join(pieces)
+        named = [name for name in special if name in together]
         for piece in pieces:
-            if _LATIN_PIECE(piece) and not any(name in piece for name in special):
+            if _LATIN_PIECE(piece) and not (named and any(name in piece for name in named)):
                 known[piece] = latin(piece)
             else:
                 others.append(piece)
@@ -91,7 +104,7 @@ def word_encoder(definition: str) -> Callable[[str | None], np.ndarray]:
             known[piece] = np.array(found.ids, "<u4").tobytes()
 
     def encode(text: str | None) -> np.ndarray:
-        pieces = _SPLIT(text or "")
+        pieces = (text or "").replace("\n", " ").split(" ")
         new = set(pieces).difference(known)
         if new:
             if len(known) + len(new) > CACHED_PIECES:

@@ -16,7 +16,7 @@ import corpus_pipeline
 from farebox.llm import (
     chat_examples, classifier_chain, curve_packing, decision_list, group_join, html_tree, huffman, queries, rule_ensemble,
     spaced_seeds, text_statistics, url_trees)
-from farebox.llm.tokens import byte_pair_encoder, read_definition, tokenizer_path, word_encoder
+from farebox.llm.tokens import _word_merger, byte_pair_encoder, read_definition, tokenizer_path, word_encoder
 from farebox.llm.words import word_slices
 from farebox.sources.tables import write_table_version
 
@@ -270,6 +270,19 @@ def test_ids_equal_the_tokenizers_library(name, encoder):
         assert encode(text).tolist() == library.encode(text, add_special_tokens=False).ids, text
 
 
+def test_words_merged_alone_have_the_ids_of_the_library():
+    from tokenizers import Tokenizer
+    definition = read_definition(tokenizer_path("word_bpe_49k.json"))
+    library, merge = Tokenizer.from_str(definition), _word_merger(definition)
+    encode = word_encoder(definition)
+    # Made-up words: letters alone, with accents, digits, marks and endings.
+    for word in ["unterbrechung", "Straße", "ÀÉÎ", "we'll", "x1y22", "don't--stop", "zqxj" * 20, "a", "..."]:
+        ids = library.encode(word, add_special_tokens=False).ids
+        assert encode(word).tolist() == ids, word
+        if word.isascii() and word.isalpha():
+            assert [token.id for token in merge(word)] == ids, word
+
+
 def test_later_tasks_use_what_the_word_encoder_learned(monkeypatch):
     from tokenizers import Tokenizer
     definition = read_definition(tokenizer_path("word_bpe_49k.json"))
